@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanalytics.plans import marts, reports, staging
+from chanalytics.plans import checks, marts, reports, staging
 from chanalytics.session import use_utc
 from chanalytics.sources.tables import read_table
 
@@ -135,3 +135,62 @@ def class_counts_by_channel(spark, tables_dir, as_of=None):
 
 def daily_image_category_mix(spark, tables_dir, as_of=None):
     return reports.daily_image_category_mix(detection_fact(spark, tables_dir, as_of))
+
+
+# ----------------------------------------------------------------- data checks
+
+def _models(spark, tables_dir, as_of=None):
+    staged = staged_messages(spark, tables_dir, as_of)
+    return (staged, marts.dim_channels(staged), marts.dim_dates(staged, as_of),
+            marts.fct_messages(staged, as_of))
+
+
+def not_null_violations(spark, tables_dir, as_of=None):
+    return checks.not_null_violations(*_models(spark, tables_dir, as_of))
+
+
+def unique_violations(spark, tables_dir, as_of=None):
+    _, channels, dates, messages = _models(spark, tables_dir, as_of)
+    return checks.unique_violations(channels, dates, messages)
+
+
+def accepted_values_violations(spark, tables_dir, as_of=None):
+    staged, channels, _, _ = _models(spark, tables_dir, as_of)
+    return checks.accepted_values_violations(staged, channels)
+
+
+def relationship_violations(spark, tables_dir, as_of=None):
+    _, channels, dates, messages = _models(spark, tables_dir, as_of)
+    return checks.relationship_violations(messages, channels, dates)
+
+
+def future_messages(spark, tables_dir, as_of=None):
+    return checks.future_messages(raw_messages(spark, tables_dir), as_of)
+
+
+def negative_views(spark, tables_dir):
+    return checks.negative_views(raw_messages(spark, tables_dir))
+
+
+def orphan_channel_facts(spark, tables_dir, as_of=None):
+    _, channels, _, messages = _models(spark, tables_dir, as_of)
+    return checks.orphan_channel_facts(messages, channels)
+
+
+def invalid_confidence(spark, tables_dir, as_of=None):
+    return checks.invalid_confidence(detection_fact(spark, tables_dir, as_of))
+
+
+def duplicate_staged_messages(spark, tables_dir, as_of=None):
+    return checks.duplicate_staged_messages(raw_messages(spark, tables_dir), as_of)
+
+
+def detection_fact_checks(spark, tables_dir, as_of=None):
+    staged, channels, dates, messages = _models(spark, tables_dir, as_of)
+    detections = marts.fct_image_detections(
+        read_table(spark, tables_dir, "stored_detections"), channels, messages)
+    return checks.detection_fact_checks(detections, channels, dates)
+
+
+def orphan_detections(spark, tables_dir, as_of=None):
+    return checks.orphan_detections(detection_fact(spark, tables_dir, as_of))

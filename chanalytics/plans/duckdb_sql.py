@@ -346,3 +346,103 @@ c AS (SELECT full_date, image_category, count(DISTINCT image_path) AS images FRO
 t AS (SELECT full_date, count(DISTINCT image_path) AS n FROM r GROUP BY 1)
 SELECT c.full_date, c.image_category, c.images, {pct('c.images', 't.n')} AS share_pct
 FROM c JOIN t ON c.full_date = t.full_date"""
+
+_DATES_FULL_CTE = DIMS_CTE
+
+NOT_NULL_VIOLATIONS_SQL = f"""WITH {DIMS_CTE},
+dcx AS (SELECT md5(channel_name) AS channel_key, channel_name, channel_type, first_post_date, last_post_date, total_posts FROM dc),
+counts AS (
+  SELECT 'stg_messages' AS model, 'message_id' AS column_name, count(*) FILTER (WHERE message_id IS NULL) AS null_rows FROM stg
+  UNION ALL SELECT 'stg_messages', 'channel_name', count(*) FILTER (WHERE channel_name IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'message_date', count(*) FILTER (WHERE message_date IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'message_date_day', count(*) FILTER (WHERE message_date_day IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'message_length', count(*) FILTER (WHERE message_length IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'view_count', count(*) FILTER (WHERE view_count IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'forward_count', count(*) FILTER (WHERE forward_count IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'has_image', count(*) FILTER (WHERE has_image IS NULL) FROM stg
+  UNION ALL SELECT 'stg_messages', 'channel_type', count(*) FILTER (WHERE channel_type IS NULL) FROM stg
+  UNION ALL SELECT 'dim_channels', 'channel_key', count(*) FILTER (WHERE channel_key IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_channels', 'channel_name', count(*) FILTER (WHERE channel_name IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_channels', 'channel_type', count(*) FILTER (WHERE channel_type IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_channels', 'first_post_date', count(*) FILTER (WHERE first_post_date IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_channels', 'last_post_date', count(*) FILTER (WHERE last_post_date IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_channels', 'total_posts', count(*) FILTER (WHERE total_posts IS NULL) FROM dcx
+  UNION ALL SELECT 'dim_dates', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM dd
+  UNION ALL SELECT 'dim_dates', 'full_date', count(*) FILTER (WHERE full_date IS NULL) FROM dd
+  UNION ALL SELECT 'dim_dates', 'is_weekend', 0 FROM dd
+  UNION ALL SELECT 'fct_messages', 'message_key', count(*) FILTER (WHERE message_key IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'message_id', count(*) FILTER (WHERE message_id IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'channel_key', count(*) FILTER (WHERE channel_key IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'view_count', count(*) FILTER (WHERE view_count IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'has_image', count(*) FILTER (WHERE has_image IS NULL) FROM fct
+  UNION ALL SELECT 'fct_messages', 'message_date', count(*) FILTER (WHERE message_date IS NULL) FROM fct
+)
+SELECT model, column_name, null_rows FROM counts WHERE null_rows > 0"""
+
+UNIQUE_VIOLATIONS_SQL = f"""WITH {DIMS_CTE}
+SELECT 'dim_channels' AS model, 'channel_key' AS column_name, channel_key AS value, count(*) AS copies
+  FROM dc GROUP BY channel_key HAVING count(*) > 1
+UNION ALL SELECT 'dim_channels', 'channel_name', channel_name, count(*) FROM dc GROUP BY channel_name HAVING count(*) > 1
+UNION ALL SELECT 'dim_dates', 'date_key', CAST(date_key AS VARCHAR), count(*) FROM dd GROUP BY date_key HAVING count(*) > 1
+UNION ALL SELECT 'dim_dates', 'full_date', strftime(full_date, '%Y-%m-%d'), count(*) FROM dd GROUP BY full_date HAVING count(*) > 1
+UNION ALL SELECT 'fct_messages', 'message_key', message_key, count(*) FROM fct
+  WHERE message_key IS NOT NULL GROUP BY message_key HAVING count(*) > 1"""
+
+ACCEPTED_VALUES_VIOLATIONS_SQL = f"""WITH {DIMS_CTE}
+SELECT 'stg_messages' AS model, 'channel_type' AS column_name, channel_type AS value, count(*) AS rows
+  FROM stg WHERE channel_type NOT IN ('Pharmaceutical', 'Cosmetics', 'Medical') GROUP BY channel_type
+UNION ALL SELECT 'dim_channels', 'channel_type', channel_type, count(*)
+  FROM dc WHERE channel_type NOT IN ('Pharmaceutical', 'Cosmetics', 'Medical') GROUP BY channel_type"""
+
+RELATIONSHIP_VIOLATIONS_SQL = f"""WITH {DIMS_CTE}
+SELECT 'channel_key' AS column_name, fct.channel_key AS value, count(*) AS rows
+  FROM fct WHERE fct.channel_key IS NOT NULL
+   AND fct.channel_key NOT IN (SELECT channel_key FROM dc) GROUP BY fct.channel_key
+UNION ALL
+SELECT 'date_key', CAST(fct.date_key AS VARCHAR), count(*)
+  FROM fct WHERE fct.date_key IS NOT NULL
+   AND fct.date_key NOT IN (SELECT date_key FROM dd) GROUP BY fct.date_key"""
+
+FUTURE_MESSAGES_SQL = f"""SELECT message_id, channel_name, message_date,
+  CAST(floor(epoch_us(message_date) / 1000000.0 - epoch_us({AS_OF}) / 1000000.0) AS BIGINT) AS ahead_seconds
+FROM raw_messages WHERE message_date > {AS_OF}"""
+
+NEGATIVE_VIEWS_SQL = "SELECT message_id, channel_name, views FROM raw_messages WHERE views < 0"
+
+ORPHAN_CHANNEL_FACTS_SQL = f"""WITH {DIMS_CTE}
+SELECT message_key, message_id, channel_key FROM fct
+WHERE channel_key IS NULL OR channel_key NOT IN (SELECT channel_key FROM dc)"""
+
+INVALID_CONFIDENCE_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT detection_key, image_path, detected_class, confidence_score FROM fid
+WHERE has_detection AND (confidence_score < 0 OR confidence_score > 1)"""
+
+DUPLICATE_STAGED_MESSAGES_SQL = f"""SELECT message_id, lower(trim(channel_name, ' ')) AS channel_name,
+  count(*) AS copies, count(DISTINCT channel_name) AS raw_names
+FROM raw_messages
+WHERE message_id IS NOT NULL AND message_date IS NOT NULL AND message_date <= {AS_OF}
+  AND channel_name IS NOT NULL AND trim(channel_name, ' ') <> '' AND (views IS NULL OR views >= 0)
+GROUP BY 1, 2 HAVING count(*) > 1"""
+
+DETECTION_FACT_CHECKS_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT 'detection_key_not_null' AS "check", CAST(NULL AS VARCHAR) AS value, count(*) AS count
+  FROM fid WHERE detection_key IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'detection_key_unique', detection_key, count(*) FROM fid
+  WHERE detection_key IS NOT NULL GROUP BY detection_key HAVING count(*) > 1
+UNION ALL SELECT 'channel_key_exists', channel_key, count(*) FROM fid
+  WHERE channel_key IS NOT NULL AND channel_key NOT IN (SELECT channel_key FROM dc) GROUP BY channel_key
+UNION ALL SELECT 'date_key_exists', CAST(date_key AS VARCHAR), count(*) FROM fid
+  WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dd) GROUP BY date_key
+UNION ALL SELECT 'image_category_accepted', image_category, count(*) FROM fid
+  WHERE image_category IS NOT NULL
+    AND image_category NOT IN ('promotional', 'product_display', 'lifestyle', 'other')
+  GROUP BY image_category"""
+
+ORPHAN_DETECTIONS_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT detection_key, image_path, channel_name, message_id, detected_class,
+  CASE WHEN channel_key IS NULL THEN 'no_channel'
+       WHEN NOT EXISTS (SELECT 1 FROM fct WHERE fct.message_id = fid.message_id
+                                          AND fct.channel_key = fid.channel_key) THEN 'no_message'
+       ELSE 'no_date' END AS reason
+FROM fid WHERE date_key IS NULL"""
