@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanalytics.plans import checks, marts, reports, staging
+from chanalytics.operators import vision
+from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
+from chanalytics.sources import lake
 from chanalytics.session import use_utc
 from chanalytics.sources.tables import read_table
 
@@ -194,3 +196,133 @@ def detection_fact_checks(spark, tables_dir, as_of=None):
 
 def orphan_detections(spark, tables_dir, as_of=None):
     return checks.orphan_detections(detection_fact(spark, tables_dir, as_of))
+
+
+# ----------------------------------------------------------------- lake and scrape log
+
+def _lake(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "lake_posts")
+
+
+def _scrape_log(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "scrape_log")
+
+
+def flatten_messages(spark, tables_dir):
+    return lake.flatten_messages(_lake(spark, tables_dir))
+
+
+def partition_day(spark, tables_dir):
+    return lake.partition_day(_lake(spark, tables_dir))
+
+
+def late_posts(spark, tables_dir, min_days=3):
+    return lake_reports.late_posts(_lake(spark, tables_dir), min_days)
+
+
+def latest_posts_per_channel(spark, tables_dir, n=500):
+    return lake_reports.latest_posts_per_channel(_lake(spark, tables_dir), n)
+
+
+def repeated_post_keys(spark, tables_dir):
+    return lake_reports.repeated_post_keys(_lake(spark, tables_dir))
+
+
+def normalize_channel_handles(spark, tables_dir):
+    return lake_reports.normalize_channel_handles(_scrape_log(spark, tables_dir))
+
+
+def scrape_failures(spark, tables_dir):
+    return lake_reports.scrape_failures(_scrape_log(spark, tables_dir))
+
+
+def ingest_summary(spark, tables_dir):
+    return lake_reports.ingest_summary(_lake(spark, tables_dir), _scrape_log(spark, tables_dir))
+
+
+def ingest_totals(spark, tables_dir):
+    return lake_reports.ingest_totals(ingest_summary(spark, tables_dir))
+
+
+def _drops(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "lake_drops")
+
+
+def rejected_lake_files(spark, tables_dir):
+    return lake.rejected_lake_files(_drops(spark, tables_dir))
+
+
+def read_lake_drops(spark, tables_dir):
+    return lake.read_lake_drops(_drops(spark, tables_dir))
+
+
+def land_message_batch(spark, tables_dir):
+    return ingest.land_message_batch(_lake(spark, tables_dir), read_lake_drops(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- loads
+
+def ingest_messages(spark, tables_dir, load_time=None):
+    return ingest.ingest_messages(raw_messages(spark, tables_dir), _lake(spark, tables_dir), load_time)
+
+
+def ingest_load_stats(spark, tables_dir):
+    return ingest.ingest_load_stats(raw_messages(spark, tables_dir), _lake(spark, tables_dir))
+
+
+def reload_detections(spark, tables_dir, load_time=None):
+    use_utc(spark)
+    return ingest.reload_detections(read_table(spark, tables_dir, "detection_csv"), load_time)
+
+
+def upsert_detections(spark, tables_dir, run_time=None):
+    use_utc(spark)
+    return ingest.upsert_detections(
+        read_table(spark, tables_dir, "stored_detections"),
+        read_table(spark, tables_dir, "detection_csv"), run_time)
+
+
+# ----------------------------------------------------------------- images
+
+def _image_keys(spark, tables_dir):
+    use_utc(spark)
+    return vision.image_keys(vision.read_images(read_table(spark, tables_dir, "image_files")))
+
+
+def _boxes(spark, tables_dir):
+    return read_table(spark, tables_dir, "box_outputs")
+
+
+def read_images(spark, tables_dir):
+    use_utc(spark)
+    return vision.read_images(read_table(spark, tables_dir, "image_files"))
+
+
+def image_keys(spark, tables_dir):
+    return _image_keys(spark, tables_dir)
+
+
+def missing_images(spark, tables_dir):
+    return vision.missing_images(_lake(spark, tables_dir), _image_keys(spark, tables_dir))
+
+
+def images_pending_detection(spark, tables_dir):
+    return vision.images_pending_detection(
+        _image_keys(spark, tables_dir), read_table(spark, tables_dir, "stored_detections"))
+
+
+def classify_images(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD):
+    return vision.classify_images(_image_keys(spark, tables_dir), _boxes(spark, tables_dir), threshold)
+
+
+def detection_rows(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD,
+                   model_name=vision.DEFAULT_MODEL_NAME):
+    return vision.detection_rows(
+        _image_keys(spark, tables_dir), _boxes(spark, tables_dir), threshold, model_name)
+
+
+def detection_run_stats(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD):
+    return vision.detection_run_stats(_image_keys(spark, tables_dir), _boxes(spark, tables_dir), threshold)

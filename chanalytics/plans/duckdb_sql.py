@@ -446,3 +446,152 @@ SELECT detection_key, image_path, channel_name, message_id, detected_class,
                                           AND fct.channel_key = fid.channel_key) THEN 'no_message'
        ELSE 'no_date' END AS reason
 FROM fid WHERE date_key IS NULL"""
+
+# ----------------------------------------------------------------- lake, images, loads
+
+_STEM = "regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.json$', '')"
+_DAY_FOLDER = "regexp_extract(source_file, '([^/]*)/[^/]*$', 1)"
+_NORM_HANDLE = "lower(regexp_replace(regexp_replace(handle, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '^@+', ''))"
+
+FLATTEN_MESSAGES_SQL = f"""SELECT source_file, file_pos, message_id, {_STEM} AS channel_name,
+  TRY_CAST(date AS TIMESTAMPTZ) AS message_date, COALESCE(text, '') AS message_text,
+  views, forwards, reply_to_msg_id, from_id, COALESCE(media.has_photo, false) AS has_photo,
+  media.type AS media_type, media.local_path AS image_local_path, raw_channel,
+  TRY_CAST(scraped_at AS TIMESTAMPTZ) AS scraped_at
+FROM lake_posts"""
+
+PARTITION_DAY_SQL = f"""WITH d AS (
+  SELECT source_file, file_pos,
+         strftime(CAST(TRY_CAST(date AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS day
+  FROM lake_posts)
+SELECT source_file, file_pos, day, COALESCE(day IS NOT NULL AND day <> {_DAY_FOLDER}, false) AS moved FROM d"""
+
+LATE_POSTS_SQL = f"""WITH t AS (
+  SELECT source_file, file_pos, {_STEM} AS channel, {_DAY_FOLDER} AS day, message_id,
+         CAST(floor((epoch_us(TRY_CAST(scraped_at AS TIMESTAMPTZ)) - epoch_us(TRY_CAST(date AS TIMESTAMPTZ)))
+                    / 86400000000.0) AS INTEGER) AS lag_days
+  FROM lake_posts)
+SELECT * FROM t WHERE lag_days >= 3"""
+
+LATEST_POSTS_PER_CHANNEL_SQL = f"""WITH p AS (SELECT DISTINCT {_STEM} AS channel, message_id FROM lake_posts WHERE message_id IS NOT NULL),
+r AS (SELECT channel, message_id, row_number() OVER (PARTITION BY channel ORDER BY message_id DESC) AS rk FROM p)
+SELECT channel, message_id, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 500"""
+
+REPEATED_POST_KEYS_SQL = f"""WITH p AS (
+  SELECT {_STEM} AS channel, message_id, views, source_file, file_pos,
+         row_number() OVER (PARTITION BY {_STEM}, message_id ORDER BY source_file, file_pos) AS rn
+  FROM lake_posts WHERE message_id IS NOT NULL)
+SELECT channel, message_id, count(*) AS copies, count(DISTINCT views) AS distinct_views,
+       max(CASE WHEN rn = 1 THEN source_file END) AS first_file,
+       max(CASE WHEN rn = 1 THEN file_pos END) AS first_pos,
+       count(DISTINCT source_file) AS files
+FROM p GROUP BY channel, message_id HAVING count(*) > 1"""
+
+NORMALIZE_CHANNEL_HANDLES_SQL = f"SELECT DISTINCT handle, {_NORM_HANDLE} AS channel_name FROM scrape_log"
+
+SCRAPE_FAILURES_SQL = f"""SELECT {_NORM_HANDLE} AS channel,
+  count(*) FILTER (WHERE status = 'error') AS failed_runs, count(*) AS runs,
+  max(started_at) FILTER (WHERE status = 'error') AS last_failure,
+  COALESCE(list_sort(list_distinct(list(reason) FILTER (WHERE status = 'error' AND reason IS NOT NULL))), []) AS reasons
+FROM scrape_log GROUP BY 1 HAVING count(*) FILTER (WHERE status = 'error') > 0"""
+
+_SUMMARY_CTE = f"""
+lg AS (SELECT {_NORM_HANDLE} AS channel, status, reason,
+              row_number() OVER (PARTITION BY {_NORM_HANDLE} ORDER BY run_id DESC, started_at DESC) AS rn,
+              count(*) FILTER (WHERE status = 'error') OVER (PARTITION BY {_NORM_HANDLE}) AS errors
+       FROM scrape_log),
+la AS (SELECT {_STEM} AS channel, count(*) AS total_messages, count(media.local_path) AS total_images,
+              list_sort(list_distinct(list({_DAY_FOLDER}))) AS days
+       FROM lake_posts GROUP BY 1),
+summary AS (
+  SELECT COALESCE(lg.channel, la.channel) AS channel, COALESCE(lg.status, 'success') AS status,
+         lg.reason, COALESCE(la.total_messages, 0) AS total_messages,
+         COALESCE(la.total_images, 0) AS total_images, COALESCE(lg.errors, 0) AS errors,
+         COALESCE(la.days, []) AS dates_scraped
+  FROM (SELECT * FROM lg WHERE rn = 1) lg FULL OUTER JOIN la ON lg.channel = la.channel)"""
+
+INGEST_SUMMARY_SQL = f"WITH {_SUMMARY_CTE} SELECT * FROM summary"
+
+INGEST_TOTALS_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT CAST(COALESCE(sum(total_messages), 0) AS BIGINT) AS total_messages,
+       CAST(COALESCE(sum(total_images), 0) AS BIGINT) AS total_images,
+       count(*) FILTER (WHERE status = 'success') AS channels_succeeded,
+       count(*) FILTER (WHERE status = 'error') AS channels_failed
+FROM summary"""
+
+READ_IMAGES_SQL = """SELECT path, length, modified_at FROM image_files
+WHERE regexp_matches(lower(path), '\\.(jpg|jpeg|png|webp)$')"""
+
+_KEYS_CTE = f"""
+imgs AS ({READ_IMAGES_SQL}),
+st AS (SELECT path, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS channel_name,
+              regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\\.[^.]*$', '') AS stem FROM imgs),
+keys AS (SELECT path, channel_name,
+                CASE WHEN regexp_matches(stem, '^[0-9]+$') THEN TRY_CAST(stem AS BIGINT) END AS message_id
+         FROM st),
+ik AS (SELECT path, channel_name, message_id,
+              CASE WHEN message_id IS NULL THEN 'bad_name' END AS skip_reason FROM keys)"""
+
+IMAGE_KEYS_SQL = f"WITH {_KEYS_CTE} SELECT * FROM ik"
+
+MISSING_IMAGES_SQL = f"""WITH {_KEYS_CTE},
+ph AS (SELECT {_STEM} AS channel, message_id, media.local_path AS local_path,
+              row_number() OVER (PARTITION BY {_STEM}, message_id ORDER BY source_file, file_pos) AS rn
+       FROM lake_posts WHERE media.has_photo AND message_id IS NOT NULL)
+SELECT channel, message_id, local_path FROM ph
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM ik WHERE ik.skip_reason IS NULL
+                             AND ik.channel_name = ph.channel AND ik.message_id = ph.message_id)"""
+
+IMAGES_PENDING_DETECTION_SQL = f"""WITH {_KEYS_CTE}
+SELECT path, channel_name, message_id FROM ik
+WHERE skip_reason IS NULL AND path NOT IN (SELECT image_path FROM stored_detections)"""
+
+_PRODUCT_20 = ("'bottle', 'cup', 'bowl', 'vase', 'book', 'scissors', 'toothbrush', 'hair drier', "
+               "'handbag', 'backpack', 'suitcase', 'umbrella', 'tie', 'laptop', 'cell phone', "
+               "'remote', 'keyboard', 'mouse', 'clock', 'potted plant'")
+
+_CLASSIFY_CTE = f"""{_KEYS_CTE},
+kept AS (SELECT * FROM box_outputs WHERE confidence > 0.25),
+cls AS (SELECT ik.path, ik.channel_name, ik.message_id,
+               COALESCE(list_sort(list_distinct(list(kept.class_name) FILTER (WHERE kept.class_name IS NOT NULL))), []) AS classes
+        FROM ik LEFT JOIN kept ON kept.image_path = ik.path
+        WHERE ik.skip_reason IS NULL GROUP BY 1, 2, 3),
+cat AS (SELECT *, CASE WHEN list_contains(classes, 'person') AND list_has_any(classes, [{_PRODUCT_20}]) THEN 'promotional'
+                       WHEN list_has_any(classes, [{_PRODUCT_20}]) THEN 'product_display'
+                       WHEN list_contains(classes, 'person') THEN 'lifestyle'
+                       ELSE 'other' END AS image_category
+        FROM cls)"""
+
+CLASSIFY_IMAGES_SQL = f"WITH {_CLASSIFY_CTE} SELECT path AS image_path, classes, image_category FROM cat"
+
+_ROWS_CTE = f"""{_CLASSIFY_CTE},
+drows AS (
+  SELECT cat.path AS image_path, kept.box_index, cat.channel_name, cat.message_id,
+         kept.class_name AS detected_class,
+         CAST(round(CAST(kept.confidence AS DECIMAL(38,18)), 4) AS DOUBLE) AS confidence,
+         cat.image_category, 'yolov8n.pt' AS model_name
+  FROM cat JOIN kept ON kept.image_path = cat.path
+  UNION ALL
+  SELECT cat.path, NULL, cat.channel_name, cat.message_id, 'no_detection', 0.0, cat.image_category, 'yolov8n.pt'
+  FROM cat WHERE len(cat.classes) = 0)"""
+
+DETECTION_ROWS_SQL = f"WITH {_ROWS_CTE} SELECT * FROM drows"
+
+DETECTION_RUN_STATS_SQL = f"""WITH {_ROWS_CTE},
+tot AS (SELECT (SELECT count(*) FROM ik WHERE skip_reason IS NULL) AS processed,
+               (SELECT count(*) FROM ik WHERE skip_reason IS NOT NULL) AS skipped,
+               (SELECT count(*) FROM drows) AS emitted)
+SELECT image_category, count(*) AS images,
+       {pct('count(*)', 'max(tot.processed)')} AS share_pct,
+       max(tot.processed) AS images_processed, max(tot.skipped) AS images_skipped,
+       max(tot.emitted) AS rows_emitted
+FROM cat, tot GROUP BY image_category"""
+
+INGEST_LOAD_STATS_SQL = f"""WITH flat AS (SELECT source_file, message_id, {_STEM} AS channel_name FROM lake_posts),
+fresh AS (SELECT DISTINCT message_id, channel_name FROM flat WHERE message_id IS NOT NULL
+          EXCEPT SELECT DISTINCT message_id, channel_name FROM raw_messages WHERE message_id IS NOT NULL),
+s AS (SELECT count(DISTINCT source_file) AS files_read, count(*) AS rows_read,
+             count(*) FILTER (WHERE message_id IS NULL) + (SELECT count(*) FROM fresh) AS rows_inserted
+      FROM flat)
+SELECT files_read, rows_read, rows_inserted, rows_read - rows_inserted AS rows_skipped,
+       CAST(0 AS BIGINT) AS files_failed FROM s"""
