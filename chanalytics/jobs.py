@@ -8,13 +8,17 @@ parameters carry the report arguments and the reference time ``as_of``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chanalytics.operators import vision
 from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
 from chanalytics.sources import lake
-from chanalytics.session import use_utc
+from chanalytics.session import scratch_path, use_utc
 from chanalytics.sources.tables import read_table
+from chanalytics.streaming import jobs as streams
+from chanalytics.streaming.sources import stream_table
 
 
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,3 +330,45 @@ def detection_rows(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD,
 
 def detection_run_stats(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD):
     return vision.detection_run_stats(_image_keys(spark, tables_dir), _boxes(spark, tables_dir), threshold)
+
+
+# ----------------------------------------------------------------- streams
+
+def _run_folder(spark, name, run_dir):
+    return run_dir or scratch_path(spark, name)
+
+
+def ingest_messages_stream(spark, tables_dir, run_dir=None, files_per_batch=None):
+    """Run the incremental message load as a stream over the lake's files to completion."""
+    run_dir = _run_folder(spark, "ingest-stream", run_dir)
+    stored = raw_messages(spark, tables_dir)
+    source = stream_table(spark, tables_dir, "lake_posts", files_per_batch)
+    query = streams.ingest_messages_stream(
+        spark, source, stored, os.path.join(run_dir, "appended"), os.path.join(run_dir, "checkpoint"))
+    query.awaitTermination()
+    return streams.raw_table_after_stream(spark, stored, os.path.join(run_dir, "appended"))
+
+
+def daily_activity_stream(spark, tables_dir, run_dir=None, as_of=None, files_per_batch=None):
+    """Run the daily activity totals as a stream over the raw message files to completion."""
+    run_dir = _run_folder(spark, "activity-stream", run_dir)
+    use_utc(spark)
+    source = stream_table(spark, tables_dir, "raw_messages", files_per_batch)
+    target = os.path.join(run_dir, "daily_activity")
+    query = streams.daily_activity_stream(
+        spark, source, target, os.path.join(run_dir, "checkpoint"), as_of)
+    query.awaitTermination()
+    return spark.read.parquet(target)
+
+
+def upsert_detections_stream(spark, tables_dir, run_dir=None, files_per_batch=None):
+    """Apply the detector's CSV rows as a stream of upserts to completion."""
+    run_dir = _run_folder(spark, "upsert-stream", run_dir)
+    use_utc(spark)
+    stored = read_table(spark, tables_dir, "stored_detections")
+    source = stream_table(spark, tables_dir, "detection_csv", files_per_batch)
+    table = os.path.join(run_dir, "detections")
+    query = streams.upsert_detections_stream(
+        spark, source, stored, table, os.path.join(run_dir, "checkpoint"))
+    query.awaitTermination()
+    return streams.detections_table(spark, stored, table)
