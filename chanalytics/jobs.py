@@ -16,9 +16,10 @@ from chanalytics.operators import vision
 from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
 from chanalytics.sources import lake
 from chanalytics.session import scratch_path, use_utc
-from chanalytics.sources.tables import read_table
+from chanalytics.sources.tables import read_table, table_exists
 from chanalytics.streaming import jobs as streams
 from chanalytics.streaming.sources import stream_table
+from chanalytics import warehouse
 
 
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,3 +373,22 @@ def upsert_detections_stream(spark, tables_dir, run_dir=None, files_per_batch=No
         spark, source, stored, table, os.path.join(run_dir, "checkpoint"))
     query.awaitTermination()
     return streams.detections_table(spark, stored, table)
+
+
+# ----------------------------------------------------------------- warehouse jobs
+
+def refresh_marts(spark, tables_dir, warehouse_dir=None, as_of=None, severity="warn"):
+    """Rebuild the marts from the raw tables into ``warehouse_dir`` and tally the checks."""
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    return warehouse.refresh_marts(
+        spark, raw_messages(spark, tables_dir),
+        read_table(spark, tables_dir, "stored_detections"), warehouse_dir, as_of, severity=severity)
+
+
+def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, severity="warn"):
+    """Rebuild only the detection fact; the other marts are built first when absent."""
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    if not table_exists(spark, warehouse.mart_path(warehouse_dir, "fct_messages")):
+        warehouse.refresh_marts(spark, raw_messages(spark, tables_dir), None, warehouse_dir, as_of)
+    return warehouse.refresh_detection_fact(
+        spark, read_table(spark, tables_dir, "stored_detections"), warehouse_dir, severity)

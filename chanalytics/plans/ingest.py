@@ -94,19 +94,20 @@ def ingest_load_stats(stored: DataFrame, lake_batch: DataFrame,
     )
 
 
-def detection_batch(csv_rows: DataFrame) -> DataFrame:
+def detection_batch(csv_rows: DataFrame, order=CSV_ORDER) -> DataFrame:
     """Complete CSV rows reduced to the first row per image and class (file, then line order)."""
     complete = F.lit(True)
     for c in DETECTION_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    rows = csv_rows.filter(complete).select(*CSV_ORDER, *DETECTION_COLUMNS)
-    return keep_first(rows, DETECTION_KEY, CSV_ORDER)
+    rows = csv_rows.filter(complete).select(*order, *DETECTION_COLUMNS)
+    return keep_first(rows, DETECTION_KEY, order)
 
 
-def reload_detections(csv_rows: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+def reload_detections(csv_rows: DataFrame, load_time: dt.datetime | None = None,
+                      order=CSV_ORDER) -> DataFrame:
     """The raw detections table rebuilt from the detector's CSV rows, first row per key."""
     stamp = load_time or now_utc()
-    return detection_batch(csv_rows).select(
+    return detection_batch(csv_rows, order).select(
         *DETECTION_COLUMNS, F.lit(stamp).alias("detected_at"))
 
 

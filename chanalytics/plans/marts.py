@@ -109,6 +109,20 @@ def _date_attributes(days: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def calendar_from_bounds(bounds: DataFrame, as_of=None, floor: dt.date = CALENDAR_FLOOR) -> DataFrame:
+    """Calendar rows for a one-row frame of the first and last staged day (``_first``, ``_last``)."""
+    end_exclusive = calendar_end(as_of)
+    start = F.greatest(F.date_sub("_first", DAYS_BEFORE_FIRST_POST), F.lit(floor))
+    stop = F.least(F.date_add("_last", DAYS_AFTER_LAST_POST), F.date_sub(F.lit(end_exclusive), 1))
+    days = (
+        bounds.filter(F.col("_first").isNotNull())
+        .select(start.alias("_start"), stop.alias("_stop"))
+        .filter(F.col("_start") <= F.col("_stop"))
+        .select(F.explode(F.sequence("_start", "_stop")).alias("full_date"))
+    )
+    return _date_attributes(days, as_of)
+
+
 def dim_dates(staged: DataFrame, as_of=None, floor: dt.date = CALENDAR_FLOOR) -> DataFrame:
     """Contiguous calendar around the posting period.
 
@@ -118,20 +132,20 @@ def dim_dates(staged: DataFrame, as_of=None, floor: dt.date = CALENDAR_FLOOR) ->
     ``sequence`` expands it; no join against the facts is needed. Empty
     staging, or a range outside the spine, gives an empty calendar.
     """
-    end_exclusive = calendar_end(as_of)
     bounds = staged.agg(
         F.min("message_date_day").alias("_first"),
         F.max("message_date_day").alias("_last"),
     )
-    start = F.greatest(F.date_sub("_first", DAYS_BEFORE_FIRST_POST), F.lit(floor))
-    stop = F.least(F.date_add("_last", DAYS_AFTER_LAST_POST), F.date_sub(F.lit(end_exclusive), 1))
-    days = (
-        bounds.filter(F.col("_first").isNotNull())
-        .select(start.alias("_start"), stop.alias("_stop"))
-        .filter(F.col("_start") <= F.col("_stop"))
-        .select(F.explode(F.sequence("_start", "_stop")).alias("full_date"))
+    return calendar_from_bounds(bounds, as_of, floor)
+
+
+def dim_dates_from_channels(channels: DataFrame, as_of=None, floor: dt.date = CALENDAR_FLOOR) -> DataFrame:
+    """The same calendar from a built channel dimension (its first and last post days)."""
+    bounds = channels.agg(
+        F.min("first_post_date").alias("_first"),
+        F.max("last_post_date").alias("_last"),
     )
-    return _date_attributes(days, as_of)
+    return calendar_from_bounds(bounds, as_of, floor)
 
 
 def calendar_max_rows(as_of=None, floor: dt.date = CALENDAR_FLOOR) -> int:
