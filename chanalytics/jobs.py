@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chanalytics.operators import vision
 from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
 from chanalytics.sources import lake
-from chanalytics.session import scratch_path, use_utc
+from chanalytics.session import checkpoint_dir, scratch_path, use_utc
 from chanalytics.sources.tables import read_table, table_exists
 from chanalytics.streaming import jobs as streams
 from chanalytics.streaming.sources import stream_table
@@ -392,3 +392,19 @@ def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, se
         warehouse.refresh_marts(spark, raw_messages(spark, tables_dir), None, warehouse_dir, as_of)
     return warehouse.refresh_detection_fact(
         spark, read_table(spark, tables_dir, "stored_detections"), warehouse_dir, severity)
+
+
+# ----------------------------------------------------------------- sketches
+
+def approx_top_terms(spark, tables_dir, epsilon=0.001, as_of=None):
+    checkpoint_dir(spark)
+    return reports.approx_top_terms(staged_messages(spark, tables_dir, as_of), epsilon)
+
+
+def approx_distinct_terms_per_channel(spark, tables_dir, as_of=None):
+    return reports.approx_distinct_terms_per_channel(staged_messages(spark, tables_dir, as_of))
+
+
+def to_lake_records(spark, tables_dir, fetched_at=None):
+    """Stored posts reshaped as nested lake records (the raw table is a flat post export)."""
+    return lake.to_lake_records(raw_messages(spark, tables_dir), fetched_at)

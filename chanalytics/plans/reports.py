@@ -113,6 +113,22 @@ def monthly_top_terms(staged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def approx_top_terms(staged: DataFrame, epsilon: float = 0.001) -> DataFrame:
+    """Frequent terms with over-estimated counts, error at most ``epsilon`` times all occurrences."""
+    from chanalytics.operators.sketches import heavy_hitters
+
+    found = heavy_hitters(term_occurrences(staged), "term", epsilon)
+    return found.select(F.col("item").alias("term"), "est_count")
+
+
+def approx_distinct_terms_per_channel(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated vocabulary size of each channel (channels without terms are absent)."""
+    from chanalytics.operators.sketches import approx_distinct
+
+    est = approx_distinct(term_occurrences(staged), "channel_name", "term", rsd)
+    return est.select("channel_name", F.col("distinct_count").alias("distinct_terms"))
+
+
 # --------------------------------------------------------------------------- activity
 
 def _window_start(days: int, as_of=None) -> dt.datetime:
