@@ -150,8 +150,11 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
                                      detector_factory, threshold)
     detected_path = os.path.join(warehouse_dir, "detector_output")
     write_table(detected, detected_path)
-    boxes = vision.boxes_from_detections(spark.read.parquet(detected_path))
-    rows = vision.detection_rows(keys, boxes, threshold, model_name)
+    detector_out = spark.read.parquet(detected_path)
+    boxes = vision.boxes_from_detections(detector_out)
+    # An image whose inference failed is skipped: it gets no detection rows.
+    failed_paths = detector_out.filter(F.col("error").isNotNull()).select("path")
+    rows = vision.detection_rows(keys.join(failed_paths, "path", "left_anti"), boxes, threshold, model_name)
     csv_path = os.path.join(warehouse_dir, "detections_csv")
     write_detections_csv(rows, csv_path)
     reloaded = ingest.reload_detections(read_detections_csv(spark, csv_path), order=CSV_READ_ORDER)
