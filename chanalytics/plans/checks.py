@@ -97,12 +97,15 @@ def negative_views(raw: DataFrame) -> DataFrame:
 def orphan_channel_facts(messages: DataFrame, channels: DataFrame) -> DataFrame:
     """Fact rows whose channel key is null or absent from the channel dimension.
 
-    ``left_anti`` keeps null keys (they match nothing); the dimension side is a
-    small aggregate that AQE broadcasts after measuring it.
+    The dimension side is a small aggregate that AQE broadcasts after
+    measuring it.
     """
-    return messages.select("message_key", "message_id", "channel_key").join(
-        channels.select("channel_key"), "channel_key", "left_anti"
-    ).select("message_key", "message_id", "channel_key")
+    facts = messages.select("message_key", "message_id", "channel_key")
+    keyed = facts.filter(F.col("channel_key").isNotNull()).join(
+        channels.select("channel_key"), "channel_key", "left_anti")
+    # Null keys are orphans without a join (and never gather in one shuffle task).
+    return keyed.select("message_key", "message_id", "channel_key").unionByName(
+        facts.filter(F.col("channel_key").isNull()))
 
 
 def invalid_confidence(detections: DataFrame) -> DataFrame:

@@ -244,9 +244,18 @@ def fct_image_detections(raw_detections: DataFrame, channels: DataFrame,
     msg = messages.select(
         "message_id", "channel_key", "date_key", "view_count", "forward_count"
     )
-    joined = det.join(chan, "channel_name", "left").join(
-        msg, ["message_id", "channel_key"], "left"
+    located = det.join(chan, "channel_name", "left")
+    # Rows without a full post key can match no post; they bypass the shuffle
+    # join so that a mass of unknown channels cannot pile up in one task.
+    has_key = F.col("message_id").isNotNull() & F.col("channel_key").isNotNull()
+    matched = located.filter(has_key).join(msg, ["message_id", "channel_key"], "left")
+    unmatched = located.filter(~has_key).select(
+        "*",
+        F.lit(None).cast("int").alias("date_key"),
+        F.lit(None).cast("int").alias("view_count"),
+        F.lit(None).cast("int").alias("forward_count"),
     )
+    joined = matched.unionByName(unmatched)
     return joined.select(
         surrogate_key("image_path", "detected_class").alias("detection_key"),
         "message_id",
