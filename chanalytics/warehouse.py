@@ -128,6 +128,36 @@ def refresh_detection_fact(spark: SparkSession, detections: DataFrame | None, wa
     return rebuilt
 
 
+def load_messages(spark: SparkSession, stored: DataFrame, lake_batch: DataFrame, load_dir: str,
+                  rejected_files: DataFrame | None = None) -> DataFrame:
+    """Incremental load: append the batch's new rows as one new folder under ``load_dir``.
+
+    The stored table is never rewritten; the appended folder is written with
+    Spark's commit protocol, so a failed load leaves nothing behind and a rerun
+    recomputes the same inserts. Returns the load's statistics.
+    """
+    stats = ingest.ingest_load_stats(stored, lake_batch, rejected_files).collect()
+    inserted = ingest.new_messages(stored, lake_batch).withColumn("loaded_at", F.lit(ingest.now_utc()))
+    write_table(inserted.select(*ingest.RAW_MESSAGE_COLUMNS), load_dir, mode="append")
+    return spark.createDataFrame(stats)
+
+
+def quality_report(check_results: dict[str, DataFrame], severity: dict[str, str] | None = None) -> DataFrame:
+    """Pass, warn and error tally over named check results (no rows means a pass)."""
+    severity = severity or {}
+    frames = []
+    for name, result in check_results.items():
+        level = severity.get(name, "error")
+        frames.append(result.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(name).alias("check"),
+            F.when(F.col("violations") == 0, "pass").otherwise(F.lit(level)).alias("status"),
+            "violations"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images: DataFrame,
             detector_factory, warehouse_dir: str, as_of=None, threshold: float = vision.DEFAULT_THRESHOLD,
             model_name: str = vision.DEFAULT_MODEL_NAME, severity: str = "warn") -> DataFrame:
