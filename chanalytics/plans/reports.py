@@ -20,7 +20,7 @@ from chanalytics.functions.rounding import (
     ratio_half_up,
     ratio_half_up_decimal,
 )
-from chanalytics.functions.text import terms
+from chanalytics.functions.text import STOP_WORDS, TERM_PATTERN
 from chanalytics.functions.time import as_of_value, utc_date
 from chanalytics.plans.marts import CALENDAR_FLOOR, date_key_of, dim_channels, fct_messages
 
@@ -31,13 +31,20 @@ IMAGE_CATEGORIES = ("promotional", "product_display", "lifestyle", "other")
 # --------------------------------------------------------------------------- terms
 
 def term_occurrences(staged: DataFrame) -> DataFrame:
-    """One row per term occurrence in posts with text: channel, day, views, term."""
-    return staged.filter(F.col("has_text")).select(
+    """One row per term occurrence in posts with text: channel, day, views, term.
+
+    Tokens are exploded first and stop words dropped with ``isin``, which Spark
+    compiles to a hash-set lookup per token.
+    """
+    tokens = staged.filter(F.col("has_text")).select(
         "channel_name",
         "message_date_day",
         "view_count",
-        F.explode(terms("message_text")).alias("term"),
+        F.explode(F.regexp_extract_all("message_text", F.lit(TERM_PATTERN), 0)).alias("_token"),
     )
+    return tokens.select(
+        "channel_name", "message_date_day", "view_count", F.lower("_token").alias("term")
+    ).filter(~F.col("term").isin(STOP_WORDS))
 
 
 def top_terms(staged: DataFrame, limit: int = 10, channel: str | None = None) -> DataFrame:
