@@ -595,3 +595,87 @@ s AS (SELECT count(DISTINCT source_file) AS files_read, count(*) AS rows_read,
       FROM flat)
 SELECT files_read, rows_read, rows_inserted, rows_read - rows_inserted AS rows_skipped,
        CAST(0 AS BIGINT) AS files_failed FROM s"""
+
+# ----------------------------------------------------------------- landed lake files
+
+_INT_KINDS = "('BIGINT', 'UBIGINT', 'NULL')"
+_STR_KINDS = "('VARCHAR', 'NULL')"
+
+_LANDED_CTE = f"""
+lf AS (SELECT source_file, body, json_valid(body) AS ok FROM lake_drops),
+le AS (SELECT source_file, unnest(json_extract(body, '$[*]')) AS el
+       FROM lf WHERE ok AND json_type(body) = 'ARRAY'),
+lbad AS (
+  SELECT DISTINCT source_file FROM le
+  WHERE json_type(el) <> 'OBJECT'
+     OR COALESCE(json_type(el, '$.message_id'), 'NULL') NOT IN {_INT_KINDS}
+     OR COALESCE(json_type(el, '$.views'), 'NULL') NOT IN {_INT_KINDS}
+     OR COALESCE(json_type(el, '$.forwards'), 'NULL') NOT IN {_INT_KINDS}
+     OR COALESCE(json_type(el, '$.reply_to_msg_id'), 'NULL') NOT IN {_INT_KINDS}
+     OR COALESCE(json_type(el, '$.date'), 'NULL') NOT IN {_STR_KINDS}
+     OR COALESCE(json_type(el, '$.text'), 'NULL') NOT IN {_STR_KINDS}
+     OR COALESCE(json_type(el, '$.from_id'), 'NULL') NOT IN {_STR_KINDS}
+     OR COALESCE(json_type(el, '$._raw_channel'), 'NULL') NOT IN {_STR_KINDS}
+     OR COALESCE(json_type(el, '$._scraped_at'), 'NULL') NOT IN {_STR_KINDS}
+     OR COALESCE(json_type(el, '$.media'), 'NULL') NOT IN ('OBJECT', 'NULL')
+     OR COALESCE(json_type(el, '$.entities'), 'NULL') NOT IN ('ARRAY', 'NULL')),
+rejected AS (
+  SELECT source_file, 'parse' AS reason FROM lf WHERE NOT ok
+  UNION ALL SELECT source_file, 'schema' FROM lf WHERE ok AND json_type(body) <> 'ARRAY'
+  UNION ALL SELECT source_file, 'schema' FROM lbad),
+accepted AS (
+  SELECT source_file, json_extract(body, '$[*]') AS els FROM lake_drops
+  WHERE source_file NOT IN (SELECT source_file FROM rejected)),
+lx AS (SELECT source_file, unnest(els) AS el, unnest(range(len(els))) AS pos FROM accepted),
+drops AS (
+  SELECT source_file, CAST(pos AS INTEGER) AS file_pos,
+    regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.json$', '') AS channel_name,
+    TRY_CAST(el->>'message_id' AS BIGINT) AS message_id, el->>'date' AS date, el->>'text' AS text,
+    TRY_CAST(el->>'views' AS INTEGER) AS views, TRY_CAST(el->>'forwards' AS INTEGER) AS forwards,
+    TRY_CAST(el->>'reply_to_msg_id' AS BIGINT) AS reply_to_msg_id, el->>'from_id' AS from_id,
+    TRY_CAST(el->'media'->>'has_photo' AS BOOLEAN) AS has_photo, el->'media'->>'local_path' AS local_path,
+    el->'media'->>'type' AS media_type,
+    CAST(COALESCE(json_array_length(el->'entities'), 0) AS INTEGER) AS entity_count,
+    el->>'_raw_channel' AS raw_channel, el->>'_scraped_at' AS scraped_at
+  FROM lx)"""
+
+REJECTED_LAKE_FILES_SQL = f"WITH {_LANDED_CTE} SELECT source_file, reason FROM rejected"
+
+READ_LAKE_DROPS_SQL = f"WITH {_LANDED_CTE} SELECT * FROM drops"
+
+LAND_MESSAGE_BATCH_SQL = f"""WITH {_LANDED_CTE},
+existing AS (SELECT {_DAY_FOLDER} AS day, {_STEM} AS channel, message_id, date, text, views, false AS is_new
+             FROM lake_posts),
+fresh AS (
+  SELECT strftime(CAST(TRY_CAST(date AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS day,
+         channel_name AS channel, message_id, date, text, views, source_file, file_pos
+  FROM drops),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, channel, message_id ORDER BY source_file, file_pos) AS rn
+  FROM fresh WHERE day IS NOT NULL AND message_id IS NOT NULL)
+SELECT * FROM existing
+UNION ALL
+SELECT day, channel, message_id, date, text, views, true FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM existing x WHERE x.day = r.day AND x.channel = r.channel
+                                                        AND x.message_id = r.message_id)"""
+
+# ----------------------------------------------------------------- refresh jobs
+
+REFRESH_MARTS_SQL = f"""WITH {DETECTIONS_CTE},
+counts AS (
+  SELECT 'stg_messages' AS model, count(*) AS row_count, 1 AS ord FROM stg
+  UNION ALL SELECT 'dim_channels', count(*), 2 FROM dc
+  UNION ALL SELECT 'dim_dates', count(*), 3 FROM dd
+  UNION ALL SELECT 'fct_messages', count(*), 4 FROM fct
+  UNION ALL SELECT 'fct_image_detections', count(*), 5 FROM fid),
+failed AS (
+  SELECT model, count(DISTINCT check_name) AS n FROM (
+    SELECT model, 'not_null:' || column_name AS check_name FROM ({NOT_NULL_VIOLATIONS_SQL})
+    UNION ALL SELECT model, 'unique:' || column_name FROM ({UNIQUE_VIOLATIONS_SQL})
+    UNION ALL SELECT model, 'accepted:' || column_name FROM ({ACCEPTED_VALUES_VIOLATIONS_SQL})
+    UNION ALL SELECT 'fct_messages', 'relationship:' || column_name FROM ({RELATIONSHIP_VIOLATIONS_SQL})
+  ) GROUP BY model)
+SELECT c.model, c.row_count, CAST(COALESCE(f.n, 0) AS BIGINT) AS failed_checks
+FROM counts c LEFT JOIN failed f ON c.model = f.model ORDER BY c.ord"""
+
+REFRESH_DETECTION_FACT_SQL = FCT_IMAGE_DETECTIONS_SQL

@@ -60,6 +60,11 @@ PAIRS = [
     ("classify_images", duckdb_sql.CLASSIFY_IMAGES_SQL),
     ("detection_rows", duckdb_sql.DETECTION_ROWS_SQL),
     ("detection_run_stats", duckdb_sql.DETECTION_RUN_STATS_SQL),
+    ("rejected_lake_files", duckdb_sql.REJECTED_LAKE_FILES_SQL),
+    ("read_lake_drops", duckdb_sql.READ_LAKE_DROPS_SQL),
+    ("land_message_batch", duckdb_sql.LAND_MESSAGE_BATCH_SQL),
+    ("refresh_marts", duckdb_sql.REFRESH_MARTS_SQL),
+    ("refresh_detection_fact", duckdb_sql.REFRESH_DETECTION_FACT_SQL),
 ]
 
 
