@@ -679,3 +679,16 @@ SELECT c.model, c.row_count, CAST(COALESCE(f.n, 0) AS BIGINT) AS failed_checks
 FROM counts c LEFT JOIN failed f ON c.model = f.model ORDER BY c.ord"""
 
 REFRESH_DETECTION_FACT_SQL = FCT_IMAGE_DETECTIONS_SQL
+
+_ISO = "strftime(({c}) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00'"
+
+TO_LAKE_RECORDS_SQL = f"""SELECT
+  strftime(CAST(message_date AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS day,
+  channel_name AS channel, message_id,
+  {_ISO.format(c='message_date')} AS date,
+  COALESCE(message_text, '') AS text, views, forwards, reply_to_msg_id, from_id,
+  {{'has_photo': COALESCE(has_photo, false), 'local_path': image_local_path, 'type': media_type}} AS media,
+  [] AS entities,
+  raw_channel AS _raw_channel,
+  {_ISO.format(c='scraped_at')} AS _scraped_at
+FROM raw_messages"""

@@ -65,6 +65,7 @@ PAIRS = [
     ("land_message_batch", duckdb_sql.LAND_MESSAGE_BATCH_SQL),
     ("refresh_marts", duckdb_sql.REFRESH_MARTS_SQL),
     ("refresh_detection_fact", duckdb_sql.REFRESH_DETECTION_FACT_SQL),
+    ("to_lake_records", duckdb_sql.TO_LAKE_RECORDS_SQL),
 ]
 
 
