@@ -408,3 +408,11 @@ def approx_distinct_terms_per_channel(spark, tables_dir, as_of=None):
 def to_lake_records(spark, tables_dir, fetched_at=None):
     """Stored posts reshaped as nested lake records (the raw table is a flat post export)."""
     return lake.to_lake_records(raw_messages(spark, tables_dir), fetched_at)
+
+
+def reply_engagement(spark, tables_dir, as_of=None):
+    return reports.reply_engagement(staged_messages(spark, tables_dir, as_of))
+
+
+def posting_hour_profile(spark, tables_dir, as_of=None):
+    return reports.posting_hour_profile(staged_messages(spark, tables_dir, as_of))

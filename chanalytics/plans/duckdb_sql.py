@@ -692,3 +692,16 @@ TO_LAKE_RECORDS_SQL = f"""SELECT
   raw_channel AS _raw_channel,
   {_ISO.format(c='scraped_at')} AS _scraped_at
 FROM raw_messages"""
+
+REPLY_ENGAGEMENT_SQL = f"""WITH {STAGED_CTE}
+SELECT channel_name, count(*) AS posts, count(*) FILTER (WHERE reply_to_msg_id IS NOT NULL) AS replies,
+  {pct('count(*) FILTER (WHERE reply_to_msg_id IS NOT NULL)', 'count(*)')} AS reply_share_pct,
+  {half_up_double('sum(view_count) FILTER (WHERE reply_to_msg_id IS NOT NULL)', 'count(*) FILTER (WHERE reply_to_msg_id IS NOT NULL)', 1)} AS avg_views_replies,
+  {half_up_double('sum(view_count) FILTER (WHERE reply_to_msg_id IS NULL)', 'count(*) FILTER (WHERE reply_to_msg_id IS NULL)', 1)} AS avg_views_other
+FROM stg GROUP BY channel_name"""
+
+POSTING_HOUR_PROFILE_SQL = f"""WITH {STAGED_CTE}
+SELECT channel_type, CAST(hour(message_date AT TIME ZONE 'UTC') AS INTEGER) AS hour_utc, count(*) AS posts,
+  {half_up_double('sum(view_count)', 'count(*)', 1)} AS avg_views,
+  {pct('count(*) FILTER (WHERE has_image)', 'count(*)')} AS image_rate_pct
+FROM stg GROUP BY 1, 2"""

@@ -312,6 +312,43 @@ def weekday_engagement(staged: DataFrame, as_of=None, floor=CALENDAR_FLOOR) -> D
     )
 
 
+def reply_engagement(staged: DataFrame) -> DataFrame:
+    """Per channel: replies to earlier posts, their share of posts, and mean views of
+    replies against other posts (half-up to 1 place; null when there are none)."""
+    is_reply = F.col("reply_to_msg_id").isNotNull()
+    agg = staged.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(is_reply).alias("replies"),
+        F.sum(F.when(is_reply, F.col("view_count").cast("bigint"))).alias("_reply_views"),
+        F.sum(F.when(~is_reply, F.col("view_count").cast("bigint"))).alias("_other_views"),
+    )
+    return agg.select(
+        "channel_name",
+        "posts",
+        "replies",
+        percent_half_up("replies", "posts").alias("reply_share_pct"),
+        ratio_half_up("_reply_views", "replies", 1).alias("avg_views_replies"),
+        ratio_half_up("_other_views", F.col("posts") - F.col("replies"), 1).alias("avg_views_other"),
+    )
+
+
+def posting_hour_profile(staged: DataFrame) -> DataFrame:
+    """Posts, mean views and image share by channel type and UTC hour of posting."""
+    hour = F.hour(F.col("message_date")).alias("hour_utc")
+    agg = staged.groupBy("channel_type", hour).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(F.col("view_count").cast("bigint")).alias("_views"),
+        F.count_if("has_image").alias("_images"),
+    )
+    return agg.select(
+        "channel_type",
+        F.col("hour_utc").cast("int").alias("hour_utc"),
+        "posts",
+        ratio_half_up("_views", "posts", 1).alias("avg_views"),
+        percent_half_up("_images", "posts").alias("image_rate_pct"),
+    )
+
+
 # --------------------------------------------------------------------------- search
 
 def like_pattern(query: str) -> str:

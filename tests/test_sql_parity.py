@@ -66,6 +66,8 @@ PAIRS = [
     ("refresh_marts", duckdb_sql.REFRESH_MARTS_SQL),
     ("refresh_detection_fact", duckdb_sql.REFRESH_DETECTION_FACT_SQL),
     ("to_lake_records", duckdb_sql.TO_LAKE_RECORDS_SQL),
+    ("reply_engagement", duckdb_sql.REPLY_ENGAGEMENT_SQL),
+    ("posting_hour_profile", duckdb_sql.POSTING_HOUR_PROFILE_SQL),
 ]
 
 
