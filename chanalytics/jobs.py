@@ -16,7 +16,7 @@ from chanalytics.operators import vision
 from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
 from chanalytics.sources import lake
 from chanalytics.session import checkpoint_dir, scratch_path, use_utc
-from chanalytics.sources.tables import read_table, table_exists
+from chanalytics.sources.tables import read_table
 from chanalytics.streaming import jobs as streams
 from chanalytics.streaming.sources import stream_table
 from chanalytics import warehouse
@@ -359,7 +359,7 @@ def daily_activity_stream(spark, tables_dir, run_dir=None, as_of=None, files_per
     query = streams.daily_activity_stream(
         spark, source, target, os.path.join(run_dir, "checkpoint"), as_of)
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(streams.current_result(spark, target))
 
 
 def upsert_detections_stream(spark, tables_dir, run_dir=None, files_per_batch=None):
@@ -388,7 +388,7 @@ def refresh_marts(spark, tables_dir, warehouse_dir=None, as_of=None, severity="w
 def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, severity="warn"):
     """Rebuild only the detection fact; the other marts are built first when absent."""
     warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
-    if not table_exists(spark, warehouse.mart_path(warehouse_dir, "fct_messages")):
+    if not warehouse.has_mart(spark, warehouse_dir, "fct_messages"):
         warehouse.refresh_marts(spark, raw_messages(spark, tables_dir), None, warehouse_dir, as_of)
     return warehouse.refresh_detection_fact(
         spark, read_table(spark, tables_dir, "stored_detections"), warehouse_dir, severity)

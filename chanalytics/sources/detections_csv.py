@@ -17,14 +17,18 @@ CSV_SCHEMA = T.StructType([
 ])
 
 
-def write_detections_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV output with ``rows`` in image and box order.
+def write_detections_csv(rows: DataFrame, path: str) -> str:
+    """Write ``rows`` as a new version of the CSV output in image and box order.
 
-    The global sort range-partitions the rows, so part files follow each
-    other in that order and every file carries its own header.
+    The new version replaces the previous output for readers of the current
+    version; the global sort range-partitions the rows, so part files follow
+    each other in that order and every file carries its own header. Returns
+    the version folder.
     """
+    from chanalytics.sources.tables import write_version
+
     ordered = rows.orderBy("image_path", F.col("box_index").asc_nulls_first())
-    ordered.select(*CSV_SCHEMA.fieldNames()).write.mode("overwrite").option("header", True).csv(path)
+    return write_version(ordered.select(*CSV_SCHEMA.fieldNames()), path, fmt="csv", header=True)
 
 
 # Columns that give a CSV row's place: file, start offset of its split, and

@@ -21,6 +21,8 @@ def nest_report(rows: DataFrame, header: DataFrame, order_by: list[str], list_na
         *[F.first(c, ignorenulls=True).alias(c) for c in header.columns + [list_name]])
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a nested report as JSON, replacing earlier output."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+def write_report(report: DataFrame, path: str) -> str:
+    """Write a nested report as a new JSON version under ``path``; returns its folder."""
+    from chanalytics.sources.tables import write_version
+
+    return write_version(report.coalesce(1), path, fmt="json")

@@ -1,8 +1,17 @@
-"""Parquet tables of the warehouse, addressed by a folder and a table name."""
+"""Parquet tables of the warehouse.
+
+Input tables are addressed by a folder and a table name. Tables the jobs
+write are *versioned*: every write goes to a new ``v<...>`` folder inside the
+table's folder and is never overwritten, and readers take the newest version
+that Spark has committed (the one holding ``_SUCCESS``). Replacing a table is
+therefore writing a new version; nothing is deleted.
+"""
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +21,62 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst prunes its columns and pushes filters into the scan."""
+    """Scan one input table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of every committed version folder of a versioned table, sorted by name."""
+    fs, p, jvm = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v") and status.isDirectory() and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((name, status.getPath().toString()))
+    return sorted(out)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    versions = committed_versions(spark, table_dir)
+    return versions[-1][1] if versions else None
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    latest = current_version(spark, table_dir)
+    if latest is None:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return spark.read.parquet(latest)
+
+
+def new_version_name() -> str:
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version of the table in ``table_dir``; returns its folder."""
+    path = os.path.join(table_dir, new_version_name())
+    writer = df.write.mode("errorifexists").format(fmt)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save(path)
+    return path
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet: ``overwrite`` replaces it, ``append`` adds files."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a Parquet table at ``path`` (``append`` adds files; the default never replaces)."""
     df.write.mode(mode).parquet(path)

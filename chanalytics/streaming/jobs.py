@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from chanalytics.operators.loads import insert_new, keep_first, upsert
 from chanalytics.plans.ingest import (
@@ -20,24 +20,40 @@ from chanalytics.plans.ingest import (
 )
 from chanalytics.plans.staging import stage_messages
 from chanalytics.sources.lake import flatten_messages
-from chanalytics.sources.tables import table_exists
+from chanalytics.sources.tables import committed_versions
 
-BATCH_COLUMN = "batch_id"
+def _batch_prefix(batch_id: int) -> str:
+    return f"v{batch_id:012d}"
 
 
-def _batch_folder(target: str, batch_id: int) -> str:
-    return os.path.join(target, f"{BATCH_COLUMN}={batch_id}")
+def committed_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of each committed micro-batch output (the first committed attempt per batch)."""
+    out: dict[int, str] = {}
+    for name, path in committed_versions(spark, target):
+        batch_id = int(name[1:13])
+        out.setdefault(batch_id, path)
+    return out
+
+
+def write_batch_once(df: DataFrame, target: str, batch_id: int) -> None:
+    """Write a micro-batch's output unless an earlier attempt already committed it.
+
+    A retried batch whose output was committed does nothing; an attempt that
+    failed before committing leaves an uncommitted folder that readers skip,
+    and the retry writes a fresh attempt folder. Nothing is overwritten.
+    """
+    if batch_id in committed_batches(df.sparkSession, target):
+        return
+    name = f"{_batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(os.path.join(target, name))
 
 
 def appended_rows(spark: SparkSession, target: str, schema, exclude_batch: int | None = None) -> DataFrame:
-    """Rows appended so far by a stream (all committed batch folders)."""
-    if not table_exists(spark, target):
+    """Rows appended so far by a stream: one committed folder per batch."""
+    paths = [p for b, p in sorted(committed_batches(spark, target).items()) if b != exclude_batch]
+    if not paths:
         return spark.createDataFrame([], schema)
-    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
-    rows = spark.read.schema(with_batch).parquet(target)
-    if exclude_batch is not None:
-        rows = rows.filter(F.col(BATCH_COLUMN) != exclude_batch)
-    return rows.drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def ingest_messages_stream(spark: SparkSession, lake_stream: DataFrame, stored: DataFrame,
@@ -46,9 +62,9 @@ def ingest_messages_stream(spark: SparkSession, lake_stream: DataFrame, stored:
 
     Each micro-batch is flattened, reduced to its first row per key (file,
     then position), anti-joined with the stored table and with the rows
-    earlier batches appended, and written to its own ``batch_id=<n>`` folder
-    with overwrite: a retried batch replaces its own output, so no key is
-    inserted twice. The stored table itself is never rewritten.
+    earlier batches appended, and written once as its own folder: a retried
+    batch either finds its output committed or writes a fresh attempt, so no
+    key is inserted twice. The stored table itself is never rewritten.
     """
     schema = stored.select(*RAW_MESSAGE_COLUMNS).schema
 
@@ -59,7 +75,7 @@ def ingest_messages_stream(spark: SparkSession, lake_stream: DataFrame, stored:
         stamp = dt.datetime.now(dt.timezone.utc)
         fresh = insert_new(known, flatten_messages(batch), MESSAGE_KEY, LAKE_ORDER)
         out = fresh.withColumn("loaded_at", F.lit(stamp)).select(*RAW_MESSAGE_COLUMNS)
-        out.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
+        write_batch_once(out, target, batch_id)
 
     writer = lake_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -79,7 +95,7 @@ def daily_activity_stream(spark: SparkSession, raw_stream: DataFrame, target: st
     The running totals live in the streaming state store (one entry per
     channel and day), so late posts update their day's row whatever their
     delay; there is no watermark because no post may be dropped. Each batch
-    rewrites the small result table with the complete totals.
+    writes the complete (small) totals as a new version of the result table.
     """
     staged = stage_messages(raw_stream, as_of)
     totals = staged.groupBy(
@@ -91,7 +107,7 @@ def daily_activity_stream(spark: SparkSession, raw_stream: DataFrame, target: st
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_batch_once(batch, target, batch_id)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -101,25 +117,10 @@ def daily_activity_stream(spark: SparkSession, raw_stream: DataFrame, target: st
 
 # ------------------------------------------------------------------ detections
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Committed versions ``(number, folder)`` of a versioned table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name[2:]), status.getPath().toString()))
-    return out
-
-
-def current_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (older than ``before`` when given)."""
-    versions = [v for v in _versions(spark, table) if before is None or v[0] < before]
-    return max(versions)[1] if versions else None
+def current_result(spark: SparkSession, target: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed batch output (older than ``before`` when given)."""
+    batches = {b: p for b, p in committed_batches(spark, target).items() if before is None or b < before}
+    return batches[max(batches)] if batches else None
 
 
 def collapse_detection_files(rows: DataFrame) -> DataFrame:
@@ -155,19 +156,20 @@ def upsert_detections_stream(spark: SparkSession, csv_stream: DataFrame, stored:
     """Apply detector output files to the detections table as they arrive.
 
     Every micro-batch merges its files into the current version and writes a
-    new version ``v=<batch id>``; readers switch to it once Spark has
-    committed it. A retried batch rewrites the same version folder.
+    new version for its batch id; readers switch to it once Spark has
+    committed it. A retried batch finds its version committed, or writes a
+    fresh attempt.
     """
     columns = list(DETECTION_COLUMNS) + ["detected_at"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        latest = current_version(session, table, before=batch_id)
+        latest = current_result(session, table, before=batch_id)
         base = session.read.parquet(latest) if latest else stored.select(*columns)
         stamp = dt.datetime.now(dt.timezone.utc)
         merged = upsert(base.select(*columns), collapse_detection_files(batch), DETECTION_KEY,
                         ("confidence", "image_category"), "detected_at", stamp)
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id}"))
+        write_batch_once(merged, table, batch_id)
 
     writer = csv_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -176,6 +178,6 @@ def upsert_detections_stream(spark: SparkSession, csv_stream: DataFrame, stored:
 
 def detections_table(spark: SparkSession, stored: DataFrame, table: str) -> DataFrame:
     """The current detections table: the newest committed version, else the stored rows."""
-    latest = current_version(spark, table)
+    latest = current_result(spark, table)
     columns = list(DETECTION_COLUMNS) + ["detected_at"]
     return spark.read.parquet(latest).select(*columns) if latest else stored.select(*columns)

@@ -1,9 +1,11 @@
 """Warehouse jobs that write tables: refresh the marts, refresh the detection
 fact alone, and the weekly end-to-end run.
 
-Tables are Parquet folders under a warehouse folder. Each mart is written
-once and read back, which cuts the lineage; the staged set stays a view over
-the raw table, as it is cheap to recompute (a filter and a projection).
+Tables are versioned Parquet folders under a warehouse folder: a refresh
+writes a new version of each mart and readers switch to it once Spark has
+committed it. Each mart is read back after writing, which cuts the lineage;
+the staged set stays a view over the raw table, as it is cheap to recompute
+(a filter and a projection).
 """
 
 from __future__ import annotations
@@ -21,7 +23,12 @@ from chanalytics.sources.detections_csv import (
     read_detections_csv,
     write_detections_csv,
 )
-from chanalytics.sources.tables import table_exists, write_table
+from chanalytics.sources.tables import (
+    current_version,
+    read_current,
+    write_table,
+    write_version,
+)
 
 MART_NAMES = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 DETECTIONS_SCHEMA = T.StructType([
@@ -50,7 +57,17 @@ def mart_path(warehouse_dir: str, name: str) -> str:
 
 
 def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(mart_path(warehouse_dir, name))
+    """The current version of a mart."""
+    return read_current(spark, mart_path(warehouse_dir, name))
+
+
+def has_mart(spark: SparkSession, warehouse_dir: str, name: str) -> bool:
+    return current_version(spark, mart_path(warehouse_dir, name)) is not None
+
+
+def write_mart(df: DataFrame, warehouse_dir: str, name: str) -> str:
+    """Write a new version of a mart (the earlier versions stay until removed by an operator)."""
+    return write_version(df, mart_path(warehouse_dir, name))
 
 
 def detections_or_empty(spark: SparkSession, detections: DataFrame | None) -> DataFrame:
@@ -90,14 +107,14 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | N
     staged = staging.stage_messages(raw, as_of, channel_rules)
     staged.createOrReplaceTempView("stg_messages")
 
-    write_table(marts.dim_channels(staged), mart_path(warehouse_dir, "dim_channels"))
+    write_mart(marts.dim_channels(staged), warehouse_dir, "dim_channels")
     channels = read_mart(spark, warehouse_dir, "dim_channels")
-    write_table(marts.dim_dates_from_channels(channels, as_of), mart_path(warehouse_dir, "dim_dates"))
+    write_mart(marts.dim_dates_from_channels(channels, as_of), warehouse_dir, "dim_dates")
     dates = read_mart(spark, warehouse_dir, "dim_dates")
-    write_table(marts.fct_messages(staged, as_of), mart_path(warehouse_dir, "fct_messages"))
+    write_mart(marts.fct_messages(staged, as_of), warehouse_dir, "fct_messages")
     messages = read_mart(spark, warehouse_dir, "fct_messages")
     detection_fact = marts.fct_image_detections(detections_or_empty(spark, detections), channels, messages)
-    write_table(detection_fact, mart_path(warehouse_dir, "fct_image_detections"))
+    write_mart(detection_fact, warehouse_dir, "fct_image_detections")
 
     failed = _failed_checks(staged, channels, dates, messages)
     counts = {name: read_mart(spark, warehouse_dir, name).count() for name in MART_NAMES}
@@ -119,7 +136,7 @@ def refresh_detection_fact(spark: SparkSession, detections: DataFrame | None, wa
     channels = read_mart(spark, warehouse_dir, "dim_channels")
     messages = read_mart(spark, warehouse_dir, "fct_messages")
     fact = marts.fct_image_detections(detections_or_empty(spark, detections), channels, messages)
-    write_table(fact, mart_path(warehouse_dir, "fct_image_detections"))
+    write_mart(fact, warehouse_dir, "fct_image_detections")
     rebuilt = read_mart(spark, warehouse_dir, "fct_image_detections")
     problems = checks.detection_fact_checks(
         rebuilt, channels, read_mart(spark, warehouse_dir, "dim_dates"))
@@ -168,8 +185,7 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
     own folder next to the stored raw table, which is never rewritten.
     """
     load_dir = os.path.join(warehouse_dir, "raw_messages_loaded")
-    inserted = ingest.new_messages(raw, lake_batch).withColumn("loaded_at", F.lit(ingest.now_utc()))
-    write_table(inserted.select(*ingest.RAW_MESSAGE_COLUMNS), load_dir, mode="append")
+    load_messages(spark, raw, lake_batch, load_dir)
     loaded = spark.read.parquet(load_dir)
     full_raw = raw.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(loaded)
 
@@ -178,17 +194,15 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
     keys = vision.image_keys(vision.read_images(images))
     detected = vision.detect_objects(images.join(keys.select("path"), "path", "left_semi"),
                                      detector_factory, threshold)
-    detected_path = os.path.join(warehouse_dir, "detector_output")
-    write_table(detected, detected_path)
+    detected_path = write_version(detected, os.path.join(warehouse_dir, "detector_output"))
     detector_out = spark.read.parquet(detected_path)
     boxes = vision.boxes_from_detections(detector_out)
     # An image whose inference failed is skipped: it gets no detection rows.
     failed_paths = detector_out.filter(F.col("error").isNotNull()).select("path")
     rows = vision.detection_rows(keys.join(failed_paths, "path", "left_anti"), boxes, threshold, model_name)
-    csv_path = os.path.join(warehouse_dir, "detections_csv")
-    write_detections_csv(rows, csv_path)
+    csv_path = write_detections_csv(rows, os.path.join(warehouse_dir, "detections_csv"))
     reloaded = ingest.reload_detections(read_detections_csv(spark, csv_path), order=CSV_READ_ORDER)
-    write_table(reloaded, mart_path(warehouse_dir, "raw_detections"))
+    write_mart(reloaded, warehouse_dir, "raw_detections")
     detections = read_mart(spark, warehouse_dir, "raw_detections")
     fact = refresh_detection_fact(spark, detections, warehouse_dir, severity=severity)
 
@@ -210,4 +224,4 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
 
 def stored_detections_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The raw detections table when it exists; a first run has none."""
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+    return read_current(spark, path) if current_version(spark, path) else None

@@ -45,11 +45,11 @@ def test_landed_files_are_validated_whole(spark):
 
 
 def test_lake_write_and_read_round_trip(spark):
-    out = tempfile.mkdtemp(prefix="lake-")
+    out = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
     posts = jobs.raw_messages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")) \
         .filter(F.col("message_date").isNotNull() & F.col("message_id").isNotNull())
     records = lake.to_lake_records(posts, "2024-07-01T00:00:00+00:00")
-    lake.write_message_lake(records, out, mode="overwrite")
+    lake.write_message_lake(records, out)
     back = lake.read_message_lake(spark, out)
     cols = records.columns
     assert back.select(*cols).exceptAll(records).count() == 0
@@ -57,14 +57,13 @@ def test_lake_write_and_read_round_trip(spark):
 
 
 def test_detection_csv_round_trip_keeps_file_order(spark):
-    out = tempfile.mkdtemp(prefix="csv-")
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "detections")
     rows = spark.createDataFrame(
         [(f"c/{i % 50}.jpg", i // 50, "c", i % 50, "bottle" if i % 3 else "cup", round((i % 97) / 100, 4),
           "product_display", "m") for i in range(2000)],
         "image_path string, box_index int, channel_name string, message_id long, detected_class string, "
         "confidence double, image_category string, model_name string").repartition(5)
-    write_detections_csv(rows, out)
-    back = read_detections_csv(spark, out)
+    back = read_detections_csv(spark, write_detections_csv(rows, out))
     assert back.count() == 2000
     reloaded = {(r["image_path"], r["detected_class"]): r["confidence"]
                 for r in ingest.reload_detections(back, order=CSV_READ_ORDER).collect()}

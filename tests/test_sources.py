@@ -43,6 +43,5 @@ def test_nested_report_round_trip(spark):
     header = spark.createDataFrame([(3, 10)], "total_results long, limit long")
     report = nest_report(rows, header, ["term"])
     out = tempfile.mkdtemp(prefix="report-")
-    write_report(report, out)
-    back = spark.read.json(out).first()
+    back = spark.read.json(write_report(report, out)).first()
     assert back["total_results"] == 3 and [r["term"] for r in back["results"]] == ["a", "b", "c"]
