@@ -63,6 +63,9 @@ def frequent_items(items: DataFrame, column: str, epsilon: float = 0.001) -> Dat
     Only a few scalars (the item total and the pruning threshold) reach the
     driver; the summaries are checkpointed so the plan is not recomputed.
     """
+    from chanalytics.session import checkpoint_dir
+
+    checkpoint_dir(items.sparkSession)
     k = max(1, math.ceil(1.0 / epsilon))
     summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(
         _summarize(k), _SUMMARY_SCHEMA).checkpoint(eager=True)

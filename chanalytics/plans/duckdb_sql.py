@@ -705,3 +705,8 @@ SELECT channel_type, CAST(hour(message_date AT TIME ZONE 'UTC') AS INTEGER) AS h
   {half_up_double('sum(view_count)', 'count(*)', 1)} AS avg_views,
   {pct('count(*) FILTER (WHERE has_image)', 'count(*)')} AS image_rate_pct
 FROM stg GROUP BY 1, 2"""
+
+DAILY_ACTIVITY_STREAM_SQL = f"""WITH {STAGED_CTE}
+SELECT channel_name, message_date_day AS activity_date, count(*) AS message_count,
+       sum(view_count) AS total_views, count(*) FILTER (WHERE has_image) AS image_count
+FROM stg GROUP BY 1, 2"""

@@ -68,6 +68,7 @@ PAIRS = [
     ("to_lake_records", duckdb_sql.TO_LAKE_RECORDS_SQL),
     ("reply_engagement", duckdb_sql.REPLY_ENGAGEMENT_SQL),
     ("posting_hour_profile", duckdb_sql.POSTING_HOUR_PROFILE_SQL),
+    ("daily_activity_stream", duckdb_sql.DAILY_ACTIVITY_STREAM_SQL),
 ]
 
 
