@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chanalytics.functions.text import day_folder, file_stem
 from chanalytics.functions.time import day_string, parse_instant
-from chanalytics.operators.loads import insert_new, keep_first, upsert
+from chanalytics.operators.loads import insert_new, keep_first, known_keys, upsert
 from chanalytics.sources.lake import flatten_messages
 
 MESSAGE_KEY = ("message_id", "channel_name")
@@ -76,8 +76,8 @@ def ingest_load_stats(stored: DataFrame, lake_batch: DataFrame,
         F.count_if(~has_key).alias("_unkeyed"),
     )
     batch_keys = flat.filter(has_key).select(*MESSAGE_KEY).distinct()
-    stored_keys = stored.filter(F.col("message_id").isNotNull()).select(*MESSAGE_KEY).distinct()
-    fresh = batch_keys.join(stored_keys, list(MESSAGE_KEY), "left_anti").agg(
+    seen = known_keys(stored, batch_keys, MESSAGE_KEY)
+    fresh = batch_keys.join(seen, list(MESSAGE_KEY), "left_anti").agg(
         F.count(F.lit(1)).alias("_fresh"))
     parts = [read, fresh]
     if rejected_files is not None:
@@ -161,7 +161,7 @@ def land_message_batch(lake: DataFrame, new_records: DataFrame) -> DataFrame:
     ).filter(F.col("day").isNotNull() & F.col("message_id").isNotNull())
     key = ["day", "channel", "message_id"]
     first = keep_first(fresh, key, LAKE_ORDER)
-    stored_keys = existing.filter(F.col("message_id").isNotNull()).select(*key).distinct()
+    stored_keys = known_keys(existing, first.select(*key), key)
     appended = first.join(stored_keys, key, "left_anti").select(
         *key, "date", "text", "views", F.lit(True).alias("is_new"))
     return existing.unionByName(appended)

@@ -93,3 +93,14 @@ def test_approx_distinct_is_close(spark):
     out = {r["g"]: r["distinct_count"] for r in
            approx_distinct(spark.createDataFrame(rows, "g string, t string"), "g", "t").collect()}
     assert abs(out["a"] - 5000) / 5000 < 0.05 and abs(out["b"] - 37) / 37 < 0.05
+
+
+def test_insert_new_same_with_and_without_broadcast(spark):
+    rng = random.Random(5)
+    stored = spark.createDataFrame([(rng.randint(0, 50), rng.choice("ab")) for _ in range(200)], "id long, ch string")
+    batch = spark.createDataFrame(
+        [(rng.choice([None] + list(range(80))), rng.choice("abc"), f"f{i % 3}", i) for i in range(300)],
+        "id long, ch string, file string, pos int")
+    small = insert_new(stored, batch, ["id", "ch"], ["file", "pos"])
+    shuffled = insert_new(stored, batch, ["id", "ch"], ["file", "pos"], broadcast_limit=0)
+    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
