@@ -76,7 +76,7 @@ def ingest_load_stats(stored: DataFrame, lake_batch: DataFrame,
         F.count_if(~has_key).alias("_unkeyed"),
     )
     batch_keys = flat.filter(has_key).select(*MESSAGE_KEY).distinct()
-    seen = known_keys(stored, batch_keys, MESSAGE_KEY)
+    seen = known_keys(stored, batch_keys, MESSAGE_KEY, batch_rows=flat.filter(has_key).select(*MESSAGE_KEY))
     fresh = batch_keys.join(seen, list(MESSAGE_KEY), "left_anti").agg(
         F.count(F.lit(1)).alias("_fresh"))
     parts = [read, fresh]
@@ -161,7 +161,7 @@ def land_message_batch(lake: DataFrame, new_records: DataFrame) -> DataFrame:
     ).filter(F.col("day").isNotNull() & F.col("message_id").isNotNull())
     key = ["day", "channel", "message_id"]
     first = keep_first(fresh, key, LAKE_ORDER)
-    stored_keys = known_keys(existing, first.select(*key), key)
+    stored_keys = known_keys(existing, first.select(*key), key, batch_rows=fresh.select(*key))
     appended = first.join(stored_keys, key, "left_anti").select(
         *key, "date", "text", "views", F.lit(True).alias("is_new"))
     return existing.unionByName(appended)
