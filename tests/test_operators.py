@@ -3,7 +3,6 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from chanalytics.functions.rounding import ratio_half_up, ratio_half_up_decimal
 from chanalytics.operators.loads import insert_new, keep_first, latest_per_group

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from chanalytics.operators import vision
 from chanalytics.sources import lake

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from chanalytics import warehouse
 from chanalytics.plans import checks
