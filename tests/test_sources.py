@@ -19,8 +19,11 @@ def test_lake_files_read_whole_and_rejected_whole(spark):
         json.dump(good, f)
     with open(os.path.join(root, "2024-06-28", "broken.json"), "w", encoding="utf-8") as f:
         f.write('[{"message_id": 3, "text": "cut')
+    with open(os.path.join(root, "2024-06-28", "med hub+1.json"), "w", encoding="utf-8") as f:
+        f.write("[]")
     files = lake.read_lake_files(spark, root)
-    assert sorted(r["source_file"] for r in files.collect()) == ["2024-06-28/broken.json", "2024-06-28/clinic.json"]
+    assert sorted(r["source_file"] for r in files.collect()) == [
+        "2024-06-28/broken.json", "2024-06-28/clinic.json", "2024-06-28/med hub+1.json"]
     rows = lake.read_lake_drops(files).collect()
     assert [(r["channel_name"], r["file_pos"], r["message_id"]) for r in rows] == [("clinic", 0, 1), ("clinic", 1, 2)]
     assert [r["source_file"] for r in lake.rejected_lake_files(files).collect()] == ["2024-06-28/broken.json"]
@@ -29,12 +32,13 @@ def test_lake_files_read_whole_and_rejected_whole(spark):
 def test_image_listing_from_a_folder(spark):
     root = tempfile.mkdtemp(prefix="images-")
     os.makedirs(os.path.join(root, "clinic"))
-    for name, data in [("7.JPG", b"\xff\xd8x"), ("logo.png", b"png"), ("8.txt", b"t")]:
+    for name, data in [("7.JPG", b"\xff\xd8x"), ("logo.png", b"png"), ("8.txt", b"t"), ("9 a.jpg", b"j")]:
         with open(os.path.join(root, "clinic", name), "wb") as f:
             f.write(data)
     keys = vision.image_keys(vision.read_images(vision.list_image_files(spark, root)))
     got = sorted((r["path"], r["message_id"], r["skip_reason"]) for r in keys.collect())
-    assert got == [("clinic/7.JPG", 7, None), ("clinic/logo.png", None, "bad_name")]
+    assert got == [("clinic/7.JPG", 7, None), ("clinic/9 a.jpg", None, "bad_name"),
+                   ("clinic/logo.png", None, "bad_name")]
 
 
 def test_nested_report_round_trip(spark):
