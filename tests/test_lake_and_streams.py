@@ -24,6 +24,7 @@ def _record(mid, views=1, **extra):
 
 
 def test_landed_files_are_validated_whole(spark):
+    # Made up for the test: one good file and deliberately broken bodies.
     bodies = [
         ("l/2024-06-28/good.json", json.dumps([_record(1), _record(2)])),
         ("l/2024-06-28/cut.json", json.dumps([_record(3)])[:-20]),

@@ -1,4 +1,7 @@
-"""Hand-built cases for the rules that are easy to get wrong."""
+"""Hand-built cases for the rules that are easy to get wrong.
+
+All channels, posts and detections here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -17,6 +17,7 @@ def test_lake_files_read_whole_and_rejected_whole(spark):
             {"message_id": 2, "date": "2024-06-28T11:00:00", "text": "b", "views": None}]
     with open(os.path.join(root, "2024-06-28", "clinic.json"), "w", encoding="utf-8") as f:
         json.dump(good, f)
+    # Made up for the test: a deliberately truncated file.
     with open(os.path.join(root, "2024-06-28", "broken.json"), "w", encoding="utf-8") as f:
         f.write('[{"message_id": 3, "text": "cut')
     with open(os.path.join(root, "2024-06-28", "med hub+1.json"), "w", encoding="utf-8") as f:
