@@ -175,6 +175,60 @@ def quality_report(check_results: dict[str, DataFrame], severity: dict[str, str]
     return out
 
 
+def reload_detections_table(spark: SparkSession, csv_rows: DataFrame, table_dir: str,
+                            order=ingest.CSV_ORDER) -> DataFrame:
+    """Replace the raw detections table (a new version) from the detector's CSV rows.
+
+    Returns rows read, kept, repeated and rejected.
+    """
+    write_version(ingest.reload_detections(csv_rows, order=order), table_dir)
+    return ingest.reload_stats(csv_rows)
+
+
+def apply_detection_run(spark: SparkSession, csv_rows: DataFrame, table_dir: str,
+                        stored: DataFrame | None = None) -> str:
+    """Merge a detector run into the detections table and switch to the merged version.
+
+    The current version is the base (``stored`` before the first merge).
+    Repeated keys in the run are reduced to their first row, so the merge
+    never fails on them. Returns the new version's folder.
+    """
+    base = read_current(spark, table_dir) if current_version(spark, table_dir) else stored
+    if base is None:
+        base = spark.createDataFrame([], DETECTIONS_SCHEMA)
+    return write_version(ingest.upsert_detections(base, csv_rows), table_dir)
+
+
+def land_batch(spark: SparkSession, lake_dir: str, existing: DataFrame, new_records: DataFrame) -> DataFrame:
+    """Append the new records of a landed batch to the day-and-channel lake.
+
+    Only records whose (day, channel, id) the lake lacks are written, as
+    UTF-8 JSON in ``day=/channel=`` folders; existing files and rejected
+    landed files are left untouched. Returns the appended rows.
+    """
+    from chanalytics.sources import lake as lake_io
+
+    merged = ingest.land_message_batch(existing, new_records)
+    appended = merged.filter(F.col("is_new")).drop("is_new")
+    lake_io.write_message_lake(appended, lake_dir, mode="append")
+    return appended
+
+
+def staged_from_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Staged-shaped rows rebuilt from the written marts, for running reports on the warehouse.
+
+    The message fact is joined to the channel dimension on its key; the
+    dimension is a small written table whose size Spark reads from its files,
+    so the join is planned as a broadcast only when that size allows.
+    """
+    from chanalytics.functions.time import utc_date
+
+    facts = read_mart(spark, warehouse_dir, "fct_messages")
+    channels = read_mart(spark, warehouse_dir, "dim_channels").select(
+        "channel_key", "channel_name", "channel_type")
+    return facts.join(channels, "channel_key").withColumn("message_date_day", utc_date("message_date"))
+
+
 def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images: DataFrame,
             detector_factory, warehouse_dir: str, as_of=None, threshold: float = vision.DEFAULT_THRESHOLD,
             model_name: str = vision.DEFAULT_MODEL_NAME, severity: str = "warn") -> DataFrame:

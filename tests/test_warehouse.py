@@ -4,6 +4,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from chanalytics import warehouse
 from chanalytics.plans import checks
 from tests.builders import LAKE_POSTS, detections, frame, raw, ts
@@ -62,3 +64,52 @@ def test_quality_report_counts_violations(spark):
         severity={"negative_views": "warn"})
     got = {r["check"]: (r["status"], r["violations"]) for r in report.collect()}
     assert got == {"negative_views": ("warn", 1), "future_messages": ("pass", 0)}
+
+
+def test_reports_from_marts_match_reports_from_raw(spark, sf_small):
+    from chanalytics import jobs
+    from chanalytics.plans import reports
+
+    wh = tempfile.mkdtemp(prefix="wh-")
+    warehouse.refresh_marts(spark, jobs.raw_messages(spark, sf_small), None, wh)
+    from_marts = warehouse.staged_from_marts(spark, wh)
+    staged = jobs.staged_messages(spark, sf_small)
+    for build in (reports.all_channels_daily_activity, reports.channel_type_summary,
+                  lambda s: reports.top_terms(s, 20)):
+        a, b = build(from_marts), build(staged)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_detection_run_versions_and_reload_stats(spark):
+    from tests.builders import DETECTION_CSV
+
+    table = os.path.join(tempfile.mkdtemp(prefix="det-"), "detections")
+    rows = frame(spark, DETECTION_CSV, [
+        {"csv_file": "a.csv", "line_no": 2, "image_path": "c/1.jpg", "channel_name": "c", "message_id": 1,
+         "detected_class": "cup", "confidence": 0.4, "image_category": "other", "model_name": "m"},
+        {"csv_file": "a.csv", "line_no": 3, "image_path": "c/1.jpg", "channel_name": "c", "message_id": 1,
+         "detected_class": "cup", "confidence": 0.8, "image_category": "other", "model_name": "m"},
+    ])
+    stats = warehouse.reload_detections_table(spark, rows, table).first()
+    assert (stats["rows_read"], stats["rows_kept"], stats["rows_repeated"]) == (2, 1, 1)
+    later = rows.filter("line_no = 3").withColumn("csv_file", F.lit("b.csv"))
+    warehouse.apply_detection_run(spark, later, table)
+    from chanalytics.sources.tables import committed_versions, read_current
+    assert len(committed_versions(spark, table)) == 2
+    assert [r["confidence"] for r in read_current(spark, table).collect()] == [0.8]
+
+
+def test_land_batch_appends_only_new_records(spark):
+    from chanalytics.sources import lake
+
+    lake_dir = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
+    existing = frame(spark, LAKE_POSTS, _lake([("b/2024-06-01/c.json", 0, 1)]))
+    new = spark.createDataFrame(
+        [("l/2024-06-01/c.json", 0, "c", 1, "2024-06-01T10:00:00+00:00", "again", 9),
+         ("l/2024-06-01/c.json", 1, "c", 2, "2024-06-01T11:00:00+00:00", "new", 3),
+         ("l/2024-06-01/c.json", 2, "c", 2, "2024-06-01T11:00:00+00:00", "copy", 4)],
+        "source_file string, file_pos int, channel_name string, message_id long, date string, text string, views int")
+    appended = warehouse.land_batch(spark, lake_dir, existing, new)
+    assert [(r["message_id"], r["text"]) for r in appended.collect()] == [(2, "new")]
+    back = lake.read_message_lake(spark, lake_dir).collect()
+    assert [(r["day"], r["channel"], r["message_id"]) for r in back] == [("2024-06-01", "c", 2)]
