@@ -26,6 +26,7 @@ from chanalytics.sources.detections_csv import (
 from chanalytics.sources.tables import (
     current_version,
     read_current,
+    table_exists,
     write_table,
     write_version,
 )
@@ -231,24 +232,45 @@ def staged_from_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images: DataFrame,
             detector_factory, warehouse_dir: str, as_of=None, threshold: float = vision.DEFAULT_THRESHOLD,
-            model_name: str = vision.DEFAULT_MODEL_NAME, severity: str = "warn") -> DataFrame:
-    """Weekly run: load messages, build and check the marts, detect objects in every
-    stored image, reload the detections from the detector's CSV, rebuild their fact.
+            model_name: str = vision.DEFAULT_MODEL_NAME, severity: str = "warn",
+            skip_done: bool = True) -> DataFrame:
+    """Weekly run: load messages, build and check the marts, detect objects in the
+    stored images, reload the detections from the detector's CSV, rebuild their fact.
+
+    With ``skip_done`` only images without a successful earlier detection go
+    to the model; earlier results of the others are carried into the new
+    detector output version.
 
     Returns ``(step, count)`` rows. Newly loaded messages are appended as their
     own folder next to the stored raw table, which is never rewritten.
     """
     load_dir = os.path.join(warehouse_dir, "raw_messages_loaded")
-    load_messages(spark, raw, lake_batch, load_dir)
-    loaded = spark.read.parquet(load_dir)
-    full_raw = raw.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(loaded)
+    stored = raw.select(*ingest.RAW_MESSAGE_COLUMNS)
+    if table_exists(spark, load_dir):
+        stored = stored.unionByName(spark.read.parquet(load_dir))
+    load_stats = load_messages(spark, stored, lake_batch, load_dir).first()
+    full_raw = raw.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(spark.read.parquet(load_dir))
 
     tally = refresh_marts(spark, full_raw, None, warehouse_dir, as_of, severity=severity)
 
     keys = vision.image_keys(vision.read_images(images))
-    detected = vision.detect_objects(images.join(keys.select("path"), "path", "left_semi"),
-                                     detector_factory, threshold)
-    detected_path = write_version(detected, os.path.join(warehouse_dir, "detector_output"))
+    output_dir = os.path.join(warehouse_dir, "detector_output")
+    previous = read_current(spark, output_dir) if current_version(spark, output_dir) else None
+    to_run = images.join(vision.processed_images(keys).select("path"), "path", "left_semi")
+    if previous is not None and skip_done:
+        # Skipping done work: images that an earlier run already detected
+        # successfully are not sent to the model again.
+        done = previous.filter(F.col("error").isNull()).select("path")
+        to_run = to_run.join(done, "path", "left_anti")
+    detected = vision.detect_objects(to_run, detector_factory, threshold)
+    new_path = write_version(detected, os.path.join(warehouse_dir, "detector_runs"))
+    fresh = spark.read.parquet(new_path)
+    combined = fresh
+    if previous is not None:
+        kept = previous.join(keys.select("path"), "path", "left_semi").join(
+            fresh.select("path"), "path", "left_anti")
+        combined = fresh.unionByName(kept)
+    detected_path = write_version(combined, output_dir)
     detector_out = spark.read.parquet(detected_path)
     boxes = vision.boxes_from_detections(detector_out)
     # An image whose inference failed is skipped: it gets no detection rows.
@@ -262,11 +284,12 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
 
     failed = tally.agg(F.sum("failed_checks")).first()[0] or 0
     counts = [
-        ("messages_inserted", loaded.count()),
+        ("messages_inserted", load_stats["rows_inserted"]),
         ("staged_messages", tally.filter(F.col("model") == "stg_messages").first()["row_count"]),
         ("images_processed", keys.filter(F.col("skip_reason").isNull()).count()),
         ("images_skipped", keys.filter(F.col("skip_reason").isNotNull()).count()),
-        ("images_failed", spark.read.parquet(detected_path).filter(F.col("error").isNotNull()).count()),
+        ("images_detected", fresh.count()),
+        ("images_failed", detector_out.filter(F.col("error").isNotNull()).count()),
         ("detection_rows", spark.read.option("header", True).csv(csv_path).count()),
         ("detections_loaded", detections.count()),
         ("detection_fact_rows", fact.count()),

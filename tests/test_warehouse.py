@@ -113,3 +113,27 @@ def test_land_batch_appends_only_new_records(spark):
     assert [(r["message_id"], r["text"]) for r in appended.collect()] == [(2, "new")]
     back = lake.read_message_lake(spark, lake_dir).collect()
     assert [(r["day"], r["channel"], r["message_id"]) for r in back] == [("2024-06-01", "c", 2)]
+
+
+def test_weekly_run_skips_images_already_detected(spark, sf_small):
+    from chanalytics import jobs
+    from chanalytics.sources.tables import read_table
+
+    def factory():
+        # A made-up detector: one cup per non-empty image, failing on empty files.
+        def detect(content):
+            if not content:
+                raise ValueError("empty")
+            return [("cup", 0.5 + (len(content) % 40) / 100.0)]
+        return detect
+
+    wh = tempfile.mkdtemp(prefix="weekly-")
+    args = (jobs.raw_messages(spark, sf_small), read_table(spark, sf_small, "lake_posts"),
+            read_table(spark, sf_small, "image_files"), factory, wh)
+    first = {r["step"]: r["count"] for r in warehouse.run_all(spark, *args).collect()}
+    second = {r["step"]: r["count"] for r in warehouse.run_all(spark, *args).collect()}
+    assert first["images_detected"] == first["images_processed"]
+    assert second["images_detected"] == first["images_failed"]
+    assert second["detection_fact_rows"] == first["detection_fact_rows"]
+    unkeyed = read_table(spark, sf_small, "lake_posts").filter("message_id is null").count()
+    assert second["messages_inserted"] == unkeyed < first["messages_inserted"]
