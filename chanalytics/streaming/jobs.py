@@ -19,7 +19,12 @@ from chanalytics.plans.ingest import (
     RAW_MESSAGE_COLUMNS,
 )
 from chanalytics.plans.staging import stage_messages
-from chanalytics.sources.lake import flatten_messages
+from chanalytics.sources.lake import (
+    classify_lake_files,
+    drops_as_lake_rows,
+    flatten_messages,
+    read_lake_drops,
+)
 from chanalytics.sources.tables import committed_versions
 
 def _batch_prefix(batch_id: int) -> str:
@@ -82,6 +87,37 @@ def ingest_messages_stream(spark: SparkSession, lake_stream: DataFrame, stored:
     return writer.start()
 
 
+def ingest_landed_files_stream(spark: SparkSession, landed: DataFrame, stored: DataFrame,
+                               target: str, rejected_target: str, checkpoint: str, once: bool = True):
+    """Start the incremental message load over a stream of landed lake files.
+
+    Each micro-batch validates its files: rejected ones are listed (with the
+    reason) in ``rejected_target`` and otherwise left untouched; the records of
+    accepted ones are loaded as in ``ingest_messages_stream``.
+    """
+    schema = stored.select(*RAW_MESSAGE_COLUMNS).schema
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        checked = classify_lake_files(batch).persist()
+        try:
+            write_batch_once(checked.filter(F.col("reason").isNotNull()).select("source_file", "reason"),
+                             rejected_target, batch_id)
+            records = drops_as_lake_rows(read_lake_drops(checked.drop("reason")))
+            earlier = appended_rows(session, target, schema, exclude_batch=batch_id)
+            known = stored.select(*MESSAGE_KEY).unionByName(earlier.select(*MESSAGE_KEY))
+            stamp = dt.datetime.now(dt.timezone.utc)
+            fresh = insert_new(known, flatten_messages(records), MESSAGE_KEY, LAKE_ORDER)
+            write_batch_once(fresh.withColumn("loaded_at", F.lit(stamp)).select(*RAW_MESSAGE_COLUMNS),
+                             target, batch_id)
+        finally:
+            checked.unpersist()
+
+    writer = landed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
+
+
 def raw_table_after_stream(spark: SparkSession, stored: DataFrame, target: str) -> DataFrame:
     """The raw message table: stored rows plus every row the stream appended."""
     schema = stored.select(*RAW_MESSAGE_COLUMNS).schema

@@ -75,3 +75,43 @@ def test_a_committed_batch_is_written_once(spark):
     os.makedirs(os.path.join(target, "v000000000001-unfinished"))
     assert sorted(streams.committed_batches(spark, target)) == [0]
     assert streams.appended_rows(spark, target, df.schema).count() == 1
+
+
+def test_landed_file_stream_loads_accepted_files_and_lists_rejected(spark):
+    import json
+
+    from chanalytics.plans import ingest
+    from chanalytics.sources import lake
+    from chanalytics.streaming.sources import stream_landed_files
+
+    run = tempfile.mkdtemp(prefix="landed-")
+    landing = os.path.join(run, "landing")
+    os.makedirs(os.path.join(landing, "2024-06-28"))
+    os.makedirs(os.path.join(landing, "2024-06-29"))
+
+    def rec(mid, views):
+        return {"message_id": mid, "date": "2024-06-28T10:00:00+00:00", "text": "x", "views": views,
+                "media": {"has_photo": False}, "_raw_channel": "@c", "_scraped_at": "2024-06-29T00:00:00+00:00"}
+
+    # Made up for the test: two good files and one deliberately truncated file.
+    files = {"2024-06-28/c.json": json.dumps([rec(1, 5), rec(2, 6)]),
+             "2024-06-29/c.json": json.dumps([rec(2, 9), rec(3, 1), rec(None, 2)]),
+             "2024-06-29/d.json": json.dumps([rec(4, 1)])[:-5]}
+    for name, body in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    stored = raw(spark, [{"message_id": 1, "channel_name": "c", "message_date": ts("2024-06-28 10:00:00")}])
+    target, rejected, ckpt = (os.path.join(run, x) for x in ("appended", "rejected", "ckpt"))
+    streams.ingest_landed_files_stream(
+        spark, stream_landed_files(spark, landing, files_per_batch=1), stored, target, rejected, ckpt
+    ).awaitTermination()
+    table = streams.raw_table_after_stream(spark, stored, target)
+    appended = streams.appended_rows(spark, target, stored.schema).collect()
+    got = sorted(((r["message_id"], r["views"]) for r in appended), key=str)
+    assert got == sorted([(2, 6), (3, 1), (None, 2)], key=str)
+    listed = [tuple(r) for r in streams.appended_rows(
+        spark, rejected, spark.createDataFrame([], "source_file string, reason string").schema).collect()]
+    assert listed == [("2024-06-29/d.json", "parse")]
+    batch = spark.createDataFrame([(k, v) for k, v in files.items()], "source_file string, body string")
+    expected = ingest.ingest_messages(stored, lake.drops_as_lake_rows(lake.read_lake_drops(batch)))
+    assert table.drop("loaded_at").exceptAll(expected.drop("loaded_at")).count() == 0
