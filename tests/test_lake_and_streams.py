@@ -111,3 +111,38 @@ def test_message_stream_matches_batch_and_restarts_cleanly(spark):
     assert again.count() == table.count()
     keyed = again.filter("message_id is not null").groupBy("message_id", "channel_name").count()
     assert keyed.filter("count > 1").count() == 0
+
+
+def python_lake_file_problem(body):
+    """The landed-file rule stated directly in Python, as a brute-force check."""
+    try:
+        records = json.loads(body)
+    except ValueError:
+        return "parse"
+    if not isinstance(records, list):
+        return "schema"
+    kinds = {"message_id": int, "views": int, "forwards": int, "reply_to_msg_id": int,
+             "date": str, "text": str, "from_id": str, "_raw_channel": str, "_scraped_at": str,
+             "media": dict, "entities": list}
+    for rec in records:
+        if not isinstance(rec, dict):
+            return "schema"
+        for key, kind in kinds.items():
+            v = rec.get(key)
+            if v is not None and (not isinstance(v, kind) or (kind is int and isinstance(v, bool))):
+                return "schema"
+    return None
+
+
+def test_file_validation_matches_the_python_rule(spark, data_root):
+    bodies = []
+    for folder in ("sf0.01", "odd", "sf0.1"):
+        path = os.path.join(data_root, folder, "lake_drops.parquet")
+        bodies += [r["body"] for r in spark.read.parquet(path).select("body").collect()]
+    # Made up for the test: bodies with wrong kinds, odd nesting and broken text.
+    bodies += ["[]", "null", "[1]", '[{"views": true}]', '[{"views": 1.5}]', '[{"text": 3}]',
+               '[{"media": []}]', '[{"entities": {}}]', '[{"views": 1}, {"views": "2"}]',
+               '[{"x": {"y": [1, "a"]}}]', '{"a": 1}', "[{", '[{"date": null, "views": null}]']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r["reason"] for r in df.select(lake.lake_file_problem("body").alias("reason")).collect()]
+    assert got == [python_lake_file_problem(b) for b in bodies]
