@@ -150,12 +150,16 @@ def refresh_detection_fact(spark: SparkSession, detections: DataFrame | None, wa
 
 def load_messages(spark: SparkSession, stored: DataFrame, lake_batch: DataFrame, load_dir: str,
                   rejected_files: DataFrame | None = None) -> DataFrame:
-    """Incremental load: append the batch's new rows as one new folder under ``load_dir``.
+    """Incremental load: append the batch's new rows to ``load_dir``.
 
-    The stored table is never rewritten; the appended folder is written with
-    Spark's commit protocol, so a failed load leaves nothing behind and a rerun
-    recomputes the same inserts. Returns the load's statistics.
+    Rows appended by earlier loads count as stored, so a rerun after a stop
+    inserts each remaining key once. The stored table is never rewritten and
+    the append is committed by Spark's commit protocol, so a failed load
+    leaves nothing behind. Returns the load's statistics.
     """
+    stored = stored.select(*ingest.RAW_MESSAGE_COLUMNS)
+    if table_exists(spark, load_dir):
+        stored = stored.unionByName(spark.read.parquet(load_dir))
     stats = ingest.ingest_load_stats(stored, lake_batch, rejected_files).collect()
     inserted = ingest.new_messages(stored, lake_batch).withColumn("loaded_at", F.lit(ingest.now_utc()))
     write_table(inserted.select(*ingest.RAW_MESSAGE_COLUMNS), load_dir, mode="append")
@@ -243,10 +247,7 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
     own folder next to the stored raw table, which is never rewritten.
     """
     load_dir = os.path.join(warehouse_dir, "raw_messages_loaded")
-    stored = raw.select(*ingest.RAW_MESSAGE_COLUMNS)
-    if table_exists(spark, load_dir):
-        stored = stored.unionByName(spark.read.parquet(load_dir))
-    load_stats = load_messages(spark, stored, lake_batch, load_dir).first()
+    load_stats = load_messages(spark, raw, lake_batch, load_dir).first()
     full_raw = raw.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(spark.read.parquet(load_dir))
 
     tally = refresh_marts(spark, full_raw, None, warehouse_dir, as_of, severity=severity)

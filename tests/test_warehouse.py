@@ -24,8 +24,7 @@ def test_load_twice_inserts_keyed_rows_once(spark):
     load_dir = os.path.join(tempfile.mkdtemp(prefix="load-"), "loaded")
     first = warehouse.load_messages(spark, stored, batch, load_dir).first()
     assert (first["rows_read"], first["rows_inserted"], first["rows_skipped"]) == (3, 2, 1)
-    table = stored.unionByName(spark.read.parquet(load_dir))
-    second = warehouse.load_messages(spark, table, batch, load_dir).first()
+    second = warehouse.load_messages(spark, stored, batch, load_dir).first()
     assert second["rows_inserted"] == 1
     final = stored.unionByName(spark.read.parquet(load_dir))
     assert final.filter("message_id = 2").count() == 1 and final.filter("message_id is null").count() == 2
