@@ -68,4 +68,5 @@ def value_text(col) -> F.Column:
 
 
 def union_all(frames) -> DataFrame:
+    """Union of frames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -40,12 +40,14 @@ UNIQUE_COLUMNS = {
 
 def not_null_violations(staged: DataFrame, channels: DataFrame, dates: DataFrame,
                         messages: DataFrame) -> DataFrame:
+    """``(model, column_name, null_rows)`` for declared not-null columns holding nulls."""
     models = {"stg_messages": staged, "dim_channels": channels,
               "dim_dates": dates, "fct_messages": messages}
     return union_all(null_counts(models[m], m, cols) for m, cols in NOT_NULL_COLUMNS.items())
 
 
 def unique_violations(channels: DataFrame, dates: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(model, column_name, value, copies)`` for declared unique columns whose values repeat."""
     models = {"dim_channels": channels, "dim_dates": dates, "fct_messages": messages}
     frames = []
     for model, cols in UNIQUE_COLUMNS.items():
@@ -57,6 +59,7 @@ def unique_violations(channels: DataFrame, dates: DataFrame, messages: DataFrame
 
 
 def accepted_values_violations(staged: DataFrame, channels: DataFrame) -> DataFrame:
+    """``(model, column_name, value, rows)`` for enumerated columns with unlisted values."""
     checks = [
         ("stg_messages", staged, "has_image", (True, False)),
         ("stg_messages", staged, "channel_type", CHANNEL_TYPES),
@@ -71,6 +74,7 @@ def accepted_values_violations(staged: DataFrame, channels: DataFrame) -> DataFr
 
 
 def relationship_violations(messages: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
+    """``(column_name, value, rows)`` for message fact keys with no dimension row."""
     return union_all([
         relationships(messages, "channel_key", channels, "channel_key").select(
             F.lit("channel_key").alias("column_name"), value_text("channel_key").alias("value"),
@@ -91,6 +95,7 @@ def future_messages(raw: DataFrame, as_of=None) -> DataFrame:
 
 
 def negative_views(raw: DataFrame) -> DataFrame:
+    """Raw posts whose view count is below zero (null and zero pass)."""
     return raw.filter(F.col("views") < 0).select("message_id", "channel_name", "views")
 
 
@@ -109,6 +114,7 @@ def orphan_channel_facts(messages: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def invalid_confidence(detections: DataFrame) -> DataFrame:
+    """Real detections whose rounded score lies outside zero to one."""
     score = F.col("confidence_score")
     return detections.filter(F.col("has_detection") & ((score < 0) | (score > 1))).select(
         "detection_key", "image_path", "detected_class", "confidence_score")

@@ -20,15 +20,18 @@ def half_up_units(num: str, den: str, places: int) -> str:
 
 
 def half_up_double(num: str, den: str, places: int) -> str:
+    """SQL for round(num / den, places) half away from zero, as a double."""
     return f"({half_up_units(num, den, places)} / {float(10 ** places)})"
 
 
 def half_up_decimal(num: str, den: str, places: int, precision: int = 12) -> str:
+    """SQL for round(num / den, places) half away from zero, as a decimal."""
     unit = f"CAST({10 ** -places} AS DECIMAL({places + 1},{places}))" if places else "1"
     return f"CAST(CAST({half_up_units(num, den, places)} AS DECIMAL(38,0)) * {unit} AS DECIMAL({precision},{places}))"
 
 
 def pct(part: str, whole: str) -> str:
+    """SQL for part / whole * 100 rounded half-up to one place, 0 when whole is 0."""
     return f"COALESCE({half_up_double(f'({part}) * 100', whole, 1)}, 0.0)"
 
 

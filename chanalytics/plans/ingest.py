@@ -28,6 +28,7 @@ DETECTION_COLUMNS = (
 
 
 def now_utc() -> dt.datetime:
+    """The current time in UTC, used to stamp loads and detector runs."""
     return dt.datetime.now(dt.timezone.utc)
 
 

@@ -215,6 +215,7 @@ def clean_detections(raw_detections: DataFrame) -> DataFrame:
 
 
 def object_group(cls) -> F.Column:
+    """Group of a detected class: person, product_related, no_detection or other_object."""
     c = F.col(cls) if isinstance(cls, str) else cls
     return (
         F.when(c == "person", "person")

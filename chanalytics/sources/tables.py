@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of an input table's Parquet file or folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -32,6 +33,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -51,6 +53,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, s
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest committed version, or None."""
     versions = committed_versions(spark, table_dir)
     return versions[-1][1] if versions else None
 
@@ -64,6 +67,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def new_version_name() -> str:
+    """A version folder name that sorts after earlier ones."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 

@@ -56,6 +56,7 @@ class DataCheckError(RuntimeError):
 
 
 def mart_path(warehouse_dir: str, name: str) -> str:
+    """Folder of a mart's versions inside the warehouse folder."""
     return os.path.join(warehouse_dir, name)
 
 
@@ -65,6 +66,7 @@ def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
 
 
 def has_mart(spark: SparkSession, warehouse_dir: str, name: str) -> bool:
+    """Whether the mart has a committed version."""
     return current_version(spark, mart_path(warehouse_dir, name)) is not None
 
 
