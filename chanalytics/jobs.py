@@ -479,3 +479,8 @@ def reply_engagement(spark, tables_dir, as_of=None):
 def posting_hour_profile(spark, tables_dir, as_of=None):
     """Posts, mean views and image share by channel type and UTC hour."""
     return reports.posting_hour_profile(staged_messages(spark, tables_dir, as_of))
+
+
+def image_category_drift(spark, tables_dir, as_of=None):
+    """Per channel and month: distinct images per image category and their share."""
+    return reports.image_category_drift(detection_fact(spark, tables_dir, as_of))

@@ -713,3 +713,13 @@ DAILY_ACTIVITY_STREAM_SQL = f"""WITH {STAGED_CTE}
 SELECT channel_name, message_date_day AS activity_date, count(*) AS message_count,
        sum(view_count) AS total_views, count(*) FILTER (WHERE has_image) AS image_count
 FROM stg GROUP BY 1, 2"""
+
+IMAGE_CATEGORY_DRIFT_SQL = f"""WITH {DETECTIONS_CTE},
+r AS (SELECT fid.channel_name, CAST(date_trunc('month', dd.full_date) AS DATE) AS month_start_date,
+             fid.image_category, fid.image_path
+      FROM fid JOIN dd ON fid.date_key = dd.date_key WHERE fid.channel_name IS NOT NULL),
+c AS (SELECT channel_name, month_start_date, image_category, count(DISTINCT image_path) AS images
+      FROM r GROUP BY 1, 2, 3),
+t AS (SELECT channel_name, month_start_date, count(DISTINCT image_path) AS n FROM r GROUP BY 1, 2)
+SELECT c.channel_name, c.month_start_date, c.image_category, c.images, {pct('c.images', 't.n')} AS share_pct
+FROM c JOIN t ON c.channel_name = t.channel_name AND c.month_start_date = t.month_start_date"""

@@ -569,3 +569,25 @@ def daily_image_category_mix(detections: DataFrame) -> DataFrame:
         "images",
         percent_half_up("images", "_day_images").alias("share_pct"),
     )
+
+
+def image_category_drift(detections: DataFrame) -> DataFrame:
+    """Per channel and post month: distinct images per image category and their share
+    of the channel's images that month (half-up to 1 place), to follow the content mix."""
+    rows = detections.filter(F.col("date_key").isNotNull() & F.col("channel_name").isNotNull()).select(
+        "channel_name",
+        F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month").alias("month_start_date"),
+        "image_category",
+        "image_path",
+    )
+    per_cat = rows.groupBy("channel_name", "month_start_date", "image_category").agg(
+        F.countDistinct("image_path").alias("images"))
+    per_month = rows.groupBy("channel_name", "month_start_date").agg(
+        F.countDistinct("image_path").alias("_month_images"))
+    return per_cat.join(per_month, ["channel_name", "month_start_date"]).select(
+        "channel_name",
+        "month_start_date",
+        "image_category",
+        "images",
+        percent_half_up("images", "_month_images").alias("share_pct"),
+    )
