@@ -48,21 +48,30 @@ def term_occurrences(staged: DataFrame) -> DataFrame:
     ).filter(~F.col("term").isin(STOP_WORDS))
 
 
-def top_terms(staged: DataFrame, limit: int = 10, channel: str | None = None) -> DataFrame:
-    """Most mentioned terms: occurrences, distinct channels, mean views over occurrences.
+def term_counts(staged: DataFrame, by=("channel_name", "message_date_day")) -> DataFrame:
+    """Term occurrences and their summed views per ``by`` columns and term.
+
+    At the default (channel, day) grain this is the warehouse's reusable term
+    table: texts are tokenized once, and every term report aggregates it.
+    """
+    return term_occurrences(staged).groupBy(*by, "term").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.sum(F.col("view_count").cast("bigint")).alias("views"),
+    )
+
+
+def top_terms_from_counts(counts: DataFrame, limit: int = 10, channel: str | None = None) -> DataFrame:
+    """``top_terms`` over a term-count table (any grain that includes the channel).
 
     Two-level aggregation (term and channel, then term) keeps every step a
     partial-plus-final aggregate; the top-k is a ``TakeOrderedAndProject``.
     """
     if not 1 <= limit <= 50:
         raise ValueError("limit must be between 1 and 50")
-    rows = staged
     if channel:
-        rows = rows.filter(F.col("channel_name") == channel.lower())
-    per_channel = term_occurrences(rows).groupBy("term", "channel_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("view_count").cast("bigint")).alias("views"),
-    )
+        counts = counts.filter(F.col("channel_name") == channel.lower())
+    per_channel = counts.groupBy("term", "channel_name").agg(
+        F.sum("mentions").alias("n"), F.sum("views").alias("views"))
     per_term = per_channel.groupBy("term").agg(
         F.sum("n").alias("mention_count"),
         F.count(F.lit(1)).alias("channel_count"),
@@ -70,12 +79,18 @@ def top_terms(staged: DataFrame, limit: int = 10, channel: str | None = None) ->
     )
     return per_term.orderBy(F.desc("mention_count"), F.asc("term")).limit(limit).select(
         "term",
-        "mention_count",
+        F.col("mention_count").cast("bigint").alias("mention_count"),
         "channel_count",
         ratio_half_up_decimal("_views", "mention_count", 1, 12).alias("avg_views"),
     )
 
 
+def top_terms(staged: DataFrame, limit: int = 10, channel: str | None = None) -> DataFrame:
+    """Most mentioned terms: occurrences, distinct channels, mean views over occurrences."""
+    rows = staged.filter(F.col("channel_name") == channel.lower()) if channel else staged
+    return top_terms_from_counts(term_counts(rows, by=("channel_name",)), limit)
+
+
 def _ranked(df: DataFrame, group: str, k: int) -> DataFrame:
     """Keep the ``k`` rows per group with the most mentions, ties by term.
 
@@ -86,11 +101,11 @@ def _ranked(df: DataFrame, group: str, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def top_terms_per_channel(staged: DataFrame, k: int = 10) -> DataFrame:
-    """For every channel its ``k`` top terms, ranked, in one pass."""
-    per = term_occurrences(staged).groupBy("channel_name", "term").agg(
-        F.count(F.lit(1)).alias("mention_count"),
-        F.sum(F.col("view_count").cast("bigint")).alias("_views"),
+def top_terms_per_channel_from_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``top_terms_per_channel`` over a term-count table."""
+    per = counts.groupBy("channel_name", "term").agg(
+        F.sum("mentions").cast("bigint").alias("mention_count"),
+        F.sum("views").alias("_views"),
     )
     return _ranked(per, "channel_name", k).select(
         "channel_name",
@@ -101,16 +116,18 @@ def top_terms_per_channel(staged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def monthly_top_terms(staged: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most mentioned terms of each UTC calendar month."""
-    occ = term_occurrences(staged).withColumn(
-        "month_start_date", F.trunc("message_date_day", "month")
-    )
-    per_channel = occ.groupBy("month_start_date", "term", "channel_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def top_terms_per_channel(staged: DataFrame, k: int = 10) -> DataFrame:
+    """For every channel its ``k`` top terms, ranked, in one pass."""
+    return top_terms_per_channel_from_counts(term_counts(staged, by=("channel_name",)), k)
+
+
+def monthly_top_terms_from_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``monthly_top_terms`` over a term-count table at day (or month) grain."""
+    monthly = counts.withColumn("month_start_date", F.trunc("message_date_day", "month"))
+    per_channel = monthly.groupBy("month_start_date", "term", "channel_name").agg(
+        F.sum("mentions").alias("n"))
     per = per_channel.groupBy("month_start_date", "term").agg(
-        F.sum("n").alias("mention_count"), F.count(F.lit(1)).alias("channel_count")
+        F.sum("n").cast("bigint").alias("mention_count"), F.count(F.lit(1)).alias("channel_count")
     )
     return _ranked(per, "month_start_date", k).select(
         "month_start_date",
@@ -121,6 +138,12 @@ def monthly_top_terms(staged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def monthly_top_terms(staged: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most mentioned terms of each UTC calendar month."""
+    by_month = staged.withColumn("message_date_day", F.trunc("message_date_day", "month"))
+    return monthly_top_terms_from_counts(term_counts(by_month), k)
+
+
 def approx_top_terms(staged: DataFrame, epsilon: float = 0.001) -> DataFrame:
     """Frequent terms with over-estimated counts, error at most ``epsilon`` times all occurrences."""
     found = heavy_hitters(term_occurrences(staged), "term", epsilon)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from chanalytics.functions.time import utc_date
 from chanalytics.operators import vision
-from chanalytics.plans import checks, ingest, marts, staging
+from chanalytics.plans import checks, ingest, marts, reports, staging
 from chanalytics.sources import lake as lake_io
 from chanalytics.sources.detections_csv import (
     CSV_READ_ORDER,
@@ -221,6 +221,17 @@ def land_batch(spark: SparkSession, lake_dir: str, existing: DataFrame, new_reco
     return appended
 
 
+def build_term_counts(spark: SparkSession, raw: DataFrame, warehouse_dir: str, as_of=None) -> str:
+    """Tokenize all post texts once and write daily term counts per channel (a new version).
+
+    Term reports then aggregate this table instead of re-reading every text:
+    ``reports.top_terms_from_counts``, ``top_terms_per_channel_from_counts``,
+    ``monthly_top_terms_from_counts``.
+    """
+    counts = reports.term_counts(staging.stage_messages(raw, as_of))
+    return write_mart(counts, warehouse_dir, "term_counts")
+
+
 def staged_from_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Staged-shaped rows rebuilt from the written marts, for running reports on the warehouse.
 

@@ -136,3 +136,22 @@ def test_weekly_run_skips_images_already_detected(spark, sf_small):
     assert second["detection_fact_rows"] == first["detection_fact_rows"]
     unkeyed = read_table(spark, sf_small, "lake_posts").filter("message_id is null").count()
     assert second["messages_inserted"] == unkeyed < first["messages_inserted"]
+
+
+def test_term_reports_from_the_term_table_match(spark, sf_small):
+    from chanalytics import jobs
+    from chanalytics.plans import reports
+
+    wh = tempfile.mkdtemp(prefix="terms-")
+    warehouse.build_term_counts(spark, jobs.raw_messages(spark, sf_small), wh)
+    counts = warehouse.read_mart(spark, wh, "term_counts")
+    staged = jobs.staged_messages(spark, sf_small)
+    pairs = [
+        (reports.top_terms_from_counts(counts, 25), reports.top_terms(staged, 25)),
+        (reports.top_terms_from_counts(counts, 10, "DailyPharma"), reports.top_terms(staged, 10, "dailypharma")),
+        (reports.top_terms_per_channel_from_counts(counts, 5), reports.top_terms_per_channel(staged, 5)),
+        (reports.monthly_top_terms_from_counts(counts, 5), reports.monthly_top_terms(staged, 5)),
+    ]
+    for a, b in pairs:
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
