@@ -46,9 +46,12 @@ def _summarize(k: int):
         counters = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            items = batch["item"].dropna()
-            total += len(items)
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
+            batch = batch.dropna(subset=["item"])
+            # Exact counts of a batch are a summary with no error; merging them
+            # into the counters and pruning keeps the Misra-Gries guarantee.
+            weights = batch.groupby("item")["weight"].sum()
+            total += int(weights.sum())
+            counters = counters.add(weights, fill_value=0).astype("int64")
             counters = prune(counters, k)
         out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
         # One row without an item carries the number of items this task saw.
@@ -57,17 +60,20 @@ def _summarize(k: int):
     return run
 
 
-def frequent_items(items: DataFrame, column: str, epsilon: float = 0.001) -> DataFrame:
+def frequent_items(items: DataFrame, column: str, epsilon: float = 0.001,
+                   weight: str | None = None) -> DataFrame:
     """Items whose count may exceed ``epsilon * N``, with over-estimates of their counts.
 
     Returns ``(item, est_count, n_items, error_bound)`` where
     ``count <= est_count <= count + error_bound`` and ``error_bound <= epsilon * N``.
+    With ``weight``, each row counts that many times (pre-aggregated input).
     Only a few scalars (the item total and the pruning threshold) reach the
     driver; the summaries are checkpointed so the plan is not recomputed.
     """
     checkpoint_dir(items.sparkSession)
     k = max(1, math.ceil(1.0 / epsilon))
-    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    summaries = items.select(F.col(column).cast("string").alias("item"), w.alias("weight")).mapInPandas(
         _summarize(k), _SUMMARY_SCHEMA).checkpoint(eager=True)
     n_items = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
     merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
@@ -84,9 +90,10 @@ def frequent_items(items: DataFrame, column: str, epsilon: float = 0.001) -> Dat
     )
 
 
-def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001) -> DataFrame:
+def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001,
+                  weight: str | None = None) -> DataFrame:
     """Every item with count above ``2 epsilon N``, and possibly some above ``epsilon N``; no others."""
-    est = frequent_items(items, column, epsilon)
+    est = frequent_items(items, column, epsilon, weight)
     return est.filter(F.col("est_count") > F.lit(2 * epsilon) * F.col("n_items")).select(
         F.col("item"), "est_count")
 

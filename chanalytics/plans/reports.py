@@ -144,6 +144,12 @@ def monthly_top_terms(staged: DataFrame, k: int = 10) -> DataFrame:
     return monthly_top_terms_from_counts(term_counts(by_month), k)
 
 
+def approx_top_terms_from_counts(counts: DataFrame, epsilon: float = 0.001) -> DataFrame:
+    """``approx_top_terms`` over a term-count table: each row weighs its mentions."""
+    found = heavy_hitters(counts, "term", epsilon, weight="mentions")
+    return found.select(F.col("item").alias("term"), "est_count")
+
+
 def approx_top_terms(staged: DataFrame, epsilon: float = 0.001) -> DataFrame:
     """Frequent terms with over-estimated counts, error at most ``epsilon`` times all occurrences."""
     found = heavy_hitters(term_occurrences(staged), "term", epsilon)

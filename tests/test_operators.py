@@ -103,3 +103,16 @@ def test_insert_new_same_with_and_without_broadcast(spark):
     small = insert_new(stored, batch, ["id", "ch"], ["file", "pos"])
     shuffled = insert_new(stored, batch, ["id", "ch"], ["file", "pos"], broadcast_limit=0)
     assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
+
+
+def test_weighted_heavy_hitters_equal_unweighted_bounds(spark):
+    rng = random.Random(13)
+    items = ["hot"] * 2000 + [f"w{int(rng.paretovariate(1.1))}" for _ in range(5000)]
+    exact = {}
+    for x in items:
+        exact[x] = exact.get(x, 0) + 1
+    weighted = spark.createDataFrame(list(exact.items()), "item string, n long").repartition(4)
+    eps, n = 0.01, len(items)
+    est = {r["item"]: r["est_count"] for r in heavy_hitters(weighted, "item", eps, weight="n").collect()}
+    assert all(exact[t] <= e <= exact[t] + eps * n and exact[t] > eps * n for t, e in est.items())
+    assert all(t in est for t, c in exact.items() if c > 2 * eps * n)
