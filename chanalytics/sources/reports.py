@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from chanalytics.sources.tables import write_version
 
 
-def nest_report(rows: DataFrame, header: DataFrame, order_by: list[str], list_name: str = "results") -> DataFrame:
+def nest_report(rows: DataFrame, header: DataFrame, order_by: list[str], list_name: str = "results",
+                keep: list[str] | None = None) -> DataFrame:
     """One row: the header's columns plus ``list_name``, the report rows in order.
 
-    Reports are small (a top-k, one row per channel or category), so their rows
-    fit in one array; the sort happens inside ``sort_array`` on structs led by
-    the order columns.
+    Rows are sorted ascending by ``order_by`` (pass a negated column for a
+    descending order); the list items carry ``keep`` (default: every column of
+    ``rows``). Reports are small (a top-k, one row per channel or category),
+    so their rows fit in one array.
     """
+    keep = list(keep or rows.columns)
     fields = order_by + [c for c in rows.columns if c not in order_by]
     packed = rows.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(list_name))
-    items = F.transform(list_name, lambda r: F.struct(*[r[c].alias(c) for c in rows.columns]))
+    items = F.transform(list_name, lambda r: F.struct(*[r[c].alias(c) for c in keep]))
     body = packed.select(items.alias(list_name))
     return header.unionByName(body, allowMissingColumns=True).agg(
         *[F.first(c, ignorenulls=True).alias(c) for c in header.columns + [list_name]])
