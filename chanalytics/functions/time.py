@@ -17,7 +17,7 @@ def _col(c) -> Column:
 
 
 def as_of_literal(as_of=None) -> Column:
-    """A timestamp literal for the reference time (default 2024-07-01 00:00 UTC)."""
+    """A timestamp literal for the as-of time (default 2024-07-01 00:00 UTC)."""
     value = DEFAULT_AS_OF if as_of is None else as_of
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
@@ -27,7 +27,7 @@ def as_of_literal(as_of=None) -> Column:
 
 
 def as_of_value(as_of=None) -> dt.datetime:
-    """The reference time as an aware UTC datetime (default 2024-07-01 00:00 UTC)."""
+    """The as-of time as an aware UTC datetime (default 2024-07-01 00:00 UTC)."""
     value = DEFAULT_AS_OF if as_of is None else as_of
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)

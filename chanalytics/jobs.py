@@ -3,7 +3,7 @@
 Each function takes a session and the folder that holds the warehouse's
 Parquet tables (``raw_messages.parquet``, ``stored_detections.parquet``, ...)
 and returns a lazy DataFrame; nothing is collected. Optional keyword
-parameters carry the report arguments and the reference time ``as_of``.
+parameters carry the report arguments and the as-of time ``as_of``.
 """
 
 from __future__ import annotations
@@ -202,7 +202,7 @@ def relationship_violations(spark, tables_dir, as_of=None):
 
 
 def future_messages(spark, tables_dir, as_of=None):
-    """Raw posts dated after the reference time, with seconds ahead."""
+    """Raw posts dated after the as-of time, with seconds ahead."""
     return checks.future_messages(raw_messages(spark, tables_dir), as_of)
 
 

@@ -5,7 +5,7 @@ rows joined to the dimensions, detections fanned out per post - and are used
 to cross-check the Spark plans, which compute the same results with fewer
 joins. Tables are expected as views named after the warehouse tables
 (``raw_messages``, ``stored_detections``). Default parameters throughout:
-reference time 2024-07-01 00:00 UTC.
+as-of time 2024-07-01 00:00 UTC.
 """
 
 from __future__ import annotations

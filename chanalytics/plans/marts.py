@@ -62,7 +62,7 @@ def dim_channels(staged: DataFrame) -> DataFrame:
 
 
 def calendar_end(as_of=None) -> dt.date:
-    """First day after the calendar spine: the reference day plus one year."""
+    """First day after the calendar spine: the as-of day plus one year."""
     day = as_of_value(as_of).date()
     try:
         return day.replace(year=day.year + 1)

@@ -165,7 +165,7 @@ def approx_distinct_terms_per_channel(staged: DataFrame, rsd: float = 0.01) -> D
 # --------------------------------------------------------------------------- activity
 
 def _window_start(days: int, as_of=None) -> dt.datetime:
-    """Midnight UTC of the reference day minus ``days`` (the window spans days + 1 dates)."""
+    """Midnight UTC of the as-of day minus ``days`` (the window spans days + 1 dates)."""
     day = as_of_value(as_of).date() - dt.timedelta(days=days)
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
