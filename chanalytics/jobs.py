@@ -484,3 +484,8 @@ def posting_hour_profile(spark, tables_dir, as_of=None):
 def image_category_drift(spark, tables_dir, as_of=None):
     """Per channel and month: distinct images per image category and their share."""
     return reports.image_category_drift(detection_fact(spark, tables_dir, as_of))
+
+
+def reply_threads(spark, tables_dir, as_of=None):
+    """Per channel reply threads: count, mean size, deepest chain, views in threads vs single posts."""
+    return reports.reply_threads(staged_messages(spark, tables_dir, as_of))

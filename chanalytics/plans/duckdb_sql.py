@@ -723,3 +723,34 @@ c AS (SELECT channel_name, month_start_date, image_category, count(DISTINCT imag
 t AS (SELECT channel_name, month_start_date, count(DISTINCT image_path) AS n FROM r GROUP BY 1, 2)
 SELECT c.channel_name, c.month_start_date, c.image_category, c.images, {pct('c.images', 't.n')} AS share_pct
 FROM c JOIN t ON c.channel_name = t.channel_name AND c.month_start_date = t.month_start_date"""
+
+REPLY_THREADS_SQL = f"""WITH RECURSIVE {STAGED_CTE},
+nodes AS (SELECT channel_name AS channel, message_id AS id, max(reply_to_msg_id) AS parent FROM stg GROUP BY 1, 2),
+links AS (SELECT n.channel, n.id, p.id AS anc FROM nodes n
+          LEFT JOIN nodes p ON p.channel = n.channel AND p.id = n.parent),
+walk(channel, id, cur, depth) AS (
+  SELECT channel, id, id, 0 FROM links
+  UNION ALL
+  SELECT w.channel, w.id, l.anc, w.depth + 1 FROM walk w
+  JOIN links l ON l.channel = w.channel AND l.id = w.cur
+  WHERE l.anc IS NOT NULL AND w.depth < 100000),
+rooted AS (SELECT w.channel, w.id, w.cur AS root, w.depth FROM walk w
+           JOIN links l ON l.channel = w.channel AND l.id = w.cur WHERE l.anc IS NULL),
+sizes AS (SELECT channel, root, count(*) AS size, max(depth) AS d FROM rooted GROUP BY 1, 2),
+marked AS (SELECT s.channel_name AS channel, s.view_count, COALESCE(z.size > 1, false) AS threaded
+           FROM stg s LEFT JOIN rooted r ON r.channel = s.channel_name AND r.id = s.message_id
+           LEFT JOIN sizes z ON z.channel = r.channel AND z.root = r.root),
+views AS (SELECT channel, count(*) FILTER (WHERE threaded) AS t_posts,
+                 sum(view_count) FILTER (WHERE threaded) AS t_views,
+                 count(*) FILTER (WHERE NOT threaded) AS s_posts,
+                 sum(view_count) FILTER (WHERE NOT threaded) AS s_views
+          FROM marked GROUP BY 1),
+shape AS (SELECT channel, count(*) FILTER (WHERE size > 1) AS threads,
+                 sum(size) FILTER (WHERE size > 1) AS thread_posts, max(d) AS max_depth
+          FROM sizes GROUP BY 1)
+SELECT v.channel AS channel_name, CAST(COALESCE(shape.threads, 0) AS BIGINT) AS threads,
+       {half_up_double('shape.thread_posts', 'shape.threads', 1)} AS avg_thread_size,
+       CAST(COALESCE(shape.max_depth, 0) AS INTEGER) AS max_depth,
+       {half_up_double('v.t_views', 'v.t_posts', 1)} AS avg_views_thread_posts,
+       {half_up_double('v.s_views', 'v.s_posts', 1)} AS avg_views_single_posts
+FROM views v LEFT JOIN shape ON v.channel = shape.channel"""

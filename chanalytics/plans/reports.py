@@ -23,6 +23,7 @@ from chanalytics.functions.rounding import (
 from chanalytics.functions.text import STOP_WORDS, TERM_PATTERN
 from chanalytics.functions.time import as_of_value, utc_date
 from chanalytics.operators.sketches import approx_distinct, heavy_hitters
+from chanalytics.operators.threads import thread_roots
 from chanalytics.plans.marts import CALENDAR_FLOOR, date_key_of, dim_channels, fct_messages
 
 DEFAULT_MODEL_NAME = "yolov8n.pt"
@@ -620,3 +621,36 @@ def image_category_drift(detections: DataFrame) -> DataFrame:
         "images",
         percent_half_up("images", "_month_images").alias("share_pct"),
     )
+
+
+def reply_threads(staged: DataFrame) -> DataFrame:
+    """Per channel: threads (root posts with at least one reply), their mean size and
+    deepest reply chain, and mean views of posts in threads against single posts."""
+    roots = thread_roots(staged)
+    sizes = roots.filter(F.col("root").isNotNull()).groupBy("channel", "root").agg(
+        F.count(F.lit(1)).alias("_size"), F.max("depth").alias("_depth"))
+    in_thread = sizes.filter(F.col("_size") > 1).select("channel", "root", "_size")
+    posts = staged.select(F.col("channel_name").alias("channel"), F.col("message_id").alias("id"),
+                          "view_count")
+    marked = posts.join(roots, ["channel", "id"], "left").join(
+        in_thread.select("channel", "root", F.lit(True).alias("_threaded")), ["channel", "root"], "left")
+    threaded = F.coalesce(F.col("_threaded"), F.lit(False))
+    views = marked.groupBy("channel").agg(
+        F.count_if(threaded).alias("_t_posts"),
+        F.sum(F.when(threaded, F.col("view_count").cast("bigint"))).alias("_t_views"),
+        F.count_if(~threaded).alias("_s_posts"),
+        F.sum(F.when(~threaded, F.col("view_count").cast("bigint"))).alias("_s_views"),
+    )
+    shape = sizes.groupBy("channel").agg(
+        F.count_if(F.col("_size") > 1).alias("threads"),
+        F.sum(F.when(F.col("_size") > 1, F.col("_size"))).alias("_thread_posts"),
+        F.max("_depth").alias("max_depth"),
+    )
+    return views.join(shape, "channel", "left").select(
+        F.col("channel").alias("channel_name"),
+        F.coalesce("threads", F.lit(0)).cast("bigint").alias("threads"),
+        ratio_half_up("_thread_posts", "threads", 1).alias("avg_thread_size"),
+        F.coalesce("max_depth", F.lit(0)).cast("int").alias("max_depth"),
+        ratio_half_up("_t_views", "_t_posts", 1).alias("avg_views_thread_posts"),
+        ratio_half_up("_s_views", "_s_posts", 1).alias("avg_views_single_posts"),
+    )

@@ -70,6 +70,7 @@ PAIRS = [
     ("posting_hour_profile", duckdb_sql.POSTING_HOUR_PROFILE_SQL),
     ("daily_activity_stream", duckdb_sql.DAILY_ACTIVITY_STREAM_SQL),
     ("image_category_drift", duckdb_sql.IMAGE_CATEGORY_DRIFT_SQL),
+    ("reply_threads", duckdb_sql.REPLY_THREADS_SQL),
 ]
 
 
