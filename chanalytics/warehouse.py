@@ -97,6 +97,16 @@ def _failed_checks(staged, channels, dates, messages) -> dict[str, int]:
     return {r["model"]: r["count"] for r in rows}
 
 
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one Spark job (a union of one-row aggregates)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["name"]: r["n"] for r in union.collect()}
+
+
 def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | None,
                   warehouse_dir: str, as_of=None, channel_rules: dict | None = None,
                   severity: str = "warn") -> DataFrame:
@@ -122,7 +132,7 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | N
     write_mart(detection_fact, warehouse_dir, "fct_image_detections")
 
     failed = _failed_checks(staged, channels, dates, messages)
-    counts = {name: read_mart(spark, warehouse_dir, name).count() for name in MART_NAMES}
+    counts = count_rows({name: read_mart(spark, warehouse_dir, name) for name in MART_NAMES})
     counts["stg_messages"] = counts["fct_messages"]
     tally = [(m, counts[m], failed.get(m, 0))
              for m in ("stg_messages", "dim_channels", "dim_dates", "fct_messages", "fct_image_detections")]
@@ -294,18 +304,23 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
     detections = read_mart(spark, warehouse_dir, "raw_detections")
     fact = refresh_detection_fact(spark, detections, warehouse_dir, severity=severity)
 
-    failed = tally.agg(F.sum("failed_checks")).first()[0] or 0
+    tallied = {r["model"]: r for r in tally.collect()}
+    steps = ("images_processed", "images_skipped", "images_detected", "images_failed",
+             "detection_rows", "detections_loaded", "detection_fact_rows")
+    counted = count_rows({
+        "images_processed": keys.filter(F.col("skip_reason").isNull()),
+        "images_skipped": keys.filter(F.col("skip_reason").isNotNull()),
+        "images_detected": fresh,
+        "images_failed": detector_out.filter(F.col("error").isNotNull()),
+        "detection_rows": spark.read.option("header", True).csv(csv_path),
+        "detections_loaded": detections,
+        "detection_fact_rows": fact,
+    })
     counts = [
         ("messages_inserted", load_stats["rows_inserted"]),
-        ("staged_messages", tally.filter(F.col("model") == "stg_messages").first()["row_count"]),
-        ("images_processed", keys.filter(F.col("skip_reason").isNull()).count()),
-        ("images_skipped", keys.filter(F.col("skip_reason").isNotNull()).count()),
-        ("images_detected", fresh.count()),
-        ("images_failed", detector_out.filter(F.col("error").isNotNull()).count()),
-        ("detection_rows", spark.read.option("header", True).csv(csv_path).count()),
-        ("detections_loaded", detections.count()),
-        ("detection_fact_rows", fact.count()),
-        ("failed_checks", int(failed)),
+        ("staged_messages", tallied["stg_messages"]["row_count"]),
+        *[(name, counted[name]) for name in steps],
+        ("failed_checks", int(sum(r["failed_checks"] for r in tallied.values()))),
     ]
     schema = T.StructType([T.StructField("step", T.StringType()), T.StructField("count", T.LongType())])
     return spark.createDataFrame(counts, schema)
