@@ -56,3 +56,40 @@ def test_detector_applies_threshold_and_survives_failures(spark):
     boxes = vision.boxes_from_detections(vision.detect_objects(images, factory)).collect()
     assert sorted((r["image_path"], r["box_index"]) for r in boxes) == [
         ("c/1.jpg", 0), ("c/3.jpg", 0), ("c/3.jpg", 1)]
+
+
+def test_batched_detector_is_called_per_batch_and_isolates_failures(spark):
+    images = spark.createDataFrame(
+        [(f"c/{i}.jpg", b"x" * (i % 5)) for i in range(40)], "path string, content binary").coalesce(1)
+
+    class Model:
+        # A made-up model: one cup per image; a batch holding an empty image fails as a whole.
+        def __call__(self, content):
+            if not content:
+                raise ValueError("empty")
+            return [("cup", 0.9)]
+
+        def detect_batch(self, contents):
+            if any(not c for c in contents):
+                raise ValueError("batch has an empty image")
+            return [[("cup", 0.9)] for _ in contents]
+
+    out = vision.detect_objects(images, Model).collect()
+    failed = sorted(r["path"] for r in out if r["error"])
+    assert failed == sorted(f"c/{i}.jpg" for i in range(40) if i % 5 == 0)
+    assert all(r["boxes"] == [("cup", 0.9)] for r in out if not r["error"])
+
+
+def test_batched_detector_success_path(spark):
+    images = spark.createDataFrame([(f"c/{i}.jpg", b"xy") for i in range(10)], "path string, content binary")
+
+    class BatchOnly:
+        # A made-up model that only answers batch calls.
+        def __call__(self, content):
+            raise RuntimeError("single-image call not expected")
+
+        def detect_batch(self, contents):
+            return [[("bottle", 0.7), ("cup", 0.1)] for _ in contents]
+
+    out = vision.detect_objects(images, BatchOnly).collect()
+    assert all(r["error"] is None and [b["class_name"] for b in r["boxes"]] == ["bottle"] for r in out)
