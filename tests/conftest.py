@@ -1,8 +1,14 @@
 import os
 import sys
+import time
 
 import pytest
 
+# Collected timestamps are rendered in the process's local zone; the warehouse
+# works in UTC, so the tests pin the process to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
