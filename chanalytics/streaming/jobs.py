@@ -27,6 +27,7 @@ from chanalytics.sources.lake import (
 )
 from chanalytics.sources.tables import committed_versions
 
+
 def _batch_prefix(batch_id: int) -> str:
     return f"v{batch_id:012d}"
 
