@@ -157,6 +157,12 @@ def approx_top_terms(staged: DataFrame, epsilon: float = 0.001) -> DataFrame:
     return found.select(F.col("item").alias("term"), "est_count")
 
 
+def approx_distinct_terms_per_channel_from_counts(counts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``approx_distinct_terms_per_channel`` over a term-count table."""
+    est = approx_distinct(counts, "channel_name", "term", rsd)
+    return est.select("channel_name", F.col("distinct_count").alias("distinct_terms"))
+
+
 def approx_distinct_terms_per_channel(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size of each channel (channels without terms are absent)."""
     est = approx_distinct(term_occurrences(staged), "channel_name", "term", rsd)

@@ -155,6 +155,9 @@ def test_term_reports_from_the_term_table_match(spark, sf_small):
     for a, b in pairs:
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = reports.approx_distinct_terms_per_channel_from_counts(counts)
+    b = reports.approx_distinct_terms_per_channel(staged)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     exact = {r["term"]: r["n"] for r in counts.groupBy("term").agg(F.sum("mentions").alias("n")).collect()}
     n, eps = sum(exact.values()), 0.001
     est = {r["term"]: r["est_count"] for r in reports.approx_top_terms_from_counts(counts, eps).collect()}
