@@ -126,7 +126,10 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | N
     channels = read_mart(spark, warehouse_dir, "dim_channels")
     write_mart(marts.dim_dates_from_channels(channels, as_of), warehouse_dir, "dim_dates")
     dates = read_mart(spark, warehouse_dir, "dim_dates")
-    write_mart(marts.fct_messages(staged, as_of), warehouse_dir, "fct_messages")
+    # Sorted within each task by time: Parquet row-group statistics then let
+    # time-window filters on the written fact skip most row groups.
+    write_mart(marts.fct_messages(staged, as_of).sortWithinPartitions("message_date"),
+               warehouse_dir, "fct_messages")
     messages = read_mart(spark, warehouse_dir, "fct_messages")
     detection_fact = marts.fct_image_detections(detections_or_empty(spark, detections), channels, messages)
     write_mart(detection_fact, warehouse_dir, "fct_image_detections")
