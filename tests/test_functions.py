@@ -36,3 +36,42 @@ def test_surrogate_key_hashes_text_with_a_null_sentinel(spark):
 def test_display_names(spark):
     df = spark.createDataFrame([("cura_mart24",), ("MED__hub",), ("x",)], "n string")
     assert [r[0] for r in df.select(display_name("n")).collect()] == ["Cura Mart24", "Med  Hub", "X"]
+
+
+def _matches(text, query):
+    import re
+
+    parts, i = [], 0
+    while i < len(query):
+        ch = query[i]
+        if ch == "\\":
+            parts.append(re.escape(query[i + 1]) if i + 1 < len(query) else re.escape("\\"))
+            i += 2
+            continue
+        parts.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
+    return re.search("".join(parts), text, re.IGNORECASE | re.DOTALL) is not None
+
+
+def test_search_pattern_matches_the_rule(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from chanalytics.plans.reports import like_pattern
+
+    rng = random.Random(17)
+    alphabet = ["a", "B", "c", "%", "_", "\\", " ", "\n"]
+    pairs = []
+    for _ in range(400):
+        query = "".join(rng.choice(alphabet) for _ in range(rng.randint(2, 6)))
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+        pairs.append((text, query))
+    df = spark.createDataFrame(pairs, "text string, query string")
+    exprs = [F.col("text").ilike(like_pattern(q)).alias(f"m{i}") for i, (_, q) in enumerate(pairs)]
+    got = df.select(*exprs).collect()
+    for row_index, (text, _) in enumerate(pairs):
+        row = got[row_index]
+        for i, (_, query) in enumerate(pairs):
+            if i % 37 == row_index % 37:
+                assert row[f"m{i}"] == _matches(text, query), (text, query)
