@@ -163,3 +163,20 @@ def test_term_reports_from_the_term_table_match(spark, sf_small):
     est = {r["term"]: r["est_count"] for r in reports.approx_top_terms_from_counts(counts, eps).collect()}
     assert est and all(exact[t] <= e <= exact[t] + eps * n and exact[t] > eps * n for t, e in est.items())
     assert all(t in est for t, c in exact.items() if c > 2 * eps * n)
+
+
+def test_first_detection_run_merges_into_the_stored_rows(spark):
+    from tests.builders import DETECTION_CSV
+    from chanalytics.sources.tables import committed_versions, read_current
+
+    table = os.path.join(tempfile.mkdtemp(prefix="det0-"), "detections")
+    assert warehouse.stored_detections_or_none(spark, table) is None
+    stored = detections(spark, [{"image_path": "c/1.jpg", "channel_name": "c", "message_id": 1,
+                                 "detected_class": "cup", "confidence": 0.2, "image_category": "other"}])
+    run = frame(spark, DETECTION_CSV, [
+        {"csv_file": "a.csv", "line_no": 2, "image_path": "c/2.jpg", "channel_name": "c", "message_id": 2,
+         "detected_class": "dog", "confidence": 0.5, "image_category": "other", "model_name": "m"}])
+    warehouse.apply_detection_run(spark, run, table, stored=stored)
+    assert len(committed_versions(spark, table)) == 1
+    assert sorted(r["image_path"] for r in read_current(spark, table).collect()) == ["c/1.jpg", "c/2.jpg"]
+    assert warehouse.stored_detections_or_none(spark, table).count() == 2
