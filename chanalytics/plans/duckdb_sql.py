@@ -454,7 +454,9 @@ FROM fid WHERE date_key IS NULL"""
 
 _STEM = "regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.json$', '')"
 _DAY_FOLDER = "regexp_extract(source_file, '([^/]*)/[^/]*$', 1)"
-_NORM_HANDLE = "lower(regexp_replace(regexp_replace(handle, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '^@+', ''))"
+# Unicode white space: ASCII white space, vertical tab, next line and separators.
+_WS = "[\\s\\x{0B}\\x{85}\\p{Z}]"
+_NORM_HANDLE = f"lower(regexp_replace(regexp_replace(handle, '^{_WS}+|{_WS}+$', '', 'g'), '^@+', ''))"
 
 FLATTEN_MESSAGES_SQL = f"""SELECT source_file, file_pos, message_id, {_STEM} AS channel_name,
   TRY_CAST(date AS TIMESTAMPTZ) AS message_date, COALESCE(text, '') AS message_text,
