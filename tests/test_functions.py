@@ -8,10 +8,10 @@ from chanalytics.functions.time import day_string, parse_instant
 
 
 def test_handles_lose_unicode_space_and_leading_at_signs(spark):
-    handles = ["@@Name ", " @NAME ", " @Pharma　", "\t@a b\n", "name@x", "@ spaced"]
+    handles = ["@@Name ", " @NAME ", " @Pharma　", "\t@a b\n", "name@x", "@ spaced", "\x85@Vt\x0b"]
     df = spark.createDataFrame([(h,) for h in handles], "h string")
     got = [r[0] for r in df.select(normalize_handle("h")).collect()]
-    assert got == ["name", "name", "pharma", "a b", "name@x", " spaced"]
+    assert got == ["name", "name", "pharma", "a b", "name@x", " spaced", "vt"]
 
 
 def test_iso_instants_and_utc_days(spark):
