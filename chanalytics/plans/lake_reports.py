@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chanalytics.functions.text import day_folder, file_stem, normalize_handle
 from chanalytics.functions.time import parse_instant
-from chanalytics.operators.loads import latest_per_group
+from chanalytics.operators.loads import latest_per_group, rows_with_keys
+from chanalytics.session import checkpoint_dir
 
 
 def _floor_div(a, b):
@@ -37,17 +38,26 @@ def latest_posts_per_channel(lake: DataFrame, n: int = 500) -> DataFrame:
 
 
 def repeated_post_keys(lake: DataFrame) -> DataFrame:
-    """Post keys held more than once in the lake; the first copy is the one a load keeps."""
+    """Post keys held more than once in the lake; the first copy is the one a load keeps.
+
+    Repeated keys are a small share of all keys, so they are found first with
+    one compact aggregate (checkpointed), and only the lake rows holding them
+    are read again for the per-key detail (distinct views and files, first copy).
+    """
     rows = lake.filter(F.col("message_id").isNotNull()).select(
         file_stem("source_file").alias("channel"), "message_id", "views", "source_file",
         F.col("file_pos").cast("int").alias("file_pos"))
-    agg = rows.groupBy("channel", "message_id").agg(
+    checkpoint_dir(lake.sparkSession)
+    repeated = (rows.groupBy("channel", "message_id").agg(F.count(F.lit(1)).alias("copies"))
+                .filter(F.col("copies") > 1).select("channel", "message_id").checkpoint(eager=True))
+    held = rows_with_keys(rows, repeated, ["channel", "message_id"])
+    agg = held.groupBy("channel", "message_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("views").alias("distinct_views"),
         F.min(F.struct("source_file", "file_pos")).alias("_first"),
         F.countDistinct("source_file").alias("files"),
     )
-    return agg.filter(F.col("copies") > 1).select(
+    return agg.select(
         "channel", "message_id", "copies", "distinct_views",
         F.col("_first.source_file").alias("first_file"),
         F.col("_first.file_pos").alias("first_pos"), "files")
