@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanalytics.functions.time import as_of_literal
+from chanalytics.operators.loads import rows_with_keys
 from chanalytics.operators.quality import (
     accepted_values,
     null_counts,
@@ -15,6 +16,7 @@ from chanalytics.operators.quality import (
     value_text,
 )
 from chanalytics.plans.staging import clean_channel, valid_messages
+from chanalytics.session import checkpoint_dir
 
 CHANNEL_TYPES = ("Pharmaceutical", "Cosmetics", "Medical")
 IMAGE_CATEGORIES = ("promotional", "product_display", "lifestyle", "other")
@@ -121,15 +123,20 @@ def invalid_confidence(detections: DataFrame) -> DataFrame:
 
 
 def duplicate_staged_messages(raw: DataFrame, as_of=None) -> DataFrame:
-    """Staged post keys held by several rows, and how many stored names collapse into them."""
+    """Staged post keys held by several rows, and how many stored names collapse into them.
+
+    Duplicated keys are found first with one compact aggregate (checkpointed);
+    only their rows are read again to count the distinct stored names.
+    """
     rows = valid_messages(raw, as_of).select(
         "message_id", clean_channel("channel_name").alias("channel_name"),
         F.col("channel_name").alias("_raw_name"))
-    return (
-        rows.groupBy("message_id", "channel_name")
-        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("_raw_name").alias("raw_names"))
-        .filter(F.col("copies") > 1)
-    )
+    checkpoint_dir(raw.sparkSession)
+    repeated = (rows.groupBy("message_id", "channel_name").agg(F.count(F.lit(1)).alias("copies"))
+                .filter(F.col("copies") > 1).select("message_id", "channel_name").checkpoint(eager=True))
+    held = rows_with_keys(rows, repeated, ["message_id", "channel_name"])
+    return held.groupBy("message_id", "channel_name").agg(
+        F.count(F.lit(1)).alias("copies"), F.countDistinct("_raw_name").alias("raw_names"))
 
 
 def detection_fact_checks(detections: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
