@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanalytics.llm import decontaminate, quality_rules, token_shards, warc
+from chanalytics.llm import (decontaminate, main_text, personal_data, quality_rules, secret_scan, token_shards,
+                             warc)
 from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
 
@@ -30,6 +31,11 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         decontaminate.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
 
 
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(read_table(spark, sf_dir, "pages"))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and list the records."""
     files = warc.write_archives(read_table(spark, sf_dir, "pages"), new_folder(spark, "archives"))
@@ -37,6 +43,17 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    found = stored(personal_data.find_candidates(read_table(spark, sf_dir, "documents")), "personal-data")
+    return personal_data.classify(found).drop("candidates")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets found in each document."""
+    return secret_scan.find_secrets(read_table(spark, sf_dir, "documents"))
+
+
 def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality figures of each document, its probability to be good and whether to keep it."""
     measured = stored(quality_rules.measure(read_table(spark, sf_dir, "documents")), "text-quality")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanalytics.llm.text_arrays import Words, per_text, slices
+from chanalytics.llm.weak_votes import fit_votes
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -112,29 +113,6 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
-def fit_rule_votes(votes: np.ndarray, weights: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability that a text with each vote pattern is good.
-
-    ``votes`` holds one pattern per row (1 good, -1 bad, 0 abstain) and ``weights``
-    how many texts show it. Rules count as independent given the true quality; each
-    has its own chance of every vote on good and on bad texts. The start is the
-    share of good votes, which also settles which class is the good one.
-    """
-    good = (0.5 + (votes == 1).sum(1)) / (1.0 + (votes != 0).sum(1))
-    one_hot = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
-    for _ in range(rounds):
-        logs = []
-        for share in (good, 1 - good):
-            mass = share * weights
-            rates = (np.einsum("p,prv->rv", mass, one_hot) + 0.5) / (mass.sum() + 1.5)
-            logs.append(np.log((mass.sum() + 1) / (weights.sum() + 2)) + np.einsum("prv,rv->p", one_hot, np.log(rates)))
-        new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
-        if np.abs(new - good).max() < 1e-6:
-            return new
-        good = new
-    return good
-
-
 def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``base_failed``, ``p_good`` and ``kept`` to measured documents.
 
@@ -148,7 +126,7 @@ def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
     counted = with_votes.groupBy("votes").count().collect()
     if counted:
         votes = np.array([[int(v) for v in row["votes"].split(",")] for row in counted])
-        p_good = fit_rule_votes(votes, np.array([row["count"] for row in counted], float))
+        p_good = fit_votes(votes, np.array([row["count"] for row in counted], float))
     rows = [(row["votes"], float(p)) for row, p in zip(counted, p_good)] if counted else []
     table = spark.createDataFrame(rows, "votes string, p_good double")
     failed = (F.col("n_words") < MIN_WORDS) | (
