@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chanalytics.llm import (decontaminate, main_text, personal_data, quality_rules, secret_scan, token_shards,
                              warc)
+from chanalytics.llm.near_duplicates import duplicate_classes
 from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
 
@@ -62,6 +63,11 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "base_failed", "kept", "p_good")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of each document."""
+    return duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents into packed shards, read them back and list each document's ids."""
     shards = token_shards.write_token_shards(
