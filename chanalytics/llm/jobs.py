@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanalytics.llm import (decontaminate, main_text, personal_data, quality_rules, secret_scan, token_shards,
-                             warc)
+from chanalytics.llm import (decontaminate, main_text, mixing, personal_data, quality_rules, secret_scan,
+                             token_shards, warc)
 from chanalytics.llm.near_duplicates import duplicate_classes
 from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+# Shares of the words that each language should supply.
+LANGUAGE_SHARES = {"en": 0.55, "fr": 0.16, "de": 0.16, "es": 0.13}
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -55,6 +57,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return secret_scan.find_secrets(read_table(spark, sf_dir, "documents"))
 
 
+def mixed_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take each document so that the languages meet their shares of the words."""
+    return mixing.mix(read_table(spark, sf_dir, "documents"), LANGUAGE_SHARES)
+
+
 def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality figures of each document, its probability to be good and whether to keep it."""
     measured = stored(quality_rules.measure(read_table(spark, sf_dir, "documents")), "text-quality")
