@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chanalytics.llm import (decontaminate, main_text, mixing, personal_data, quality_rules, secret_scan,
                              token_shards, warc)
 from chanalytics.llm.near_duplicates import duplicate_classes
+from chanalytics.llm.repeated_passages import remove_repeated
 from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
 
@@ -23,6 +24,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of each document that repeat in passages of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated(read_table(spark, sf_dir, "documents"), with_text=False).drop("kept")
+
+
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document that also stand in benchmark items, and the items found."""
     found = decontaminate.find_passages(read_table(spark, sf_dir, "documents"),

@@ -50,6 +50,20 @@ def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+class PrefixHashes:
+    """64-bit hashes of any substrings of one text, each from two running totals."""
+
+    def __init__(self, text: bytes):
+        data = np.frombuffer(text, np.uint8)
+        self.size = len(data)
+        self._total = np.append(np.uint64(0), np.cumsum(_BYTE_VALUES[data] * powers(_BASE, self.size)))
+        self._inverse = powers(_INVERSE, self.size + 1)
+
+    def ranks(self, begin: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Hashes of the substrings that start at ``begin``."""
+        return mix((self._total[begin + length] - self._total[begin]) * self._inverse[begin])
+
+
 class Words:
     """Borders, owners and hashes of the words of some texts.
 
