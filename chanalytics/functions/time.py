@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 _OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+_NO_SECONDS = r"([T ]\d{2}:\d{2})(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
 def _col(c) -> Column:
@@ -37,8 +38,11 @@ def as_of_value(as_of=None) -> dt.datetime:
 
 
 def parse_instant(text) -> Column:
-    """ISO 8601 text to a timestamp; a time without offset is UTC; bad text is null."""
-    t = _col(text)
+    """ISO 8601 text to a timestamp; a time without offset is UTC; bad text is null.
+
+    Seconds may be missing.
+    """
+    t = F.regexp_replace(_col(text), _NO_SECONDS, "$1:00$2")
     with_zone = F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
     return with_zone.try_cast("timestamp")
 

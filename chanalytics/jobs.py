@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder that holds the warehouse's
 Parquet tables (``raw_messages.parquet``, ``stored_detections.parquet``, ...)
-and returns a lazy DataFrame; nothing is collected. Optional keyword
+and returns a DataFrame. Reports are lazy; loads that write tables, key reports,
+sketches, threads and streams run Spark jobs while they are built. Optional keyword
 parameters carry the report arguments and the as-of time ``as_of``.
 """
 
@@ -146,8 +147,9 @@ def visual_content(spark, tables_dir, as_of=None):
 
 def visual_content_by_image(spark, tables_dir, as_of=None):
     """Per channel image use, counted per image."""
-    return reports.visual_content_by_image(
-        staged_messages(spark, tables_dir, as_of), detection_fact(spark, tables_dir, as_of))
+    staged = staged_messages(spark, tables_dir, as_of)
+    return reports.visual_content_by_image(staged, marts.located_detections(
+        read_table(spark, tables_dir, "stored_detections"), marts.dim_channels(staged)))
 
 
 def visual_totals(spark, tables_dir, as_of=None):
@@ -222,6 +224,14 @@ def invalid_confidence(spark, tables_dir, as_of=None):
     return checks.invalid_confidence(detection_fact(spark, tables_dir, as_of))
 
 
+def quality_report(spark, tables_dir, as_of=None, severity=None):
+    """Every declared data check with its failures, severity and status."""
+    staged = staged_messages(spark, tables_dir, as_of)
+    channels, messages = marts.dim_channels(staged), marts.fct_messages(staged, as_of)
+    return checks.quality_report(staged, channels, marts.dim_dates(staged, as_of), messages,
+                                 detection_fact(spark, tables_dir, as_of), as_of, severity)
+
+
 def duplicate_staged_messages(spark, tables_dir, as_of=None):
     """Staged post keys held by several rows, and the stored names behind them."""
     return checks.duplicate_staged_messages(raw_messages(spark, tables_dir), as_of)
@@ -319,6 +329,31 @@ def land_message_batch(spark, tables_dir):
 
 # ----------------------------------------------------------------- loads
 
+def _landing_files(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def load_landing_folder(spark, tables_dir, load_time=None):
+    """The raw message table after loading a folder of landed lake files."""
+    return ingest.load_landing_folder(raw_messages(spark, tables_dir), _landing_files(spark, tables_dir), load_time)
+
+
+def landing_load_report(spark, tables_dir):
+    """Outcome of a landing-folder load per file."""
+    return ingest.landing_load_report(raw_messages(spark, tables_dir), _landing_files(spark, tables_dir))
+
+
+def refresh_view_counts(spark, tables_dir):
+    """The raw message table with view and forward counts of the latest fetches."""
+    return ingest.refresh_view_counts(raw_messages(spark, tables_dir), _lake(spark, tables_dir))
+
+
+def missing_post_ranges(spark, tables_dir):
+    """Ranges of post ids missing from the raw table, and how many of them the lake holds."""
+    return lake_reports.missing_post_ranges(raw_messages(spark, tables_dir), _lake(spark, tables_dir))
+
+
 def ingest_messages(spark, tables_dir, load_time=None):
     """The raw message table after an incremental load of the lake."""
     return ingest.ingest_messages(raw_messages(spark, tables_dir), _lake(spark, tables_dir), load_time)
@@ -395,6 +430,19 @@ def detection_run_stats(spark, tables_dir, threshold=vision.DEFAULT_THRESHOLD):
 
 # ----------------------------------------------------------------- streams
 
+def redetect_images(spark, tables_dir, model_name="yolov8s.pt", threshold=vision.DEFAULT_THRESHOLD):
+    """The detections table after a change of model or threshold."""
+    return vision.redetected(_image_keys(spark, tables_dir), read_table(spark, tables_dir, "detector_runs"),
+                             _boxes(spark, tables_dir), model_name, threshold)
+
+
+def detection_model_comparison(spark, tables_dir, model_a="yolov8n.pt", model_b="yolov8s.pt",
+                               threshold=vision.DEFAULT_THRESHOLD):
+    """Two detector models side by side per image and class, with agreement rates."""
+    use_utc(spark)
+    return vision.compare_models(read_table(spark, tables_dir, "detector_runs"), model_a, model_b, threshold)
+
+
 def _run_folder(spark, name, run_dir):
     return run_dir or scratch_path(spark, name)
 
@@ -437,7 +485,7 @@ def upsert_detections_stream(spark, tables_dir, run_dir=None, files_per_batch=No
 
 # ----------------------------------------------------------------- warehouse jobs
 
-def refresh_marts(spark, tables_dir, warehouse_dir=None, as_of=None, severity="warn"):
+def refresh_marts(spark, tables_dir, warehouse_dir=None, as_of=None, severity=None):
     """Rebuild the marts from the raw tables into ``warehouse_dir`` and tally the checks."""
     warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
     return warehouse.refresh_marts(
@@ -445,7 +493,7 @@ def refresh_marts(spark, tables_dir, warehouse_dir=None, as_of=None, severity="w
         read_table(spark, tables_dir, "stored_detections"), warehouse_dir, as_of, severity=severity)
 
 
-def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, severity="warn"):
+def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, severity=None):
     """Rebuild only the detection fact; the other marts are built first when absent."""
     warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
     if not warehouse.has_mart(spark, warehouse_dir, "fct_messages"):

@@ -28,7 +28,7 @@ def reply_links(posts: DataFrame, channel: str = "channel_name", key: str = "mes
     return linked.select(
         F.col(channel).alias("channel"), F.col(key).alias("id"),
         F.col("_p").alias("anc"),
-        F.when(F.col("_p").isNotNull(), 1).otherwise(0).alias("dist"),
+        F.when(F.col("_p").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
     )
 
 

@@ -180,12 +180,84 @@ def orphan_detections(detections: DataFrame) -> DataFrame:
                        "detected_class", reason.alias("reason"))
 
 
-def mart_checks(staged, channels, dates, messages) -> dict:
-    """The four declared check suites over the staged set and the marts."""
-    return {
-        "not_null": not_null_violations(staged, channels, dates, messages),
-        "unique": unique_violations(channels, dates, messages),
-        "accepted_values": accepted_values_violations(staged, channels),
-        "relationships": relationship_violations(messages, channels, dates),
-    }
+# Every declared check: name, model, column ('' for a check of whole rows).
+DETECTION_CHECKS = [(name, "fct_image_detections", "") for name in (
+    "detection_key_not_null", "detection_key_unique", "channel_key_exists", "date_key_exists",
+    "image_category_accepted", "valid_confidence")]
+MODEL_CHECKS = [
+    *(("not_null", model, column) for model, columns in NOT_NULL_COLUMNS.items() for column in columns),
+    *(("unique", model, column) for model, columns in UNIQUE_COLUMNS.items() for column in columns),
+    ("accepted_values", "stg_messages", "has_image"), ("accepted_values", "stg_messages", "channel_type"),
+    ("accepted_values", "dim_channels", "channel_type"),
+    ("relationships", "fct_messages", "channel_key"), ("relationships", "fct_messages", "date_key"),
+    ("no_orphan_channels", "fct_messages", ""), ("no_future_messages", "stg_messages", ""),
+    ("positive_views", "stg_messages", ""),
+]
+# Checks that stored posts are known to break; all others stop a refresh.
+DEFAULT_SEVERITY = {
+    ("unique", "fct_messages", "message_key"): "warn",
+    ("not_null", "fct_messages", "date_key"): "warn",
+    ("detection_key_unique", "fct_image_detections", ""): "warn",
+}
+
+
+def _report(declared: list[tuple[str, str, str]], failures: DataFrame, severity: dict | None) -> DataFrame:
+    """One row per declared check from the rows of those that failed."""
+    levels = DEFAULT_SEVERITY | (severity or {})
+    unknown = set(levels) - set(MODEL_CHECKS) - set(DETECTION_CHECKS)
+    if unknown:
+        raise ValueError(f"no such check: {sorted(unknown)}")
+    table = failures.sparkSession.createDataFrame(
+        [(*check, levels.get(check, "error")) for check in declared],
+        "check_name string, model string, column_name string, severity string")
+    count = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return table.join(failures, ["check_name", "model", "column_name"], "left").select(
+        "check_name", "model", "column_name", count.alias("failures"), "severity",
+        F.when(count == 0, "pass").otherwise(F.col("severity")).alias("status"))
+
+
+def _rows_of(check: str, model: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(check).alias("check_name"), F.lit(model).alias("model"), F.lit("").alias("column_name"), "failures")
+
+
+def detection_report(detections: DataFrame, channels: DataFrame, dates: DataFrame,
+                     severity: dict | None = None) -> DataFrame:
+    """Outcome of each check on the detection fact."""
+    keys = detection_fact_checks(detections, channels, dates).groupBy(F.col("check").alias("check_name")).agg(
+        F.count(F.lit(1)).alias("failures")).select(
+        "check_name", F.lit("fct_image_detections").alias("model"), F.lit("").alias("column_name"), "failures")
+    scores = _rows_of("valid_confidence", "fct_image_detections", invalid_confidence(detections))
+    return _report(DETECTION_CHECKS, keys.unionByName(scores), severity)
+
+
+def model_report(staged: DataFrame, channels: DataFrame, dates: DataFrame, messages: DataFrame,
+                 as_of=None, severity: dict | None = None) -> DataFrame:
+    """Outcome of each check on the staged messages, the dimensions and the message fact."""
+    def per_column(name, rows, failures):
+        return rows.groupBy("model", "column_name").agg(failures.alias("failures")).select(
+            F.lit(name).alias("check_name"), "model", "column_name", "failures")
+
+    values = F.count(F.lit(1))
+    orphans = relationship_violations(messages, channels, dates).withColumn("model", F.lit("fct_messages"))
+    failures = union_all([
+        per_column("not_null", not_null_violations(staged, channels, dates, messages), F.sum("null_rows")),
+        per_column("unique", unique_violations(channels, dates, messages), values),
+        per_column("accepted_values", accepted_values_violations(staged, channels), values),
+        per_column("relationships", orphans, F.sum("rows")),
+        _rows_of("no_orphan_channels", "fct_messages", orphan_channel_facts(messages, channels)),
+        _rows_of("no_future_messages", "stg_messages", staged.filter(F.col("message_date") > as_of_literal(as_of))),
+        _rows_of("positive_views", "stg_messages", staged.filter(F.col("view_count") < 0)),
+    ])
+    return _report(MODEL_CHECKS, failures, severity)
+
+
+def quality_report(staged: DataFrame, channels: DataFrame, dates: DataFrame, messages: DataFrame,
+                   detections: DataFrame, as_of=None, severity: dict | None = None) -> DataFrame:
+    """Outcome of every declared check: failures, severity and status (pass, warn or error).
+
+    ``severity`` maps ``(check_name, model, column_name)`` to ``'warn'`` or ``'error'``.
+    """
+    return model_report(staged, channels, dates, messages, as_of, severity).unionByName(
+        detection_report(detections, channels, dates, severity))
 

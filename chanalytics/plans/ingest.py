@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from chanalytics.functions.text import day_folder, file_stem
 from chanalytics.functions.time import day_string, parse_instant
-from chanalytics.operators.loads import insert_new, keep_first, known_keys, upsert
-from chanalytics.sources.lake import flatten_messages
+from chanalytics.operators.loads import insert_new, keep_first, upsert
+from chanalytics.sources.lake import (
+    classify_lake_files,
+    drops_as_lake_rows,
+    flatten_messages,
+    read_lake_drops,
+)
 
 MESSAGE_KEY = ("message_id", "channel_name")
 LAKE_ORDER = ("source_file", "file_pos")
@@ -77,8 +82,7 @@ def ingest_load_stats(stored: DataFrame, lake_batch: DataFrame,
         F.count_if(~has_key).alias("_unkeyed"),
     )
     batch_keys = flat.filter(has_key).select(*MESSAGE_KEY).distinct()
-    seen = known_keys(stored, batch_keys, MESSAGE_KEY, batch_rows=flat.filter(has_key).select(*MESSAGE_KEY))
-    fresh = batch_keys.join(seen, list(MESSAGE_KEY), "left_anti").agg(
+    fresh = batch_keys.join(stored.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti").agg(
         F.count(F.lit(1)).alias("_fresh"))
     parts = [read, fresh]
     if rejected_files is not None:
@@ -142,27 +146,83 @@ def upsert_detections(stored: DataFrame, csv_rows: DataFrame, run_time: dt.datet
                   ("confidence", "image_category"), "detected_at", stamp)
 
 
-def land_message_batch(lake: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Existing lake rows, then new records whose (day, channel, id) the lake lacks.
+def new_lake_records(lake: DataFrame, new_records: DataFrame) -> DataFrame:
+    """New records, all fields kept, whose (day, channel, id) the lake lacks.
 
-    New records take their day from their own UTC time; records with no time
-    or no id are dropped; among repeats the first by file and position wins,
-    and a stored record always wins over a new one.
+    Records take their day from their own UTC time; records with no time or no id are
+    dropped; among repeats the first by file and position wins, and a stored record
+    always wins over a new one.
     """
+    key = ["day", "channel", "message_id"]
+    stored = lake.select(day_folder("source_file").alias("day"), file_stem("source_file").alias("channel"),
+                         F.col("message_id").cast("bigint"))
+    fresh = (new_records.withColumn("day", day_string(parse_instant("date")))
+             .withColumnRenamed("channel_name", "channel")
+             .filter(F.col("day").isNotNull() & F.col("message_id").isNotNull()))
+    return insert_new(stored, fresh, key, LAKE_ORDER).filter(F.col("channel").isNotNull())
+
+
+def land_message_batch(lake: DataFrame, new_records: DataFrame) -> DataFrame:
+    """Existing lake rows, then the records of ``new_lake_records``, marked ``is_new``."""
+    columns = ["day", "channel", "message_id", "date", "text", "views"]
     existing = lake.select(
         day_folder("source_file").alias("day"),
         file_stem("source_file").alias("channel"),
         F.col("message_id").cast("bigint"), "date", "text", F.col("views").cast("int"),
         F.lit(False).alias("is_new"))
-    fresh = new_records.select(
-        day_string(parse_instant("date")).alias("day"),
-        F.col("channel_name").alias("channel"),
-        "message_id", "date", "text", F.col("views").cast("int"),
-        "source_file", "file_pos",
-    ).filter(F.col("day").isNotNull() & F.col("message_id").isNotNull())
-    key = ["day", "channel", "message_id"]
-    first = keep_first(fresh, key, LAKE_ORDER)
-    stored_keys = known_keys(existing, first.select(*key), key, batch_rows=fresh.select(*key))
-    appended = first.join(stored_keys, key, "left_anti").select(
-        *key, "date", "text", "views", F.lit(True).alias("is_new"))
-    return existing.unionByName(appended)
+    return existing.unionByName(
+        new_lake_records(lake, new_records).select(*columns, F.lit(True).alias("is_new")))
+
+
+def landed_batch(files: DataFrame) -> DataFrame:
+    """The records of the acceptable files of a landing folder, in the shape of lake rows."""
+    return drops_as_lake_rows(read_lake_drops(files, check_times=True))
+
+
+def load_landing_folder(stored: DataFrame, files: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """The raw message table after loading a landing folder: bad files are skipped whole."""
+    return ingest_messages(stored, landed_batch(files), load_time)
+
+
+def landing_load_report(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Outcome per landed file: loaded, empty or failed, with records read, inserted and skipped."""
+    inserted = new_messages(stored, landed_batch(files)).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_inserted"))
+    checked = classify_lake_files(files, check_times=True).select(
+        "source_file", F.col("reason").isNotNull().alias("_failed"),
+        F.when(F.col("reason").isNull(), F.size(F.from_json("body", "array<string>"))).otherwise(0)
+        .cast("bigint").alias("records"))
+    n_inserted = F.coalesce(F.col("_inserted"), F.lit(0)).cast("bigint")
+    return checked.join(inserted, "source_file", "left").select(
+        "source_file",
+        F.when(F.col("_failed"), "failed").when(F.col("records") == 0, "empty").otherwise("loaded").alias("status"),
+        "records", n_inserted.alias("inserted"), (F.col("records") - n_inserted).alias("skipped"))
+
+
+def refresh_view_counts(stored: DataFrame, lake: DataFrame) -> DataFrame:
+    """The raw message table with views and forwards of each post brought up to its latest fetch.
+
+    A counter comes from the latest fetch that holds a non-negative value, if that fetch
+    is later than the stored row's own; otherwise the stored value stays. Fetches are
+    reduced to one row per post first.
+    """
+    def name(column):
+        return F.lower(F.trim(column))
+
+    def latest(counter):
+        valid = F.col("_fetched").isNotNull() & (F.col(counter) >= 0)
+        return F.max(F.when(valid, F.struct("_fetched", F.col(counter).cast("int").alias("n")))).alias(f"_{counter}")
+
+    fetches = lake.filter(F.col("message_id").isNotNull()).select(
+        F.col("message_id").cast("bigint").alias("_id"), name(file_stem("source_file")).alias("_channel"),
+        parse_instant("scraped_at").alias("_fetched"), "views", "forwards"
+    ).groupBy("_id", "_channel").agg(latest("views"), latest("forwards"))
+
+    def current(counter):
+        fetch = F.col(f"_{counter}")
+        later = fetch.isNotNull() & (F.col("scraped_at").isNull() | (fetch["_fetched"] > F.col("scraped_at")))
+        return F.when(later, fetch["n"]).otherwise(F.col(counter)).alias(counter)
+
+    joined = stored.join(fetches, (F.col("message_id") == F.col("_id"))
+                         & (name("channel_name") == F.col("_channel")), "left")
+    return joined.select(*(current(c) if c in ("views", "forwards") else c for c in RAW_MESSAGE_COLUMNS))

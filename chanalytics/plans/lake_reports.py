@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanalytics.functions.text import day_folder, file_stem, normalize_handle
@@ -124,3 +124,30 @@ def ingest_totals(summary: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "success").alias("channels_succeeded"),
         F.count_if(F.col("status") == "error").alias("channels_failed"),
     )
+
+
+# Post ids are looked at in blocks of this many, so that no channel is one task's work.
+ID_BLOCK = 1 << 16
+
+
+def missing_post_ranges(raw: DataFrame, lake: DataFrame) -> DataFrame:
+    """Holes in each channel's stored post ids, and how many of their ids the lake holds."""
+    def ids(table, channel, stored):
+        name = F.lower(F.trim(channel))
+        return table.filter(F.col("message_id").isNotNull() & (name != "")).select(
+            name.alias("channel_name"), F.col("message_id").cast("bigint").alias("id"), F.lit(stored).alias("stored"))
+
+    known = (ids(raw, "channel_name", True).unionByName(ids(lake, file_stem("source_file"), False))
+             .groupBy("channel_name", "id").agg(F.max("stored").alias("stored"))
+             .withColumn("block", F.floor(F.col("id") / ID_BLOCK)).withColumn("kept", F.expr("if(stored, id, null)")))
+    blocks = known.groupBy("channel_name", "block").agg(F.max("kept").alias("last"))
+    earlier = Window.partitionBy("channel_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("channel_name", "block", F.max("last").over(earlier).alias("last_before"))
+    within = Window.partitionBy("channel_name", "block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    # Each id with the stored id before it, from its own block or an earlier one.
+    placed = (known.withColumn("in_block", F.max("kept").over(within)).join(before, ["channel_name", "block"])
+              .withColumn("previous", F.coalesce("in_block", "last_before")).filter("previous IS NOT NULL"))
+    return placed.groupBy("channel_name", (F.col("previous") + 1).alias("first_id")).agg(
+        (F.max("kept") - 1).alias("last_id"), F.count_if(~F.col("stored")).alias("in_lake")
+    ).filter("last_id >= first_id").select(
+        "channel_name", "first_id", "last_id", (F.col("last_id") - F.col("first_id") + 1).alias("missing"), "in_lake")

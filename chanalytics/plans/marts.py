@@ -231,6 +231,12 @@ def round_confidence(col) -> F.Column:
     return F.round(c.cast("decimal(38,18)"), 4).cast("decimal(10,4)")
 
 
+def located_detections(raw_detections: DataFrame, channels: DataFrame) -> DataFrame:
+    """Cleaned detections with the key and type of their channel, null for unknown ones."""
+    return clean_detections(raw_detections).join(
+        channels.select("channel_name", "channel_key", "channel_type"), "channel_name", "left")
+
+
 def fct_image_detections(raw_detections: DataFrame, channels: DataFrame,
                          messages: DataFrame) -> DataFrame:
     """One row per detection and matching message; orphans keep null context.
@@ -240,12 +246,10 @@ def fct_image_detections(raw_detections: DataFrame, channels: DataFrame,
     The post lookup is a left equi-join on ``(message_id, channel_key)`` that
     Spark plans as a shuffle join; a post held twice fans the detection out.
     """
-    det = clean_detections(raw_detections)
-    chan = channels.select("channel_name", "channel_key", "channel_type")
     msg = messages.select(
         "message_id", "channel_key", "date_key", "view_count", "forward_count"
     )
-    located = det.join(chan, "channel_name", "left")
+    located = located_detections(raw_detections, channels)
     # Rows without a full post key can match no post; they bypass the shuffle
     # join so that a mass of unknown channels cannot pile up in one task.
     has_key = F.col("message_id").isNotNull() & F.col("channel_key").isNotNull()

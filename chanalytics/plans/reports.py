@@ -10,6 +10,8 @@ exactly a staged row of that channel.
 
 from __future__ import annotations
 
+import re
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
@@ -388,25 +390,15 @@ def like_pattern(query: str) -> str:
     """A ``%query%`` pattern for ``ilike`` with backslash as the escape character.
 
     ``%`` and ``_`` stay wildcards; a backslash makes the next character
-    literal. Spark rejects a backslash before an ordinary character, so such
-    pairs are written as the plain character, and a trailing lone backslash
-    as an escaped backslash.
+    literal, so one at the end of the query makes the closing ``%`` literal: the
+    text must end with it. Spark rejects a backslash before an ordinary
+    character, so such pairs are written as the plain character.
     """
-    out = []
-    i = 0
-    while i < len(query):
-        ch = query[i]
-        if ch == "\\":
-            if i + 1 < len(query):
-                nxt = query[i + 1]
-                out.append("\\" + nxt if nxt in "%_\\" else nxt)
-                i += 2
-                continue
-            out.append("\\\\")
-        else:
-            out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    def plain(pair):
+        escaped = pair[1]
+        return pair[0] if escaped in "%_\\" else escaped
+
+    return re.sub(r"\\(.)", plain, f"%{query}%", flags=re.DOTALL)
 
 
 def _search_filter(staged: DataFrame, query: str, channel: str | None) -> DataFrame:
@@ -507,7 +499,11 @@ def visual_content(staged: DataFrame, detections: DataFrame) -> DataFrame:
 
 
 def visual_content_by_image(staged: DataFrame, detections: DataFrame) -> DataFrame:
-    """Per channel image use, counted per image: no post-detection join is needed."""
+    """Per channel image use, counted per image.
+
+    ``detections`` need only their channel key, category and path
+    (``marts.located_detections``): no post is joined.
+    """
     msgs = fct_messages(staged)
     views = msgs.groupBy("channel_key").agg(
         F.count_if("has_image").alias("_with_rows"),
@@ -588,6 +584,22 @@ def class_counts_by_channel(detections: DataFrame) -> DataFrame:
     )
 
 
+def _category_shares(rows: DataFrame, *group: str) -> DataFrame:
+    """Distinct images per ``group`` and category, and their share of the group's images.
+
+    Each image is reduced to one row with its categories; its first one also counts
+    the image for the group, so one reading of the rows serves both numbers.
+    """
+    # A null category is a category of its own, and collect_set would drop it.
+    images = rows.groupBy(*group, "image_path").agg(F.collect_set(F.struct("image_category")).alias("_categories"))
+    counted = images.select(*group, (F.col("image_path").isNotNull()).alias("_known"),
+                            F.posexplode("_categories").alias("_pos", "_c"))
+    per_category = counted.groupBy(*group, F.col("_c.image_category").alias("image_category")).agg(
+        F.count_if("_known").alias("images"), F.count_if(F.col("_known") & (F.col("_pos") == 0)).alias("_first"))
+    whole = F.sum("_first").over(Window.partitionBy(*group))
+    return per_category.select(*group, "image_category", "images", percent_half_up("images", whole).alias("share_pct"))
+
+
 def daily_image_category_mix(detections: DataFrame) -> DataFrame:
     """Distinct images per post day and category, and their share of the day's images."""
     rows = detections.filter(F.col("date_key").isNotNull()).select(
@@ -595,16 +607,7 @@ def daily_image_category_mix(detections: DataFrame) -> DataFrame:
         "image_category",
         "image_path",
     )
-    per_cat = rows.groupBy("full_date", "image_category").agg(
-        F.countDistinct("image_path").alias("images")
-    )
-    per_day = rows.groupBy("full_date").agg(F.countDistinct("image_path").alias("_day_images"))
-    return per_cat.join(per_day, "full_date").select(
-        "full_date",
-        "image_category",
-        "images",
-        percent_half_up("images", "_day_images").alias("share_pct"),
-    )
+    return _category_shares(rows, "full_date")
 
 
 def image_category_drift(detections: DataFrame) -> DataFrame:
@@ -616,17 +619,7 @@ def image_category_drift(detections: DataFrame) -> DataFrame:
         "image_category",
         "image_path",
     )
-    per_cat = rows.groupBy("channel_name", "month_start_date", "image_category").agg(
-        F.countDistinct("image_path").alias("images"))
-    per_month = rows.groupBy("channel_name", "month_start_date").agg(
-        F.countDistinct("image_path").alias("_month_images"))
-    return per_cat.join(per_month, ["channel_name", "month_start_date"]).select(
-        "channel_name",
-        "month_start_date",
-        "image_category",
-        "images",
-        percent_half_up("images", "_month_images").alias("share_pct"),
-    )
+    return _category_shares(rows, "channel_name", "month_start_date")
 
 
 def reply_threads(staged: DataFrame) -> DataFrame:

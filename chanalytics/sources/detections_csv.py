@@ -18,6 +18,9 @@ CSV_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
 ])
 
+# Image paths are keys, so their spaces, quotes and line breaks must survive.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_detections_csv(rows: DataFrame, path: str) -> str:
     """Write ``rows`` as a new version of the CSV output in image and box order.
@@ -28,7 +31,7 @@ def write_detections_csv(rows: DataFrame, path: str) -> str:
     the version folder.
     """
     ordered = rows.orderBy("image_path", F.col("box_index").asc_nulls_first())
-    return write_version(ordered.select(*CSV_SCHEMA.fieldNames()), path, fmt="csv", header=True)
+    return write_version(ordered.select(*CSV_SCHEMA.fieldNames()), path, fmt="csv", header=True, **CSV_FORMAT)
 
 
 # Columns that give a CSV row's place: file, start offset of its split, and
@@ -38,7 +41,8 @@ CSV_READ_ORDER = ("csv_file", "csv_block", "csv_row")
 
 def read_detections_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read detection CSV files with a fixed schema, keeping each row's place in its file."""
-    df = spark.read.schema(CSV_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    df = spark.read.schema(CSV_SCHEMA).option("header", True).options(
+        mode="FAILFAST", multiLine=True, **CSV_FORMAT).csv(path)
     return df.select(
         F.col("_metadata.file_path").alias("csv_file"),
         F.col("_metadata.file_block_start").alias("csv_block"),

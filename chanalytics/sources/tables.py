@@ -38,6 +38,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its file system."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
     """``(name, path)`` of every committed version folder of a versioned table, sorted by name."""
     fs, p, jvm = _fs(spark, table_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chanalytics.sources.lake import uri_to_path
+from chanalytics.sources.tables import is_folder
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -29,7 +30,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     part files of a ``<name>.parquet/`` folder."""
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_files(spark, path, schema, files_per_batch=files_per_batch)
     return stream_files(spark, tables_dir, schema, name_glob=f"{name}.parquet",
                         files_per_batch=files_per_batch)

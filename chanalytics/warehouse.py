@@ -11,6 +11,7 @@ the staged set stays a view over the raw table, as it is cheap to recompute
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from chanalytics.functions.time import utc_date
 from chanalytics.operators import vision
 from chanalytics.plans import checks, ingest, marts, reports, staging
+from chanalytics.session import scratch_path
 from chanalytics.sources import lake as lake_io
 from chanalytics.sources.detections_csv import (
     CSV_READ_ORDER,
@@ -80,21 +82,11 @@ def detections_or_empty(spark: SparkSession, detections: DataFrame | None) -> Da
     return detections if detections is not None else spark.createDataFrame([], DETECTIONS_SCHEMA)
 
 
-def _failed_checks(staged, channels, dates, messages) -> dict[str, int]:
-    """Number of declared (model, column) checks with at least one violating row."""
-    suites = checks.mart_checks(staged, channels, dates, messages)
-    tagged = [
-        suites["not_null"].select("model", F.concat(F.lit("not_null:"), "column_name").alias("check")),
-        suites["unique"].select("model", F.concat(F.lit("unique:"), "column_name").alias("check")),
-        suites["accepted_values"].select("model", F.concat(F.lit("accepted:"), "column_name").alias("check")),
-        suites["relationships"].select(F.lit("fct_messages").alias("model"),
-                                       F.concat(F.lit("relationship:"), "column_name").alias("check")),
-    ]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    rows = union.distinct().groupBy("model").count().collect()
-    return {r["model"]: r["count"] for r in rows}
+def _stop_on_errors(outcome: list) -> None:
+    """Raise ``DataCheckError`` if any check of severity error failed."""
+    failed = [(r["check_name"], r["model"], r["column_name"], r["failures"]) for r in outcome if r["status"] == "error"]
+    if failed:
+        raise DataCheckError(f"data checks failed: {failed}")
 
 
 def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
@@ -109,15 +101,16 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
 
 def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | None,
                   warehouse_dir: str, as_of=None, channel_rules: dict | None = None,
-                  severity: str = "warn") -> DataFrame:
+                  severity: dict | None = None) -> DataFrame:
     """Rebuild the staged view and the four marts, then run the declared checks.
 
     Order: the channel dimension (one aggregate over the staged rows), the
     calendar from its first and last days (no second scan), the message fact
     (a narrow projection of the staged rows), then the detection fact against
     the written marts. Returns one row per model with its row count and the
-    number of failed checks. With ``severity='error'`` a failed check raises
+    number of failed column checks. A failed check of severity error raises
     ``DataCheckError`` after the tables are written; warnings never fail.
+    ``severity`` is as in ``checks.quality_report``.
     """
     staged = staging.stage_messages(raw, as_of, channel_rules)
     staged.createOrReplaceTempView("stg_messages")
@@ -134,32 +127,31 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, detections: DataFrame | N
     detection_fact = marts.fct_image_detections(detections_or_empty(spark, detections), channels, messages)
     write_mart(detection_fact, warehouse_dir, "fct_image_detections")
 
-    failed = _failed_checks(staged, channels, dates, messages)
+    outcome = checks.quality_report(staged, channels, dates, messages, read_mart(
+        spark, warehouse_dir, "fct_image_detections"), as_of, severity).collect()
+    _stop_on_errors(outcome)
+    failed = Counter(r["model"] for r in outcome if r["column_name"] and r["status"] != "pass")
     counts = count_rows({name: read_mart(spark, warehouse_dir, name) for name in MART_NAMES})
     counts["stg_messages"] = counts["fct_messages"]
-    tally = [(m, counts[m], failed.get(m, 0))
+    tally = [(m, counts[m], failed[m])
              for m in ("stg_messages", "dim_channels", "dim_dates", "fct_messages", "fct_image_detections")]
-    if severity == "error" and any(f for _, _, f in tally):
-        raise DataCheckError(f"data checks failed: {tally}")
     return spark.createDataFrame(tally, TALLY_SCHEMA)
 
 
 def refresh_detection_fact(spark: SparkSession, detections: DataFrame | None, warehouse_dir: str,
-                           severity: str = "warn") -> DataFrame:
+                           severity: dict | None = None) -> DataFrame:
     """Rebuild only the detection fact from the detections and the marts as they stand.
 
-    The detection checks run after the rebuild; with ``severity='error'`` any
-    violation raises ``DataCheckError``.
+    The detection checks run after the rebuild; a failed one of severity error
+    raises ``DataCheckError``.
     """
     channels = read_mart(spark, warehouse_dir, "dim_channels")
     messages = read_mart(spark, warehouse_dir, "fct_messages")
     fact = marts.fct_image_detections(detections_or_empty(spark, detections), channels, messages)
     write_mart(fact, warehouse_dir, "fct_image_detections")
     rebuilt = read_mart(spark, warehouse_dir, "fct_image_detections")
-    problems = checks.detection_fact_checks(
-        rebuilt, channels, read_mart(spark, warehouse_dir, "dim_dates"))
-    if severity == "error" and problems.limit(1).count():
-        raise DataCheckError("detection fact checks failed")
+    _stop_on_errors(checks.detection_report(
+        rebuilt, channels, read_mart(spark, warehouse_dir, "dim_dates"), severity).collect())
     return rebuilt
 
 
@@ -174,29 +166,14 @@ def load_messages(spark: SparkSession, stored: DataFrame, lake_batch: DataFrame,
     """
     stored = stored.select(*ingest.RAW_MESSAGE_COLUMNS)
     if table_exists(spark, load_dir):
-        stored = stored.unionByName(spark.read.parquet(load_dir))
+        # The schema is given: a load stopped before its first commit leaves a folder without files.
+        stored = stored.unionByName(spark.read.schema(stored.schema).parquet(load_dir))
     stats = ingest.ingest_load_stats(stored, lake_batch, rejected_files).collect()
     inserted = ingest.new_messages(stored, lake_batch).withColumn("loaded_at", F.lit(ingest.now_utc()))
     write_table(inserted.select(*ingest.RAW_MESSAGE_COLUMNS), load_dir, mode="append")
     return spark.createDataFrame(stats)
 
 
-def quality_report(check_results: dict[str, DataFrame], severity: dict[str, str] | None = None) -> DataFrame:
-    """Pass, warn and error tally over named check results (no rows means a pass)."""
-    severity = severity or {}
-    frames = []
-    for name, result in check_results.items():
-        level = severity.get(name, "error")
-        frames.append(result.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("check"),
-            F.when(F.col("violations") == 0, "pass").otherwise(F.lit(level)).alias("status"),
-            "violations"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def reload_detections_table(spark: SparkSession, csv_rows: DataFrame, table_dir: str,
                             order=ingest.CSV_ORDER) -> DataFrame:
     """Replace the raw detections table (a new version) from the detector's CSV rows.
@@ -224,12 +201,12 @@ def apply_detection_run(spark: SparkSession, csv_rows: DataFrame, table_dir: str
 def land_batch(spark: SparkSession, lake_dir: str, existing: DataFrame, new_records: DataFrame) -> DataFrame:
     """Append the new records of a landed batch to the day-and-channel lake.
 
-    Only records whose (day, channel, id) the lake lacks are written, as
-    UTF-8 JSON in ``day=/channel=`` folders; existing files and rejected
-    landed files are left untouched. Returns the appended rows.
+    ``new_records`` come from ``landed_records``. Those whose (day, channel, id) the
+    lake lacks are written with all their fields, as UTF-8 JSON in ``day=/channel=``
+    folders; existing files and rejected landed files are left untouched. Returns
+    the appended rows.
     """
-    merged = ingest.land_message_batch(existing, new_records)
-    appended = merged.filter(F.col("is_new")).drop("is_new")
+    appended = ingest.new_lake_records(existing, new_records).drop("source_file", "file_pos")
     lake_io.write_message_lake(appended, lake_dir, mode="append")
     return appended
 
@@ -258,16 +235,31 @@ def staged_from_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return facts.join(channels, "channel_key").withColumn("message_date_day", utc_date("message_date"))
 
 
+def pending_images(spark: SparkSession, images: DataFrame, done: DataFrame | None) -> DataFrame:
+    """Images a run has to detect: those with a message id and no result among ``done``.
+
+    Names are tested in the scan. The list of pending paths is written first, so Spark
+    knows its size and moves the paths to the image bytes while it is small.
+    """
+    wanted = vision.processed_images(vision.image_keys(vision.read_images(images)))
+    if done is None:
+        return images.filter(vision.is_processed_path("path"))
+    path = scratch_path(spark, "pending-images")
+    write_table(wanted.select("path").join(done.select("path"), "path", "left_anti"), path)
+    return images.filter(vision.is_processed_path("path")).join(spark.read.parquet(path), "path", "left_semi")
+
+
 def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images: DataFrame,
             detector_factory, warehouse_dir: str, as_of=None, threshold: float = vision.DEFAULT_THRESHOLD,
-            model_name: str = vision.DEFAULT_MODEL_NAME, severity: str = "warn",
+            model_name: str = vision.DEFAULT_MODEL_NAME, severity: dict | None = None,
             skip_done: bool = True) -> DataFrame:
     """Weekly run: load messages, build and check the marts, detect objects in the
     stored images, reload the detections from the detector's CSV, rebuild their fact.
 
-    With ``skip_done`` only images without a successful earlier detection go
-    to the model; earlier results of the others are carried into the new
-    detector output version.
+    Results are kept with the model and threshold that made them. With ``skip_done``
+    images that already have a result for both are not sent to the model again; a
+    changed model or threshold detects all images anew. The detections in use stay
+    until the new ones are complete.
 
     Returns ``(step, count)`` rows. Newly loaded messages are appended as their
     own folder next to the stored raw table, which is never rewritten.
@@ -276,27 +268,25 @@ def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images:
     load_stats = load_messages(spark, raw, lake_batch, load_dir).first()
     full_raw = raw.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(spark.read.parquet(load_dir))
 
-    tally = refresh_marts(spark, full_raw, None, warehouse_dir, as_of, severity=severity)
+    present = stored_detections_or_none(spark, mart_path(warehouse_dir, "raw_detections"))
+    tally = refresh_marts(spark, full_raw, present, warehouse_dir, as_of, severity=severity)
 
     keys = vision.image_keys(vision.read_images(images))
     output_dir = os.path.join(warehouse_dir, "detector_output")
-    previous = read_current(spark, output_dir) if current_version(spark, output_dir) else None
-    to_run = images.join(vision.processed_images(keys).select("path"), "path", "left_semi")
-    if previous is not None and skip_done:
-        # Skipping done work: images that an earlier run already detected
-        # successfully are not sent to the model again.
-        done = previous.filter(F.col("error").isNull()).select("path")
-        to_run = to_run.join(done, "path", "left_anti")
-    detected = vision.detect_objects(to_run, detector_factory, threshold)
-    new_path = write_version(detected, os.path.join(warehouse_dir, "detector_runs"))
+    previous = stored_detections_or_none(spark, output_dir)
+    settings = (F.col("model_name") == model_name) & (F.col("threshold") == threshold)
+    done = previous.filter(settings & F.col("error").isNull()) if previous is not None and skip_done else None
+    detected = vision.detect_objects(pending_images(spark, images, done), detector_factory, threshold)
+    new_path = write_version(
+        detected.withColumns({"model_name": F.lit(model_name), "threshold": F.lit(float(threshold))}),
+        os.path.join(warehouse_dir, "detector_runs"))
     fresh = spark.read.parquet(new_path)
     combined = fresh
     if previous is not None:
-        kept = previous.join(keys.select("path"), "path", "left_semi").join(
-            fresh.select("path"), "path", "left_anti")
-        combined = fresh.unionByName(kept)
+        combined = fresh.unionByName(previous.join(
+            fresh.select("path", "model_name", "threshold"), ["path", "model_name", "threshold"], "left_anti"))
     detected_path = write_version(combined, output_dir)
-    detector_out = spark.read.parquet(detected_path)
+    detector_out = spark.read.parquet(detected_path).filter(settings).join(keys.select("path"), "path", "left_semi")
     boxes = vision.boxes_from_detections(detector_out)
     # An image whose inference failed is skipped: it gets no detection rows.
     failed_paths = detector_out.filter(F.col("error").isNotNull()).select("path")

@@ -41,16 +41,28 @@ def test_display_names(spark):
 def _matches(text, query):
     import re
 
+    # The pattern is the query between two wildcards; a last backslash thus escapes the second one.
+    pattern = f"%{query}%"
     parts, i = [], 0
-    while i < len(query):
-        ch = query[i]
+    while i < len(pattern):
+        ch = pattern[i]
         if ch == "\\":
-            parts.append(re.escape(query[i + 1]) if i + 1 < len(query) else re.escape("\\"))
+            parts.append(re.escape(pattern[i + 1]))
             i += 2
             continue
         parts.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
         i += 1
-    return re.search("".join(parts), text, re.IGNORECASE | re.DOTALL) is not None
+    return re.fullmatch("".join(parts), text, re.IGNORECASE | re.DOTALL) is not None
+
+
+def test_a_last_backslash_asks_for_a_percent_sign_at_the_end(spark):
+    from pyspark.sql import functions as F
+
+    from chanalytics.plans.reports import like_pattern
+
+    texts = spark.createDataFrame([("now 50%",), ("50\\ off",), ("50% off",)], "text string")
+    found = texts.filter(F.col("text").ilike(like_pattern("50\\"))).collect()
+    assert [r["text"] for r in found] == ["now 50%"]
 
 
 def test_search_pattern_matches_the_rule(spark):

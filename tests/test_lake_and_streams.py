@@ -142,6 +142,7 @@ def test_file_validation_matches_the_python_rule(spark, data_root):
     # Made up for the test: bodies with wrong kinds, odd nesting and broken text.
     bodies += ["[]", "null", "[1]", '[{"views": true}]', '[{"views": 1.5}]', '[{"text": 3}]',
                '[{"media": []}]', '[{"entities": {}}]', '[{"views": 1}, {"views": "2"}]',
+               "[] []", '[{"views": 1}][{"views": 2}]', "[] x", "[{'views': 1}]", '[{"x": 1, "x": 2}]',
                '[{"x": {"y": [1, "a"]}}]', '{"a": 1}', "[{", '[{"date": null, "views": null}]']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r["reason"] for r in df.select(lake.lake_file_problem("body").alias("reason")).collect()]

@@ -94,15 +94,20 @@ def test_approx_distinct_is_close(spark):
     assert abs(out["a"] - 5000) / 5000 < 0.05 and abs(out["b"] - 37) / 37 < 0.05
 
 
-def test_insert_new_same_with_and_without_broadcast(spark):
+def test_insert_new_matches_a_plain_loop(spark):
     rng = random.Random(5)
     stored = spark.createDataFrame([(rng.randint(0, 50), rng.choice("ab")) for _ in range(200)], "id long, ch string")
     batch = spark.createDataFrame(
         [(rng.choice([None] + list(range(80))), rng.choice("abc"), f"f{i % 3}", i) for i in range(300)],
         "id long, ch string, file string, pos int")
-    small = insert_new(stored, batch, ["id", "ch"], ["file", "pos"])
-    shuffled = insert_new(stored, batch, ["id", "ch"], ["file", "pos"], broadcast_limit=0)
-    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
+    seen = {(r["id"], r["ch"]) for r in stored.collect()}
+    expected = []
+    for row in sorted(batch.collect(), key=lambda r: (r["file"], r["pos"])):
+        if row["id"] is None or (row["id"], row["ch"]) not in seen:
+            expected.append(tuple(row))
+            seen.add((row["id"], row["ch"]))
+    got = [tuple(r) for r in insert_new(stored, batch, ["id", "ch"], ["file", "pos"]).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_weighted_heavy_hitters_equal_unweighted_bounds(spark):

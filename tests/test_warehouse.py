@@ -1,13 +1,15 @@
 """Jobs that write tables, on small rows built here."""
 
+import json
 import os
 import tempfile
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from chanalytics import warehouse
-from chanalytics.plans import checks
+from chanalytics.plans import checks, marts
+from chanalytics.plans.staging import stage_messages
 from tests.builders import LAKE_POSTS, detections, frame, raw, ts
 
 
@@ -45,24 +47,35 @@ def test_refresh_writes_marts_and_tallies_checks(spark):
     assert tally["fct_messages"] == (3, 2)
     assert tally["fct_image_detections"] == (2, 0)
     assert tally["dim_dates"][0] == (ts("2024-02-01 00:00:00").date() - ts("2020-01-01 00:00:00").date()).days + 1
-    try:
-        warehouse.refresh_marts(spark, rows, det, wh, severity="error")
-        raise AssertionError("a failed check must stop the run")
-    except warehouse.DataCheckError:
-        pass
+    with pytest.raises(warehouse.DataCheckError):
+        warehouse.refresh_marts(spark, rows, det, wh, severity={("unique", "fct_messages", "message_key"): "error"})
     fact = warehouse.refresh_detection_fact(spark, None, wh)
     assert fact.count() == 0
 
 
-def test_quality_report_counts_violations(spark):
-    staged = raw(spark, [{"message_id": 1, "channel_name": "c", "views": -3,
-                          "message_date": ts("2024-01-01 00:00:00")}])
-    report = warehouse.quality_report(
-        {"negative_views": checks.negative_views(staged),
-         "future_messages": checks.future_messages(staged)},
-        severity={"negative_views": "warn"})
-    got = {r["check"]: (r["status"], r["violations"]) for r in report.collect()}
-    assert got == {"negative_views": ("warn", 1), "future_messages": ("pass", 0)}
+def test_bad_scores_stop_the_detection_refresh_unless_they_only_warn(spark):
+    rows = raw(spark, [{"message_id": 2, "channel_name": "c", "message_date": ts("2024-01-02 10:00:00")}])
+    wh = tempfile.mkdtemp(prefix="wh-")
+    warehouse.refresh_marts(spark, rows, None, wh)
+    det = detections(spark, [{"image_path": "c/2.jpg", "channel_name": "c", "message_id": 2,
+                              "detected_class": "cup", "confidence": 1.5, "image_category": "other"}])
+    with pytest.raises(warehouse.DataCheckError):
+        warehouse.refresh_detection_fact(spark, det, wh)
+    lenient = {("valid_confidence", "fct_image_detections", ""): "warn"}
+    assert warehouse.refresh_detection_fact(spark, det, wh, severity=lenient).count() == 1
+
+
+def test_quality_report_lists_every_check(spark):
+    staged = stage_messages(raw(spark, [
+        {"message_id": 1, "channel_name": "c", "views": 3, "message_date": ts("2024-01-01 00:00:00")},
+        {"message_id": 1, "channel_name": "C", "views": 3, "message_date": ts("2024-01-01 00:00:00")}]))
+    channels, messages = marts.dim_channels(staged), marts.fct_messages(staged)
+    fact = marts.fct_image_detections(detections(spark, []), channels, messages)
+    report = {(r["check_name"], r["model"], r["column_name"]): (r["failures"], r["status"]) for r in
+              checks.quality_report(staged, channels, marts.dim_dates(staged), messages, fact).collect()}
+    assert set(report) == {*checks.MODEL_CHECKS, *checks.DETECTION_CHECKS}
+    failed = {k: v for k, v in report.items() if v[1] != "pass"}
+    assert failed == {("unique", "fct_messages", "message_key"): (1, "warn")}
 
 
 def test_reports_from_marts_match_reports_from_raw(spark, sf_small):
@@ -103,15 +116,29 @@ def test_land_batch_appends_only_new_records(spark):
 
     lake_dir = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
     existing = frame(spark, LAKE_POSTS, _lake([("b/2024-06-01/c.json", 0, 1)]))
-    new = spark.createDataFrame(
-        [("l/2024-06-01/c.json", 0, "c", 1, "2024-06-01T10:00:00+00:00", "again", 9),
-         ("l/2024-06-01/c.json", 1, "c", 2, "2024-06-01T11:00:00+00:00", "new", 3),
-         ("l/2024-06-01/c.json", 2, "c", 2, "2024-06-01T11:00:00+00:00", "copy", 4)],
-        "source_file string, file_pos int, channel_name string, message_id long, date string, text string, views int")
+    records = [
+        {"message_id": 1, "date": "2024-06-01T10:00:00+00:00", "text": "again", "views": 9},
+        {"message_id": 2, "date": "2024-06-01T11:00:00+00:00", "text": "new", "views": 3, "_raw_channel": "@C",
+         "media": {"has_photo": True, "local_path": "c/2.jpg", "type": "photo"},
+         "entities": [{"type": "bold", "offset": 0, "length": 3}]},
+        {"message_id": 2, "date": "2024-06-01T11:00:00+00:00", "text": "copy", "views": 4}]
+    new = lake.landed_records(spark.createDataFrame(
+        [("l/2024-06-01/c.json", json.dumps(records))], "source_file string, body string"))
     appended = warehouse.land_batch(spark, lake_dir, existing, new)
     assert [(r["message_id"], r["text"]) for r in appended.collect()] == [(2, "new")]
     back = lake.read_message_lake(spark, lake_dir).collect()
     assert [(r["day"], r["channel"], r["message_id"]) for r in back] == [("2024-06-01", "c", 2)]
+    assert back[0]["media"]["local_path"] == "c/2.jpg" and back[0]["media"]["has_photo"]
+    assert back[0]["entities"][0]["type"] == "bold" and back[0]["_raw_channel"] == "@C"
+
+
+def test_load_after_a_stop_that_left_an_empty_folder(spark):
+    stored = raw(spark, [])
+    batch = frame(spark, LAKE_POSTS, _lake([("b/2024-06-01/c.json", 0, 1)]))
+    load_dir = os.path.join(tempfile.mkdtemp(prefix="load-"), "loaded")
+    os.makedirs(os.path.join(load_dir, "_temporary", "0"))
+    assert warehouse.load_messages(spark, stored, batch, load_dir).first()["rows_inserted"] == 1
+    assert warehouse.load_messages(spark, stored, batch, load_dir).first()["rows_inserted"] == 0
 
 
 def test_weekly_run_skips_images_already_detected(spark, sf_small):
@@ -136,6 +163,10 @@ def test_weekly_run_skips_images_already_detected(spark, sf_small):
     assert second["detection_fact_rows"] == first["detection_fact_rows"]
     unkeyed = read_table(spark, sf_small, "lake_posts").filter("message_id is null").count()
     assert second["messages_inserted"] == unkeyed < first["messages_inserted"]
+    other = {r["step"]: r["count"] for r in warehouse.run_all(spark, *args, model_name="new.pt").collect()}
+    assert other["images_detected"] == first["images_detected"]
+    models = warehouse.read_mart(spark, wh, "raw_detections").select("model_name").distinct().collect()
+    assert [r["model_name"] for r in models] == ["new.pt"]
 
 
 def test_term_reports_from_the_term_table_match(spark, sf_small):
