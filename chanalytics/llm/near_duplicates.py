@@ -187,8 +187,9 @@ def verified_links(links: DataFrame, docs: DataFrame, idf, threshold: float = SI
 
     links = stored(links, "candidate-links")
     needed = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
-    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(needed, "doc_id"),
-                   "candidate-texts").dropDuplicates(["doc_id"])
+    # The number of needed ids grows with the corpus, so they are never broadcast.
+    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+                   .join(needed.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     pairs = (links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", "text_a", "text_b"))
