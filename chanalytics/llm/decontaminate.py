@@ -101,7 +101,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
     Returns the id, ``n_words``, ``hit_words`` (runs of word numbers, last
     exclusive), ``hit_spans`` (the same runs as code points of the original text)
-    and ``items`` (sorted item ids). An empty benchmark finds nothing, and items
+    and ``items`` (sorted item ids). Runs found in different blocks of a large benchmark
+    may overlap; ``count_hit_words`` counts each word once. An empty benchmark finds nothing, and items
     without an id count as hits but have no name.
     """
     sc = docs.sparkSession.sparkContext

@@ -4,9 +4,9 @@ A text is the weighted set of its runs of five words. A run weighs its number of
 occurrences times the mean inverse document frequency of its words. Consistent
 weighted sampling gives each text samples that two texts share with the probability
 of their weighted Jaccard similarity; texts that share all samples of a band meet in
-a bucket. Each bucket compares its members with its most central text only, so work
-grows with the number of texts, not of pairs, and every comparison computes the true
-weighted Jaccard similarity.
+a bucket. Each bucket compares its members with a few leaders only, so work grows with
+the number of texts, not of pairs, and every comparison computes the true weighted
+Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -139,26 +139,21 @@ def sketch(docs: DataFrame, idf) -> DataFrame:
         run, "doc_id bigint, words_digest binary, bands array<bigint>")
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare: each text with the most central text of its buckets.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``(bucket, text_id, met)`` for every bucket with several texts.
 
-    A text is the more central the more texts it meets over all its buckets; among
-    copies with different small edits that is the one closest to all. Besides the
-    bucket of each band there is a finer one of two neighbouring bands, for texts that
-    resemble each other but not the centre of a large bucket.
+    ``met`` counts the texts met over all buckets. Besides the bucket of each band there
+    is a finer one of two neighbouring bands, for texts that resemble each other but
+    not the centre of a large bucket.
     """
     keys = F.concat(
         F.transform("bands", lambda key, i: F.xxhash64(i, key)),
         F.transform("bands", lambda key, i: F.xxhash64(i, key, F.element_at("bands", (i + 1) % BANDS + 1))))
     members = texts.select("text_id", F.explode(keys).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "bucket"), "shared-buckets")
-    central = shared.groupBy("text_id").agg(F.sum("size").alias("met"))
-    ranked = shared.join(central, "text_id")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", "text_id")).alias("top")).select(
-        "bucket", F.col("top.text_id").alias("b"))
-    return shared.join(centres, "bucket").where("text_id <> b").select(
-        F.least("text_id", "b").alias("a"), F.greatest("text_id", "b").alias("b")).distinct()
+    shared = stored(members.join(sizes, "bucket"), "bucket-members")
+    return stored(shared.join(shared.groupBy("text_id").agg(F.sum("size").alias("met")), "text_id").select(
+        "bucket", "text_id", "met"), "shared-buckets")
 
 
 def similarities(texts_a: list[bytes], texts_b: list[bytes], idf: np.ndarray) -> np.ndarray:
@@ -176,8 +171,8 @@ def similarities(texts_a: list[bytes], texts_b: list[bytes], idf: np.ndarray) ->
     return out
 
 
-def verified_links(links: DataFrame, docs: DataFrame, idf, threshold: float = SIMILARITY) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches ``threshold``."""
+def _compare(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """``(a, b, similarity)`` of pairs of text ids."""
 
     def run(batches):
         for batch in batches:
@@ -185,15 +180,49 @@ def verified_links(links: DataFrame, docs: DataFrame, idf, threshold: float = SI
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(same)], ["a", "b", "similarity"])
 
-    links = stored(links, "candidate-links")
-    needed = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, similarity double"))
+
+
+def _leaders(members: DataFrame, by: str) -> DataFrame:
+    return members.groupBy("bucket").agg(F.max(F.struct(by, "text_id")).alias("top")).select(
+        "bucket", F.col("top.text_id").alias("leader"))
+
+
+def verified_links(shared: DataFrame, docs: DataFrame, idf, threshold: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of texts whose weighted Jaccard similarity reaches ``threshold``.
+
+    Each bucket compares its texts with one leader, first the text that met most others.
+    Texts unlike it are compared again: with the text closest to that leader, which
+    among edited copies lies nearer to their origin, and with a leader of their own. A
+    bucket is done when a round links none of its texts.
+    """
     # The number of needed ids grows with the corpus, so they are never broadcast.
+    needed = shared.select(F.col("text_id").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                    .join(needed.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    pairs = (links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .select("a", "b", "text_a", "text_b"))
-    return pairs.mapInArrow(run, "a bigint, b bigint, similarity double").where(F.col("similarity") >= threshold)
+    waiting, leaders, links = shared, _leaders(shared, "met"), None
+    while True:
+        tried = stored(waiting.join(leaders, "bucket").where("text_id <> leader").select(
+            "bucket", "text_id", "met", F.least("text_id", "leader").alias("a"),
+            F.greatest("text_id", "leader").alias("b")), "compared-texts")
+        compared = stored(_compare(tried.select("a", "b").distinct(), texts, idf), "similarities")
+        found = compared.where(F.col("similarity") >= threshold).select("a", "b")
+        links = found if links is None else links.union(found)
+        scored = stored(tried.join(compared, ["a", "b"]).groupBy("bucket", "text_id", "met").agg(
+            F.max("similarity").alias("similarity")), "scored-texts")
+        linked = F.col("similarity") >= threshold
+        active = scored.groupBy("bucket").agg(F.max(linked).alias("some"), F.min(linked).alias("all")).where(
+            "NOT all").select("bucket", "some")
+        # A bucket whose first leader resembles no other text still gets one more round.
+        first = waiting is shared
+        active = active if first else active.where("some")
+        waiting = stored(scored.where(~linked).join(active.select("bucket"), "bucket").select(
+            "bucket", "text_id", "met"), "waiting-texts")
+        if waiting.isEmpty():
+            return links
+        leaders = _leaders(scored, "similarity").union(_leaders(waiting, "met")).distinct()
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -206,7 +235,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     idf = docs.sparkSession.sparkContext.broadcast(run_weights(word_frequencies(docs)))
     sketched = stored(sketch(docs, idf), "sketches")
     texts = sketched.groupBy("words_digest").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"))
-    links = verified_links(candidate_links(texts.where("text_id IS NOT NULL")), docs, idf)
+    links = verified_links(shared_buckets(texts.where("text_id IS NOT NULL")), docs, idf)
     classes = components(links)
     named = texts.join(classes, texts["text_id"] == classes["node"], "left").select(
         "words_digest", F.coalesce("component", "text_id").alias("class_id"))
