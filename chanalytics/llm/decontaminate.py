@@ -8,7 +8,6 @@ stand in one Aho-Corasick automaton, so each text is scanned once.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import defaultdict
 
