@@ -58,11 +58,3 @@ def percent_half_up(part, whole, places: int = 1) -> Column:
     """``part / whole * 100`` rounded half-up; 0 when ``whole`` is 0 or null."""
     value = ratio_half_up(_col(part).cast(_WIDE) * F.lit(100), whole, places)
     return F.coalesce(value, F.lit(0.0))
-
-
-def round_decimal_half_up(value, places: int, precision: int = 12) -> Column:
-    """Round an exact decimal (or integer) column half away from zero.
-
-    Spark's ``round`` on a decimal is HALF_UP (away from zero) and exact.
-    """
-    return F.round(_col(value), places).cast(f"decimal({precision},{places})")

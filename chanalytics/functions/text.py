@@ -68,11 +68,3 @@ def display_name(name) -> Column:
         ),
         "",
     )
-
-
-def terms(text) -> Column:
-    """Array of lower-cased report terms of a text, stop words removed."""
-    found = F.regexp_extract_all(_col(text), F.lit(TERM_PATTERN), 0)
-    lowered = F.transform(found, lambda t: F.lower(t))
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.filter(lowered, lambda t: ~F.array_contains(stop, t))

@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is null."""
-    return df.filter(F.col(column).isNull())
-
-
 def unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` held by more than one row, with their row count."""
     return (

@@ -44,18 +44,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
-    """``(name, path)`` of every committed version folder of a versioned table, sorted by name."""
+def committed_versions(spark: SparkSession, table_dir: str, prefix: str = "v") -> list[tuple[str, str]]:
+    """``(name, path)`` of the committed version folders of a versioned table, sorted by name.
+
+    One pattern finds them all by their ``_SUCCESS`` file; ``prefix`` narrows it to some versions.
+    """
     fs, p, jvm = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and status.isDirectory() and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((name, status.getPath().toString()))
-    return sorted(out)
+    marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, f"{prefix}*/_SUCCESS"))
+    folders = [mark.getPath().getParent() for mark in marks or []]
+    return sorted((folder.getName(), folder.toString()) for folder in folders)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:

@@ -48,7 +48,7 @@ def write_batch_once(df: DataFrame, target: str, batch_id: int) -> None:
     failed before committing leaves an uncommitted folder that readers skip,
     and the retry writes a fresh attempt folder. Nothing is overwritten.
     """
-    if batch_id in committed_batches(df.sparkSession, target):
+    if committed_versions(df.sparkSession, target, _batch_prefix(batch_id)):
         return
     name = f"{_batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(os.path.join(target, name))
