@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ BLOCK_IDS = 1 << 16
 NULL_ID = -(1 << 63)
 END_OF_DOCUMENT = 0
 # Chunks remembered per worker: bounds its memory, not what is encoded.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_200_000
 LONGEST_REMEMBERED = 48
 
 
@@ -143,18 +144,45 @@ class _SpansWhiteSpace(Exception):
     """A run of white space reaches over a split point."""
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes, in order,
+    take the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: byte for byte in visible} | {byte: 256 + k for k, byte in enumerate(hidden)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class _ChunkIds(dict):
     """Token ids, as bytes, of text chunks that follow ``prefix``; encodes a chunk when first asked."""
 
     def __init__(self, tokenizer, prefix: str):
         super().__init__()
-        self._tokenizer, self._prefix = tokenizer, prefix
+        self._tokenizer, self._model, self._prefix = tokenizer, tokenizer.model, prefix
+        self._marks = {mark: _as_bytes([token.id for token in self._model.tokenize(mark)]) for mark in ",."}
 
     def __missing__(self, chunk: str) -> bytes:
         if self._prefix and (not chunk or chunk[0].isspace()):
             raise _SpansWhiteSpace
-        ids = self._tokenizer.encode(self._prefix + chunk, add_special_tokens=False).ids
-        value = np.array(ids, "<u4").tobytes()
+        if chunk.isalpha():
+            # Letters alone are one piece to the tokenizer, which its model takes directly.
+            piece = (self._prefix + chunk).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [token.id for token in self._model.tokenize(piece)]
+        elif len(chunk) > 1 and chunk[-1] in ",." and chunk[:-1].isalpha():
+            value = self[chunk] = self[chunk[:-1]] + self._marks[chunk[-1]]
+            return value
+        else:
+            ids = self._tokenizer.encode(self._prefix + chunk, add_special_tokens=False).ids
+        value = _as_bytes(ids)
         if len(chunk) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_CHUNKS:
                 self.clear()
@@ -201,7 +229,7 @@ def encoder(tokenizer_file: str) -> TextEncoder:
 
 
 SHARD_FILES = "path string, first_doc bigint, n_ids bigint"
-TOKEN_ROWS = "path string, doc_id bigint, shard_start bigint, n_tokens bigint, ids_crc32 bigint"
+TOKEN_ROWS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame:
@@ -239,24 +267,20 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
     """
 
     def read(batches):
+        names = ["doc_id", "start", "n_tokens", "ids_crc32"]
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for path, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with storage.open_file(path) as file:
-                    reader = ShardReader(file)
-                    rows, at = [], 0
-                    for doc_id, ids in reader.documents():
-                        rows.append((path, doc_id, at, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    rows = []
+                    for doc_id, ids in ShardReader(file).documents():
+                        rows.append((doc_id, at, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                         at += len(ids)
                 for k in range(0, len(rows), 50_000):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows[k:k + 50_000]),
-                         (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
-                        ["path", "doc_id", "shard_start", "n_tokens", "ids_crc32"])
+                        [pa.array(column, pa.int64()) for column in zip(*rows[k:k + 50_000])], names)
 
     # One row per shard: the running total over them is small work for one task.
     before = Window.orderBy(F.col("first_doc").asc_nulls_first(), "path").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = shards.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    rows = storage.one_task_per_file(shards.select("path")).mapInArrow(read, TOKEN_ROWS)
-    return rows.join(offsets, "path").select(
-        "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids_crc32")
+    placed = shards.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    return storage.one_task_per_file(placed).mapInArrow(read, TOKEN_ROWS)
