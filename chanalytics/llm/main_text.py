@@ -24,11 +24,12 @@ CONTAINERS = frozenset("div section article main header body table td ul ol dl f
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre figcaption hr address caption center option "
                    "legend fieldset details summary title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in class names or ids that mark notices, adverts, side bars and reader comments.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|adverts|sponsored|promo|banner|cookie|cookies|consent|notice|popup"
-    r"|modal|newsletter|subscribe|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|footer"
-    r"|comment|comments|disqus|reply|replies|related|share|sharing|social|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Words in class names or ids that mark notices, adverts, side bars and reader comments. They
+# begin or end a name: "side-bar", "site-footer", but not "has-sidebar" or "content-sidebar-wrap".
+_MARKS = ("(?:ad|ads|advert|advertisement|adverts|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal"
+          "|newsletter|subscribe|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|footer"
+          "|comment|comments|disqus|reply|replies|related|share|sharing|social|widget)")
+MARKED = re.compile(rf"(?:^|\s)(?:{_MARKS}(?:$|[\s_-])|(?!(?:has|with|no|is)[_-])[\w-]*[_-]{_MARKS}(?:$|\s))", re.IGNORECASE)
 SMOOTHING = 1.5
 
 
@@ -61,7 +62,7 @@ class _Lines(HTMLParser):
             return
         is_container = tag in CONTAINERS
         hides = tag in SILENT or tag in FURNITURE or (tag == "header" and not self._inside_content()) or (
-            tag not in CONTENT and tag != "body" and any(
+            tag not in ("main", "body", "html") and any(
                 value and name in ("class", "id", "role") and MARKED.search(value) for name, value in attrs))
         if is_container or hides or tag in BLOCKS:
             self._end_line()
