@@ -31,8 +31,11 @@ def train(labelled: DataFrame, domains: list[str], training_documents: int = TRA
     At most ``training_documents`` rows are used, drawn by a hash of their id, and the
     ``vocabulary`` words that fill the largest share of any domain are kept.
     """
-    sample = (labelled.where(F.col("domain").isin(domains))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents))
+    labelled = labelled.where(F.col("domain").isin(domains))
+    # The hash first thins the rows out to about twice the number wanted, so that few meet in one task.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    share = min(1.0, 2 * training_documents / max(1, labelled.count()))
+    sample = labelled.where(draw <= int(share * (1 << 40))).orderBy(draw, "doc_id").limit(training_documents)
     counts = stored(
         sample.select("domain", _words("text").alias("word")).where("word <> ''").groupBy("word").agg(
             *(F.sum((F.col("domain") == name).cast("double")).alias(f"n{k}") for k, name in enumerate(domains))),
