@@ -8,10 +8,11 @@ can be told unique at once, and only the rest need ranks:
    has the smallest hash. Equal windows have equal anchors, so windows whose anchor
    string is unique are unique. Neighbouring windows share anchors and form runs.
 2. A run whose whole text occurs again is repeated past the threshold and done.
-3. The text around the remaining anchors is ranked at doubling lengths, to the left and
-   to the right, until it is unique. That bounds which windows can be repeated.
-4. Only these windows take the last step: they are ranked at full length, and those
-   of equal rank are repeated.
+3. The remaining runs are cut into short pieces, which are settled the same way: the long
+   text that all windows of a piece share takes the place of the anchor string.
+4. Only the windows left are ranked at full length, and those of equal rank are repeated.
+
+So ranks are taken at growing lengths, and each time what is unique drops out.
 
 Ranks are 64-bit hashes of the text they stand for.
 """
@@ -19,7 +20,6 @@ Ranks are 64-bit hashes of the text they stand for.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from chanalytics.llm.text_arrays import PrefixHashes, slices
 
 LENGTH = 400
 ANCHOR = 32
-DOUBLINGS = (50, 100, 200, 400)
+PIECE = 32
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -120,39 +120,21 @@ def _in_texts(table: DataFrame, column: str, schema: str, work) -> DataFrame:
             .mapInArrow(run, f"doc_id bigint, {schema}"))
 
 
-def _ranks_around(text: PrefixHashes, first, last, anchor):
-    """Ranks of the text right and left of each anchor at doubling lengths (step 3)."""
-    rows = []
-    for side in (0, 1):
-        for length in DOUBLINGS:
-            begin = anchor if side == 0 else anchor - length
-            size = length if side == 0 else length + ANCHOR
-            fits = (begin >= 0) & (begin + size <= text.size)
-            ranks = text.ranks(begin[fits], size).view(np.int64)
-            rows.append((first[fits], last[fits], anchor[fits], np.full(fits.sum(), side), np.full(fits.sum(), length), ranks))
-    return [np.concatenate(c) for c in zip(*rows)]
-
-
-def _possible_windows(table: DataFrame) -> DataFrame:
-    """Per document the runs cut down to windows that both sides of their anchor allow."""
-    ranks = stored(_in_texts(
-        table, "open", "first bigint, last bigint, anchor bigint, side bigint, length bigint, rank bigint",
-        _ranks_around), "anchor-ranks")
-    shared = ranks.groupBy("side", "length", "rank").count().where("count > 1").drop("count")
-    reach = ranks.join(shared, ["side", "length", "rank"]).groupBy("doc_id", "first", "last", "anchor").agg(
-        F.max(F.when(F.col("side") == 0, F.col("length"))).alias("right"),
-        F.max(F.when(F.col("side") == 1, F.col("length"))).alias("left"))
-    # A side shared up to one length but not the next ends somewhere in between.
-    longer = {None: DOUBLINGS[0], **dict(zip(DOUBLINGS, (*DOUBLINGS[1:], 2 * LENGTH)))}
-
-    def limit(side):
-        return reduce(lambda e, step: e.when(F.col(side) == step[0], step[1]),
-                      [s for s in longer.items() if s[0]], F.when(F.col(side).isNull(), longer[None]))
-
-    return (reach.select("doc_id", "anchor", F.greatest("first", F.col("anchor") - limit("left") + 1).alias("first"),
-                         F.least("last", F.col("anchor") + limit("right") - 1 - LENGTH).alias("last"))
-            .where("first <= last")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("possible")))
+def _pieces(text: PrefixHashes, first, last, anchor):
+    """Runs cut into pieces of up to ``PIECE`` windows, ranked by their common and their whole text (step 3).
+
+    Pieces are counted from the anchor, so equal windows lie in equal pieces.
+    """
+    near, far = (anchor - last) // PIECE, (anchor - first) // PIECE
+    count = far - near + 1
+    piece = np.repeat(near - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
+    first, last, anchor = (np.repeat(c, count) for c in (first, last, anchor))
+    latest = anchor - piece * PIECE
+    earliest = latest - PIECE + 1
+    common = text.ranks(latest, earliest + LENGTH - latest) + piece.astype(np.uint64)
+    first, last = np.maximum(first, earliest), np.minimum(last, latest)
+    whole = text.ranks(first, last + LENGTH - first) + (anchor - first).astype(np.uint64)
+    return first, last, anchor, common.view(np.int64), whole.view(np.int64)
 
 
 def _window_ranks(text: PrefixHashes, first, last, anchor):
@@ -179,17 +161,18 @@ def _cut_texts(found: DataFrame, with_text: bool) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, runs, starts in zip(*batch.columns):
+            for doc_id, text, runs, pieces, starts in zip(*batch.columns):
                 text, windows = text.as_py(), np.array(starts.values if starts.is_valid else [], np.int64)
-                first = np.append(np.array(runs.values.field(0)), windows)
-                last = np.append(np.array(runs.values.field(1)), windows)
+                whole = [part.values for part in (runs, pieces) if part.is_valid]
+                first = np.concatenate([*(np.array(part.field(0)) for part in whole), windows])
+                last = np.concatenate([*(np.array(part.field(1)) for part in whole), windows])
                 removed, spans, kept = cut(text, first, last)
                 rows.append((doc_id.as_py(), len(text), removed, spans, hashlib.sha256(kept).hexdigest(),
                              kept if with_text else None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return found.select("doc_id", "text", "repeated", "starts").mapInArrow(
+    return found.select("doc_id", "text", "repeated", "repeated_pieces", "starts").mapInArrow(
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 
@@ -212,12 +195,16 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         F.when(alone, F.sha2("text", 256)).alias("kept_sha256"), F.when(~alone, F.col("text")).alias("text"),
         "repeated", "open"), "texts-with-runs")
     touched = texts.where("text IS NOT NULL")
-    possible = touched.select("doc_id", "text").join(_possible_windows(touched), "doc_id")
-    windows = stored(_in_texts(possible, "possible", "start bigint, rank bigint", _window_ranks), "window-ranks")
+    pieces = _in_texts(touched, "open", "first bigint, last bigint, anchor bigint, anchor_rank bigint, "
+                       "run_rank bigint", _pieces)
+    pieces = stored(_runs_to_settle(stored(pieces, "run-pieces")).select(
+        "doc_id", F.col("repeated").alias("repeated_pieces"), F.col("open").alias("open_pieces")), "settled-pieces")
+    windows = stored(_in_texts(touched.select("doc_id", "text").join(pieces, "doc_id"), "open_pieces",
+                               "start bigint, rank bigint", _window_ranks), "window-ranks")
     again = windows.groupBy("rank").count().where("count > 1").select("rank")
     starts = windows.join(again, "rank").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     zero = F.lit(0).cast("bigint")
     return texts.where("text IS NULL").select(
         "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), "kept_sha256",
         F.lit(None).cast("binary").alias("kept")).union(
-        _cut_texts(touched.join(starts, "doc_id", "left"), with_text))
+        _cut_texts(touched.join(pieces, "doc_id", "left").join(starts, "doc_id", "left"), with_text))
