@@ -4,9 +4,9 @@ A text is the weighted set of its runs of five words. A run weighs its number of
 occurrences times the mean inverse document frequency of its words. Consistent
 weighted sampling gives each text samples that two texts share with the probability
 of their weighted Jaccard similarity; texts that share all samples of a band meet in
-a bucket. Each bucket compares its members with a few leaders only, so work grows with
-the number of texts, not of pairs, and every comparison computes the true weighted
-Jaccard similarity.
+a bucket. Any two texts of a bucket that other links don't join already are compared by
+their true weighted Jaccard similarity, in groups of bounded size. So a large class of
+copies costs work for each text, and only texts outside of it are compared with all others.
 """
 
 from __future__ import annotations
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 
 from chanalytics.llm.components import components
 from chanalytics.llm.storage import stored
-from chanalytics.llm.text_arrays import Words, mix, slices
+from chanalytics.llm.text_arrays import SLICE_BYTES, Words, mix, slices
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, SAMPLES_PER_BAND = 10, 3
+# Texts and bytes of text in a group, of which one or two are compared at a time.
+GROUP_TEXTS, GROUP_BYTES = 1024, 1 << 22
+# About so many texts of a large bucket stand in each of its groups and join their classes.
+LEADERS = 16
+# Entries of the tables that one comparison works on at a time.
+TABLE_ENTRIES = 1 << 22
 # Words are counted in this many hashed places, a table of fixed size whatever the corpus.
 FREQUENCY_PLACES = 1 << 16
 
@@ -75,22 +81,26 @@ def run_weights(counts: np.ndarray) -> np.ndarray:
     return (1.0 + np.log((counts[-1] + 1.0) / (np.minimum(counts[:-1], counts[-1]) + 1.0))).astype(np.float32)
 
 
-def weighted_runs(texts: list[bytes], idf: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct word runs of lower-case texts: words, then owner, hash and weight of each run."""
+def _sorted_runs(texts: list[bytes], idf: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All word runs of lower-case texts by text and hash: words, owner, hash, mean idf, and where a new run begins."""
     w = Words(texts, _WORD_BYTES)
     hashes = w.hashes()
     runs, first = w.runs(hashes, RUN_WORDS)
     if not len(runs):
-        return w, np.empty(0, np.int64), runs, np.empty(0, np.float32)
+        return w, np.empty(0, np.int64), runs, np.empty(0, np.float32), np.empty(0, np.int64)
     total = np.append(0.0, np.cumsum(idf[_places(hashes)], dtype=np.float64))
     mean = ((total[first + RUN_WORDS] - total[first]) / RUN_WORDS).astype(np.float32)
     owner = w.owner[first]
     order = np.lexsort((runs, owner))
     runs, owner, mean = runs[order], owner[order], mean[order]
     new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))
-    at = np.flatnonzero(new)
-    times = np.diff(np.append(at, len(runs)))
-    return w, owner[at], runs[at], mean[at] * times
+    return w, owner, runs, mean, np.flatnonzero(new)
+
+
+def weighted_runs(texts: list[bytes], idf: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word runs of lower-case texts: words, then owner, hash and weight of each run."""
+    w, owner, runs, mean, at = _sorted_runs(texts, idf)
+    return w, owner[at], runs[at], mean[at] * np.diff(np.append(at, len(runs)))
 
 
 def band_keys(owner: np.ndarray, runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +125,7 @@ def band_keys(owner: np.ndarray, runs: np.ndarray, weight: np.ndarray) -> tuple[
 
 
 def sketch(docs: DataFrame, idf) -> DataFrame:
-    """Per document a digest of its words and its bucket keys (none under five words)."""
+    """Per document its bytes, a digest of its words and its bucket keys (none under five words)."""
 
     def run(batches):
         for batch in batches:
@@ -132,97 +142,149 @@ def sketch(docs: DataFrame, idf) -> DataFrame:
                     own = b" ".join(plain[w.text_start[k]:w.text_start[k + 1] - 1].split())
                     digests.append(hashlib.md5(own or b"\0" + (raw[first + k] or b"")).digest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "words_digest", "bands"])
+                [batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_bytes", "words_digest", "bands"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id bigint, words_digest binary, bands array<bigint>")
+        run, "doc_id bigint, n_bytes bigint, words_digest binary, bands array<bigint>")
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``(bucket, text_id, met)`` for every bucket with several texts.
+    """``(bucket, text_id, n_bytes, size, bytes)`` for every bucket with several texts.
 
-    ``met`` counts the texts met over all buckets. Besides the bucket of each band there
-    is a finer one of two neighbouring bands, for texts that resemble each other but
-    not the centre of a large bucket.
+    ``size`` and ``bytes`` are those of the whole bucket. Of buckets with the same texts only one is listed.
     """
-    keys = F.concat(
-        F.transform("bands", lambda key, i: F.xxhash64(i, key)),
-        F.transform("bands", lambda key, i: F.xxhash64(i, key, F.element_at("bands", (i + 1) % BANDS + 1))))
-    members = texts.select("text_id", F.explode(keys).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "bucket"), "bucket-members")
-    return stored(shared.join(shared.groupBy("text_id").agg(F.sum("size").alias("met")), "text_id").select(
-        "bucket", "text_id", "met"), "shared-buckets")
-
-
-def similarities(texts_a: list[bytes], texts_b: list[bytes], idf: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of lower-case texts."""
-    out = np.zeros(len(texts_a))
-    for first, last in slices([a + b for a, b in zip(texts_a, texts_b)]):
-        sides, sums = [], 0.0
-        for texts in (texts_a, texts_b):
-            _, owner, runs, weight = weighted_runs(texts[first:last], idf)
-            sides.append((owner, mix(runs + owner.astype(np.uint64)), weight))
-            sums = sums + np.bincount(owner, weight, last - first)
-        _, at_a, at_b = np.intersect1d(sides[0][1], sides[1][1], assume_unique=True, return_indices=True)
-        both = np.bincount(sides[0][0][at_a], np.minimum(sides[0][2][at_a], sides[1][2][at_b]), last - first)
-        out[first:last] = both / np.maximum(sums - both, 1e-9)
-    return out
-
-
-def _compare(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
-    """``(a, b, similarity)`` of pairs of text ids."""
+    keys = F.transform("bands", lambda key, i: F.xxhash64(i, key))
+    members = texts.select("text_id", "n_bytes", F.explode(keys).alias("bucket"))
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.sum("n_bytes").alias("bytes"), F.bit_xor(F.xxhash64("text_id")).alias("who"))
+    distinct = sizes.where("size > 1").groupBy("size", "bytes", "who").agg(F.min("bucket").alias("bucket")).drop("who")
+    return stored(members.join(distinct, "bucket"), "shared-buckets")
+
+
+def near_texts(owner: np.ndarray, keys: np.ndarray, weight: np.ndarray, n_texts: int, threshold: float) -> np.ndarray:
+    """For every two of ``n_texts`` texts whether their weighted Jaccard similarity reaches ``threshold``.
+
+    A text is a set of keys, which weigh the same in all texts.
+    """
+    total = np.bincount(owner, weight, n_texts)
+    order = np.argsort(keys, kind="stable")
+    keys, owner, weight = keys[order], owner[order], weight[order]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    count = np.diff(np.append(start, len(keys)))
+    # Keys that the same texts hold count as one key with their weight together.
+    holders = np.add.reduceat(mix(np.arange(1, n_texts + 1, dtype=np.uint64))[owner], start)
+    start, count, holders = start[count > 1], count[count > 1], holders[count > 1]
+    _, example, which = np.unique(holders, return_index=True, return_inverse=True)
+    together = np.bincount(which, weight[start], len(example))
+    start, count = start[example], count[example]
+    both = np.zeros((n_texts, n_texts))
+    width = max(1, TABLE_ENTRIES // n_texts)
+    for k in range(0, len(start), width):
+        first, times = start[k:k + width], count[k:k + width]
+        column = np.repeat(np.arange(len(first)), times)
+        place = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        holds = np.zeros((n_texts, len(first)))
+        holds[owner[place], column] = 1
+        both += (holds * together[k:k + width]) @ holds.T
+    return both >= threshold * np.maximum(total[:, None] + total - both, 1e-9)
+
+
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links (first text, other text) that join all texts which ``near`` joins, directly or through others."""
+    links, waiting = [], np.ones(len(near), bool)
+    for first in range(len(near)):
+        reached = np.array([first]) if waiting[first] else []
+        waiting[first] = False
+        while len(reached):
+            reached = np.flatnonzero(near[reached].any(axis=0) & waiting)
+            waiting[reached] = False
+            links += [(first, other) for other in reached.tolist()]
+    return links
+
+
+def _links(groups: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
+    """Compare all texts of each group (group, text_id); returns links (a, b) that join the similar ones."""
+
+    def compare(rows):
+        names, ids, raw = zip(*rows)
+        parts = []
+        for first, last in slices(raw):
+            _, owner, runs, mean, at = _sorted_runs(_lower(raw[first:last]), idf.value)
+            # Each further occurrence of a run in a text is a key of its own.
+            again = np.arange(len(runs)) - np.repeat(at, np.diff(np.append(at, len(runs))))
+            parts.append((owner + first, mix(runs + mix(again.astype(np.uint64))), mean))
+        owner, keys, weight = map(np.concatenate, zip(*parts))
+        edges = [0, *(k for k in range(1, len(names)) if names[k] != names[k - 1]), len(names)]
+        places = np.searchsorted(owner, edges)
+        found = []
+        for first, last, lo, hi in zip(edges, edges[1:], places, places[1:]):
+            if hi > lo:
+                near = near_texts(owner[lo:hi] - first, keys[lo:hi], weight[lo:hi], last - first, threshold)
+                found += [(ids[first + a], ids[first + b]) for a, b in spanning_links(near)]
+        a, b = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def run(batches):
+        rows, size = [], 0
         for batch in batches:
-            same = similarities(_lower(batch.column(2).to_pylist()), _lower(batch.column(3).to_pylist()), idf.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(same)], ["a", "b", "similarity"])
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if size > SLICE_BYTES and row[0] != rows[-1][0]:
+                    yield compare(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row[2])
+        if rows:
+            yield compare(rows)
 
-    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, similarity double"))
+    return stored(groups.join(texts, "text_id").select("group", "text_id", "text").repartition("group")
+                  .sortWithinPartitions("group").mapInArrow(run, "a bigint, b bigint"), "similar-texts")
 
 
-def _leaders(members: DataFrame, by: str) -> DataFrame:
-    return members.groupBy("bucket").agg(F.max(F.struct(by, "text_id")).alias("top")).select(
-        "bucket", F.col("top.text_id").alias("leader"))
+def _n_groups(size, n_bytes):
+    """Groups to deal ``size`` texts into."""
+    return F.least(size, F.greatest(F.ceil(size / GROUP_TEXTS), F.ceil(n_bytes / GROUP_BYTES))).cast("bigint")
 
 
 def verified_links(shared: DataFrame, docs: DataFrame, idf, threshold: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of texts whose weighted Jaccard similarity reaches ``threshold``.
+    """Links (a, b) that join all texts of a bucket whose weighted Jaccard similarity reaches ``threshold``.
 
-    Each bucket compares its texts with one leader, first the text that met most others.
-    Texts unlike it are compared again: with the text closest to that leader, which
-    among edited copies lies nearer to their origin, and with a leader of their own. A
-    bucket is done when a round links none of its texts.
+    A small bucket is one group, compared completely. A large one is dealt into groups, and
+    some leaders stand in all of them, so that its largest class comes together. Then
+    every text outside that class is compared with all texts of the bucket.
     """
     # The number of needed ids grows with the corpus, so they are never broadcast.
-    needed = shared.select(F.col("text_id").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                   .join(needed.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    waiting, leaders, links = shared, _leaders(shared, "met"), None
-    while True:
-        tried = stored(waiting.join(leaders, "bucket").where("text_id <> leader").select(
-            "bucket", "text_id", "met", F.least("text_id", "leader").alias("a"),
-            F.greatest("text_id", "leader").alias("b")), "compared-texts")
-        compared = stored(_compare(tried.select("a", "b").distinct(), texts, idf), "similarities")
-        found = compared.where(F.col("similarity") >= threshold).select("a", "b")
-        links = found if links is None else links.union(found)
-        scored = stored(tried.join(compared, ["a", "b"]).groupBy("bucket", "text_id", "met").agg(
-            F.max("similarity").alias("similarity")), "scored-texts")
-        linked = F.col("similarity") >= threshold
-        active = scored.groupBy("bucket").agg(F.max(linked).alias("some"), F.min(linked).alias("all")).where(
-            "NOT all").select("bucket", "some")
-        # A bucket whose first leader resembles no other text still gets one more round.
-        first = waiting is shared
-        active = active if first else active.where("some")
-        waiting = stored(scored.where(~linked).join(active.select("bucket"), "bucket").select(
-            "bucket", "text_id", "met"), "waiting-texts")
-        if waiting.isEmpty():
-            return links
-        leaders = _leaders(scored, "similarity").union(_leaders(waiting, "met")).distinct()
+    needed = shared.select("text_id").distinct()
+    texts = stored(docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("binary").alias("text"))
+                   .join(needed.hint("merge"), "text_id").dropDuplicates(["text_id"]), "candidate-texts")
+    draw = F.xxhash64("bucket", "text_id")
+    dealt = shared.withColumn("n_groups", _n_groups(F.col("size"), F.col("bytes")))
+    leads = (F.col("n_groups") > 1) & (F.pmod(F.xxhash64("text_id", "bucket"), F.col("size")) < LEADERS)
+    numbers = F.when(leads, F.sequence(F.lit(0).cast("bigint"), F.col("n_groups") - 1)).otherwise(
+        F.array(F.pmod(draw, F.col("n_groups"))))
+    links = _links(dealt.select("text_id", "bucket", F.explode(numbers).alias("number")).select(
+        "text_id", F.xxhash64("bucket", "number").alias("group")), texts, idf, threshold)
+    large = dealt.where("n_groups > 1").select("bucket", "text_id", "n_bytes")
+    if large.isEmpty():
+        return links
+
+    classes = components(links)
+    large = stored(large.join(classes, large["text_id"] == classes["node"], "left").select(
+        "bucket", "text_id", "n_bytes", F.coalesce("component", "text_id").alias("class")), "large-buckets")
+    sizes = (large.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "bytes", "class")).alias("main"), F.sum("n").alias("n"),
+                                    F.sum("bytes").alias("bytes")).where("n > main.n")
+             .select("bucket", F.col("main.class").alias("main"),
+                     _n_groups(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("n_others"),
+                     _n_groups(F.col("main.n"), F.col("main.bytes")).alias("n_main")))
+    # The other texts have the first numbers; two groups meet unless both are of the main class.
+    number = F.when(F.col("class") == F.col("main"), F.col("n_others") + F.pmod(draw, F.col("n_main"))).otherwise(
+        F.pmod(draw, F.col("n_others")))
+    meets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_others") + F.col("n_main") - 1)).alias("other")
+    pairs = (large.join(sizes, "bucket").select("bucket", "text_id", "n_others", number.alias("number"), meets)
+             .where("number <> other AND least(number, other) < n_others"))
+    return links.union(_links(pairs.select("text_id", F.xxhash64(
+        "bucket", F.least("number", "other"), F.greatest("number", "other")).alias("group")), texts, idf, threshold))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -234,7 +296,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     idf = docs.sparkSession.sparkContext.broadcast(run_weights(word_frequencies(docs)))
     sketched = stored(sketch(docs, idf), "sketches")
-    texts = sketched.groupBy("words_digest").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"))
+    texts = sketched.groupBy("words_digest").agg(
+        F.min("doc_id").alias("text_id"), F.max("n_bytes").alias("n_bytes"), F.first("bands").alias("bands"))
     links = verified_links(shared_buckets(texts.where("text_id IS NOT NULL")), docs, idf)
     classes = components(links)
     named = texts.join(classes, texts["text_id"] == classes["node"], "left").select(

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from chanalytics.llm import mixing, repeated_passages
+from chanalytics.llm import mixing, near_duplicates, repeated_passages
 from chanalytics.llm.components import components
 from chanalytics.llm.near_duplicates import duplicate_classes
 
@@ -53,6 +53,20 @@ def test_copies_with_small_edits_share_a_class(spark):
     assert classes[None] == 0
 
 
+@pytest.mark.parametrize("group_texts", [1024, 50])
+def test_copies_among_texts_with_the_same_boilerplate_are_found(spark, monkeypatch, group_texts):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
+    rng = random.Random(8)
+    boilerplate = prose(rng, 270)
+    own = [[f"own{k}x{i}" for i in range(9)] for k in range(600)]
+    # Every third text has a copy with other words at its end; different texts are under 0.8 alike.
+    copies = {600 + k: k * 3 for k in range(200)}
+    texts = [" ".join([boilerplate, *words]) for words in own]
+    texts += [" ".join([boilerplate, *own[k][:-2], f"new{k}", f"end{k}"]) for k in copies.values()]
+    got = dict(tuple(r) for r in duplicate_classes(documents(spark, enumerate(texts))).collect())
+    assert got == {k: copies.get(k, k) for k in range(800)}
+
+
 def test_no_documents_have_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).count() == 0
 
