@@ -2,8 +2,9 @@
 
 Parser events cut a page into lines, one per block element. A line's density is its
 text length per tag; smoothed over neighbouring lines, it separates running text from
-menus and captions. The element that holds most of the dense lines is the content
-region, and all its lines belong to the text, short ones included. Elements that
+menus and captions. The article or main element with most of the dense lines is the content
+region, or else the innermost container with nearly all of them, and all its lines
+belong to the text, short ones included. Elements that
 never hold an article's own text are left out from the start.
 """
 
@@ -21,6 +22,8 @@ SILENT = frozenset("script style noscript template head iframe object svg canvas
 FURNITURE = frozenset("nav footer aside form button select textarea menu dialog".split())
 CONTENT = frozenset("article main".split())
 CONTAINERS = frozenset("div section article main header body table td ul ol dl figure blockquote".split())
+# Parts of a text that never stand for all of it, however long they are.
+PARTS = frozenset("ul ol dl table td figure blockquote".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre figcaption hr address caption center option "
                    "legend fieldset details summary title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -129,13 +132,16 @@ def page_text(html: str | None) -> str:
             total += len(text)
             for element in path:
                 weight[element] = weight.get(element, 0) + len(text)
-    # The innermost element with most of the dense text; an article or main element is never split.
-    region = None
+    # An article or main element is never split. Containers with nearly all dense text lie in each other.
+    region, whole = None, True
     for element in sorted(weight):
-        if 2 * weight[element] > total:
+        name = parser.names[element]
+        if name in CONTENT and 2 * weight[element] > total:
             region = element
-            if parser.names[element] in CONTENT:
-                break
+            break
+        if 10 * weight[element] >= 9 * total:
+            whole = whole and name not in PARTS
+            region = element if whole else region
     return "\n".join(text for text, _, path in lines if region is None or region in path)
 
 
