@@ -17,28 +17,49 @@ from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in ``dropped``; documents without an id stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(),
-                     docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a key of its own for each row, and the same rows with that key as their ``doc_id``.
+
+    Document ids may repeat or be missing, so texts are judged and dropped by the key. It is
+    stored, since numbers given to rows anew might differ.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    return keyed, keyed.drop("doc_id").withColumnRenamed("_row", "doc_id")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` less the rows whose key is a ``doc_id`` of ``dropped``, and without the key."""
+    return keyed.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("_row") == F.col("_dropped"),
+                      "left_anti").drop("_row")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality rules judge bad."""
-    judged = quality_rules.judge(stored(quality_rules.measure(docs), "text-quality"))
-    return _without(docs, judged.where("NOT kept"))
+    keyed, rows = _with_keys(docs)
+    judged = quality_rules.judge(stored(quality_rules.measure(rows), "text-quality"))
+    return _without(keyed, judged.where("NOT kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate texts keep the one with the smallest id."""
-    return _without(docs, duplicate_classes(docs).where("doc_id <> class_id"))
+    """Of near-duplicate texts keep one row, that with the smallest id."""
+    keyed, rows = _with_keys(docs)
+    classes = stored(duplicate_classes(rows).withColumnRenamed("doc_id", "_member"), "duplicate-classes")
+    # Only classes of several rows are looked into.
+    several = classes.where("_member <> class_id").select("class_id").distinct()
+    members = stored(classes.join(several, "class_id").join(
+        keyed.select("_row", "doc_id"), F.col("_member") == F.col("_row")).select(
+        "class_id", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("place")), "duplicates")
+    first = members.groupBy("class_id").agg(F.min("place").alias("first"))
+    return _without(keyed, members.join(first, "class_id").where("place._row <> first._row").select(
+        F.col("place._row").alias("doc_id")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of which a twentieth or more stands in benchmark items."""
-    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    keyed, rows = _with_keys(docs)
+    found = decontaminate.find_passages(rows, read_table(spark, sf_dir, "benchmark"))
     contaminated = decontaminate.is_contaminated(decontaminate.count_hit_words(), F.col("n_words"))
-    return _without(docs, found.where(contaminated))
+    return _without(keyed, found.where(contaminated))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,17 @@ def test_odd_documents_pass_every_stage(spark, sf_small):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, sf_small).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_filtered(spark, sf_small):
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    good = "the quick brown fox and the lazy dog sat on a log by the river with some friends who came from far away to see it"
+    docs = spark.createDataFrame([(7, good), (7, good), (None, good), (None, "# $ %"), (7, "# $ %"), (None, item), (7, item)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, sf_small)
+    assert kept.where("text = '# $ %'").count() == 0 and kept.where(kept["text"] == good).count() == 3
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf_small)
+    assert sorted(map(tuple, kept.where(kept["text"] == good).collect())) == [(7, good)]
+    assert kept.count() == 3
+    kept = corpus_pipeline.drop_benchmark_texts(spark, docs, sf_small)
+    assert kept.where(kept["text"] == item).count() == 0 and kept.count() == 5
