@@ -11,6 +11,7 @@ never hold an article's own text are left out from the start.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,6 +27,22 @@ CONTAINERS = frozenset("div section article main header body table td ul ol dl f
 PARTS = frozenset("ul ol dl table td figure blockquote".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre figcaption hr address caption center option "
                    "legend fieldset details summary title".split())
+HEAD = frozenset("html head base link meta title style script noscript template".split())
+# End tags that may be left out: which open elements a start tag ends, and the elements it doesn't look beyond.
+_ENDS_P = ("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+           "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul").split()
+_ITEM_LIMITS = (CONTAINERS | FURNITURE | SILENT) - {"div"}
+_GROUPS = frozenset("thead tbody tfoot".split())
+_CELLS = frozenset("td th".split())
+IMPLIED_ENDS = [
+    (frozenset(["body"]), frozenset(["head"]), frozenset()),
+    (frozenset(["li"]), frozenset(["li"]), _ITEM_LIMITS),
+    (frozenset(["dt", "dd"]), frozenset(["dt", "dd"]), _ITEM_LIMITS),
+    (_CELLS, _CELLS, frozenset(["table"])),
+    (frozenset(["tr"]), _CELLS | {"tr"}, frozenset(["table"])),
+    (_GROUPS, _CELLS | _GROUPS | {"tr"}, frozenset(["table"])),
+    (frozenset(_ENDS_P), frozenset(["p"]), frozenset("button object template table td th caption".split())),
+]
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class names or ids that mark notices, adverts, side bars and reader comments. They
 # begin or end a name: "side-bar", "site-footer", but not "has-sidebar" or "content-sidebar-wrap".
@@ -42,7 +59,9 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self._open: list[tuple[str, bool]] = []
+        # Open elements: name, whether it hides its text, and the path around it.
+        self._open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self._n_open: Counter[str] = Counter()
         self._path: tuple[int, ...] = ()
         self._hidden = 0
         self._text: list[str] = []
@@ -57,7 +76,30 @@ class _Lines(HTMLParser):
             self._text = []
         self._tags = 0
 
+    def _close_from(self, depth: int):
+        self._end_line()
+        self._hidden -= sum(hides for _, hides, _ in self._open[depth:])
+        self._n_open.subtract(name for name, _, _ in self._open[depth:])
+        self._path = self._open[depth][2]
+        del self._open[depth:]
+
+    def _close_implied(self, tag: str):
+        """End the open elements whose end tags may be left out before ``tag``."""
+        if self._open and self._open[-1][0] == "head" and tag not in HEAD:
+            self._close_from(len(self._open) - 1)
+        for tags, ended, limits in IMPLIED_ENDS:
+            if tag in tags and any(self._n_open[name] for name in ended):
+                outermost = None
+                for depth in range(len(self._open) - 1, -1, -1):
+                    if self._open[depth][0] in ended:
+                        outermost = depth
+                    elif self._open[depth][0] in limits:
+                        break
+                if outermost is not None:
+                    self._close_from(outermost)
+
     def handle_starttag(self, tag, attrs):
+        self._close_implied(tag)
         self._tags += 1
         if tag == "br":
             self.handle_data(" ")
@@ -69,14 +111,16 @@ class _Lines(HTMLParser):
                 value and name in ("class", "id", "role") and MARKED.search(value) for name, value in attrs))
         if is_container or hides or tag in BLOCKS:
             self._end_line()
-        if is_container or hides:
-            self._open.append((tag, hides))
+        if tag != "hr" and (is_container or hides or tag in BLOCKS):
+            self._open.append((tag, hides, self._path))
+            self._n_open[tag] += 1
             self._hidden += hides
+        if is_container or hides:
             self._path += (len(self.names),)
             self.names.append(tag)
 
     def _inside_content(self) -> bool:
-        return any(tag in CONTENT for tag, _ in self._open)
+        return any(self._n_open[tag] for tag in CONTENT)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -89,10 +133,7 @@ class _Lines(HTMLParser):
             self._end_line()
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
-                self._end_line()
-                self._hidden -= sum(hides for _, hides in self._open[depth:])
-                del self._open[depth:]
-                self._path = self._path[:depth]
+                self._close_from(depth)
                 break
             if self._open[depth][0] in CONTENT:
                 break
