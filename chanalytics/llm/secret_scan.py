@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -23,9 +24,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r":=|=>|[=:]")
-_NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["'\]]{0,2}[ \t]{0,20}$""", re.ASCII)
-_LITERAL = re.compile(r"""[ \t]{0,20}(?:"((?:[^"\\\n]|\\.){1,4096})"|'((?:[^'\\\n]|\\.){1,4096})'"""
-                      r"""|([^\s"'`,;(){}\[\]<>]{1,4096}))""")
+_NAME_CHARACTERS = string.ascii_letters + string.digits + "_.-"
+# Possessive quantifiers read a literal of any length in one pass.
+_LITERAL = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)'"""
+                      r"""|([^\s"'`,;(){}\[\]<>]++))""")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*", re.ASCII)
 
 # Parts of names that hold secrets, with their weight.
@@ -52,6 +54,14 @@ def literal_weight(value: str) -> float:
     return min(1.0, entropy * len(value) / 48)
 
 
+def _name_at_end(text: str) -> str:
+    """The name that ends ``text``, before up to two quotes or brackets, blanks and a line end; empty if there is none."""
+    text = text.removesuffix("\n").rstrip(" \t")
+    for _ in range(2):
+        text = text[:-1] if text.endswith(('"', "'", "]")) else text
+    return text[len(text.rstrip(_NAME_CHARACTERS)):].lstrip(string.digits + ".-")
+
+
 def assigned_secrets(text: str, threshold: float = 0.4) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     values: dict[str, tuple[int, int]] = {}
@@ -59,8 +69,8 @@ def assigned_secrets(text: str, threshold: float = 0.4) -> list[tuple[int, int]]
     for op in _OPERATOR.finditer(text):
         if op.start() < at:
             continue
-        left = max(at, op.start() - 102)
-        name = _NAME_BEFORE.search(text[left:op.start()])
+        # No name holds an operator, so each stretch of text is searched for a name only once.
+        name, at = _name_at_end(text[at:op.start()]), op.end()
         right = name and _LITERAL.match(text, op.end())
         if not right:
             continue
@@ -68,8 +78,8 @@ def assigned_secrets(text: str, threshold: float = 0.4) -> list[tuple[int, int]]
         value = text[span[0]:span[1]]
         if right.lastindex == 3 and _IDENTIFIER.fullmatch(value) and value in values:
             span = values[value]
-        values[name[1]] = span
-        if name_weight(name[1]) * literal_weight(text[span[0]:span[1]]) >= threshold:
+        values[name] = span
+        if name_weight(name) * literal_weight(text[span[0]:span[1]]) >= threshold:
             found.add(span)
     return sorted(found)
 
