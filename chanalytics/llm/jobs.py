@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanalytics.llm import (decontaminate, main_text, mixing, personal_data, quality_rules, secret_scan,
-                             token_shards, warc)
+from chanalytics.llm import (decontaminate, fill_in_middle, main_text, mixing, personal_data, quality_rules,
+                             secret_scan, token_shards, warc)
+from chanalytics.llm.collocations import find_collocations
 from chanalytics.llm.near_duplicates import duplicate_classes
+from chanalytics.llm.packing import pack_documents
 from chanalytics.llm.repeated_passages import remove_repeated
 from chanalytics.llm.storage import new_folder, stored
 from chanalytics.sources.tables import read_table
@@ -86,3 +88,22 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     shards = token_shards.write_token_shards(
         read_table(spark, sf_dir, "documents"), tokenizer_file(), new_folder(spark, "token-shards"))
     return token_shards.read_token_shards(shards)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the token ids of each document stand among as few sequences of 1024 ids as possible."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file()).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return find_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    texts = fill_in_middle.transform(read_table(spark, sf_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
