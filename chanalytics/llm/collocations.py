@@ -31,6 +31,9 @@ NO_LANGUAGE = "und"
 # Places of the semi-join's bit table (8 MB); a larger table lets fewer infrequent phrases through.
 FILTER_BITS = 1 << 26
 
+# Occurrences that a task works on at a time; a longer text is taken whole.
+SLICE_OCCURRENCES = 1 << 18
+
 _MARK = b"."
 _PLAIN = bytes(ord(_MARK) if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
 _OCCURRENCES = "lang string, place array<int>, phrase array<string>"
@@ -42,6 +45,14 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).replace(_MARK, b" . ").split()
 
 
+def _slices(batch: pa.RecordBatch, sizes: np.ndarray):
+    """Parts of a batch that hold about ``SLICE_OCCURRENCES`` by the given sizes of its rows."""
+    part = np.cumsum(sizes) // SLICE_OCCURRENCES
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(sizes)]
+    for first, last in zip(edges, edges[1:]):
+        yield batch.slice(first, last - first)
+
+
 def _relation(lang: pa.Array, owner: np.ndarray, place: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
     """One row per document that has occurrences."""
     start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
@@ -56,14 +67,16 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = [words(text.as_py()) for text in batch.column(1)]
-            count = np.array([len(f) for f in found], np.int64)
-            tokens = pa.array([word for text in found for word in text], pa.binary()).cast(pa.string())
-            owner = np.repeat(np.arange(len(found)), count)
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(count) - count, count)
-            is_word = pc.not_equal(tokens, _MARK.decode())
-            kept = np.asarray(is_word)
-            yield _relation(batch.column(0), owner[kept], place[kept], tokens.filter(is_word))
+            # About six bytes make a word.
+            for part in _slices(batch, np.asarray(pc.binary_length(batch.column(1))) // 6):
+                found = [words(text.as_py()) for text in part.column(1)]
+                count = np.array([len(f) for f in found], np.int64)
+                tokens = pa.array([word for text in found for word in text], pa.binary()).cast(pa.string())
+                owner = np.repeat(np.arange(len(found)), count)
+                place = np.arange(len(tokens)) - np.repeat(np.cumsum(count) - count, count)
+                is_word = pc.not_equal(tokens, _MARK.decode())
+                kept = np.asarray(is_word)
+                yield _relation(part.column(0), owner[kept], place[kept], tokens.filter(is_word))
 
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(run, _OCCURRENCES)
@@ -96,19 +109,23 @@ def longer_phrases(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Occurrences of phrases one word longer, both of whose parts are among the ``frequent`` phrases."""
     bits = occurrences.sparkSession.sparkContext.broadcast(_bit_table(frequent))
 
+    def extend(part):
+        places, phrases = part.column(1), part.column(2).flatten().dictionary_encode()
+        distinct, which = phrases.dictionary, np.asarray(phrases.indices)
+        owner = np.repeat(np.arange(len(part)), np.asarray(places.value_lengths()))
+        kept = _may_be_frequent(distinct, bits.value)[which]
+        owner, place, which = owner[kept], np.asarray(places.flatten())[kept], which[kept]
+        # Both sides are sorted, so the occurrence at the next place can only be the next row.
+        meets = np.flatnonzero((owner[1:] == owner[:-1]) & (place[1:] == place[:-1] + 1))
+        last_words = pc.replace_substring_regex(distinct, r"(?s)^.* ", "")
+        joined = pc.binary_join_element_wise(
+            distinct.take(pa.array(which[meets])), last_words.take(pa.array(which[meets + 1])), " ")
+        return _relation(part.column(0), owner[meets], place[meets], joined)
+
     def run(batches):
         for batch in batches:
-            places, phrases = batch.column(1), batch.column(2).flatten().dictionary_encode()
-            distinct, which = phrases.dictionary, np.asarray(phrases.indices)
-            owner = np.repeat(np.arange(len(batch)), np.asarray(places.value_lengths()))
-            kept = _may_be_frequent(distinct, bits.value)[which]
-            owner, place, which = owner[kept], np.asarray(places.flatten())[kept], which[kept]
-            # Both sides are sorted, so the occurrence at the next place can only be the next row.
-            meets = np.flatnonzero((owner[1:] == owner[:-1]) & (place[1:] == place[:-1] + 1))
-            last_words = pc.replace_substring_regex(distinct, r"(?s)^.* ", "")
-            joined = pc.binary_join_element_wise(
-                distinct.take(pa.array(which[meets])), last_words.take(pa.array(which[meets + 1])), " ")
-            yield _relation(batch.column(0), owner[meets], place[meets], joined)
+            for part in _slices(batch, np.asarray(batch.column(1).value_lengths())):
+                yield extend(part)
 
     return occurrences.mapInArrow(run, _OCCURRENCES)
 
