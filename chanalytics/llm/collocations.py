@@ -33,6 +33,8 @@ FILTER_BITS = 1 << 26
 
 # Occurrences that a task works on at a time; a longer text is taken whole.
 SLICE_OCCURRENCES = 1 << 18
+# Documents that a task receives at a time.
+ARROW_ROWS = 500
 
 _MARK = b"."
 _PLAIN = bytes(ord(_MARK) if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
@@ -139,12 +141,12 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     ``covered_percent`` of their occurrences contains are left out. ``n`` counts the language's
     words. Null texts count as empty, and a text counts as often as it stands in ``docs``.
     """
-    occurrences = stored(word_occurrences(docs), "word-occurrences")
+    occurrences = stored(word_occurrences(docs), "word-occurrences", ARROW_ROWS)
     totals = stored(occurrences.groupBy("lang").agg(F.sum(F.size("place")).alias("total")), "word-totals")
     counts = stored(count_phrases(occurrences, min_count), "phrase-counts")
     by_length = [counts]
     for _ in range(2, max_words + 1):
-        longer = stored(longer_phrases(occurrences, counts), "phrase-occurrences")
+        longer = stored(longer_phrases(occurrences, counts), "phrase-occurrences", ARROW_ROWS)
         discard(occurrences)
         occurrences, counts = longer, stored(count_phrases(longer, min_count), "phrase-counts")
         by_length.append(counts)

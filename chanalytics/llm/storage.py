@@ -18,30 +18,38 @@ from pyspark.sql import DataFrame, SparkSession
 from chanalytics.session import scratch_path
 
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Where each table that ``stored`` wrote lies.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession):
-    """Remove shuffle files as soon as their query has ended: nobody reads them once its table is written."""
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the queries inside, as they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder once and read it back, which cuts its lineage."""
+def stored(df: DataFrame, name: str, arrow_rows: int | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it back, which cuts its lineage.
+
+    ``arrow_rows`` is for wide rows: so many at a time go to Python, which bounds the memory of a task.
+    """
     spark = df.sparkSession
     path = f"{scratch_path(spark, name)}-{uuid.uuid4().hex[:8]}"
-    with _shuffles_freed(spark):
+    # Nobody reads the shuffle files of the query again once its table is written.
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if arrow_rows:
+        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(arrow_rows)
+    with _settings(spark, settings):
         df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
