@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanalytics.llm.text_arrays import Words, per_text, slices
@@ -98,38 +98,41 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Per document its id and ``FEATURES``; a null text counts as empty."""
+def measure(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per document the column ``key`` and ``FEATURES``; a null text counts as empty."""
 
-    def run(batches):
-        for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            table = text_features(texts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(table[:, k]) for k in range(len(FEATURES)))],
-                ["doc_id", *FEATURES])
+    @F.arrow_udf("struct<" + ", ".join(f"{name}: bigint" for name in FEATURES) + ">")
+    def figures(text: pa.Array) -> pa.Array:
+        table = text_features([t or b"" for t in text.to_pylist()])
+        return pa.StructArray.from_arrays([pa.array(column) for column in table.T], FEATURES)
 
-    schema = ", ".join(["doc_id bigint", *(f"{name} bigint" for name in FEATURES)])
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    return docs.select(key, figures(F.col("text").cast("binary")).alias("figures")).select(key, "figures.*")
 
 
-def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _votes() -> Column:
+    return F.concat_ws(",", *(F.expr(rule).cast("string") for rule in RULES.values()))
+
+
+def learn_votes(measured: DataFrame) -> DataFrame:
+    """``(votes, p_good)``: for each pattern of votes the probability that such a text is good."""
+    counted = measured.groupBy(_votes().alias("votes")).count().collect()
+    rows = []
+    if counted:
+        votes = np.array([[int(v) for v in row["votes"].split(",")] for row in counted])
+        p_good = fit_votes(votes, np.array([row["count"] for row in counted], float))
+        rows = [(row["votes"], float(p)) for row, p in zip(counted, p_good)]
+    return measured.sparkSession.createDataFrame(rows, "votes string, p_good double")
+
+
+def judge(measured: DataFrame, threshold: float = 0.5, learned: DataFrame | None = None) -> DataFrame:
     """Add ``base_failed``, ``p_good`` and ``kept`` to measured documents.
 
     Texts under 20 words, or with over 30 % of their words in repeated 8-word
     windows, fail outright; others are kept if ``p_good`` reaches ``threshold``.
-    ``measured`` is read twice, so pass a stored table.
+    Without ``learned`` votes, ``measured`` is read twice, so pass a stored table.
     """
-    spark = measured.sparkSession
-    pattern = F.concat_ws(",", *(F.expr(rule).cast("string") for rule in RULES.values()))
-    with_votes = measured.withColumn("votes", pattern)
-    counted = with_votes.groupBy("votes").count().collect()
-    if counted:
-        votes = np.array([[int(v) for v in row["votes"].split(",")] for row in counted])
-        p_good = fit_votes(votes, np.array([row["count"] for row in counted], float))
-    rows = [(row["votes"], float(p)) for row, p in zip(counted, p_good)] if counted else []
-    table = spark.createDataFrame(rows, "votes string, p_good double")
+    table = learn_votes(measured) if learned is None else learned
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (with_votes.join(F.broadcast(table), "votes", "left").withColumn("base_failed", failed)
+    return (measured.withColumn("votes", _votes()).join(F.broadcast(table), "votes", "left").withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("p_good") >= threshold)))

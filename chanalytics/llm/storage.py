@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanalytics.session import scratch_path
 
-
-# Where each table that ``stored`` wrote lies.
+# Where each table that ``stored`` wrote lies, and lists of the tables written while ``stored_alone`` waits.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_waiting: list[list[DataFrame]] = []
 
 
 @contextmanager
@@ -53,15 +54,31 @@ def stored(df: DataFrame, name: str, arrow_rows: int | None = None) -> DataFrame
         df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
+    for made in _waiting:
+        made.append(table)
     return table
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``stored`` wrote, once nothing that reads them is left to run."""
+    """Delete tables that ``stored`` wrote, once nothing that reads them is left to run; others stay."""
     for table in tables:
-        spark = table.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        if table in _folders:
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then delete the tables that it stored on the way."""
+    on_the_way: list[DataFrame] = []
+    _waiting.append(on_the_way)
+    try:
+        df = make()
+    finally:
+        _waiting.remove(on_the_way)
+    result = stored(df, name)
+    discard(*on_the_way)
+    return result
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -1,7 +1,10 @@
 """The corpus pipeline: every stage's decisions take effect and columns stay."""
 
+import os
+
 import corpus_pipeline
 from chanalytics.llm.storage import stored
+from chanalytics.session import checkpoint_dir
 
 
 def test_stages_hand_on_what_they_keep(spark, sf_small):
@@ -40,3 +43,11 @@ def test_rows_with_repeated_or_missing_ids_are_filtered(spark, sf_small):
     assert kept.count() == 3
     kept = corpus_pipeline.drop_benchmark_texts(spark, docs, sf_small)
     assert kept.where(kept["text"] == item).count() == 0 and kept.count() == 5
+
+
+def test_only_the_token_files_are_left(spark, sf_small):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    result = corpus_pipeline.run(spark, sf_small)
+    left = sorted(name.split("-")[0] + "-" + name.split("-")[1] for name in set(os.listdir(folder)) - before)
+    assert result.count() > 0 and left == ["token-shard", "token-shards"]
