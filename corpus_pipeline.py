@@ -7,42 +7,36 @@ list of documents in the written files.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanalytics.llm import decontaminate, mixing, quality_rules, token_shards
 from chanalytics.llm.jobs import LANGUAGE_SHARES, tokenizer_file
 from chanalytics.llm.near_duplicates import duplicate_classes
-from chanalytics.llm.storage import new_folder, stored
+from chanalytics.llm.storage import discard, new_folder, stored, stored_alone
 from chanalytics.sources.tables import read_table
 
 
-def _with_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with a key of its own for each row, and the same rows with that key as their ``doc_id``.
-
-    Document ids may repeat or be missing, so texts are judged and dropped by the key. It is
-    stored, since numbers given to rows anew might differ.
-    """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    return keyed, keyed.drop("doc_id").withColumnRenamed("_row", "doc_id")
-
-
-def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``keyed`` less the rows whose key is a ``doc_id`` of ``dropped``, and without the key."""
-    return keyed.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("_row") == F.col("_dropped"),
-                      "left_anti").drop("_row")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, each with its row, so that rows are judged and dropped in place."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality rules judge bad."""
-    keyed, rows = _with_keys(docs)
-    judged = quality_rules.judge(stored(quality_rules.measure(rows), "text-quality"))
-    return _without(keyed, judged.where("NOT kept"))
+    # Texts are measured twice, which costs less than storing or shuffling them.
+    learned = quality_rules.learn_votes(quality_rules.measure(docs))
+    judged = quality_rules.judge(quality_rules.measure(_whole_rows(docs), "row"), learned=learned)
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate texts keep one row, that with the smallest id."""
-    keyed, rows = _with_keys(docs)
+    # Ids may repeat or be missing, so rows get a key of their own. It is stored, since numbers given anew might differ.
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    rows = keyed.drop("doc_id").withColumnRenamed("_row", "doc_id")
     classes = stored(duplicate_classes(rows).withColumnRenamed("doc_id", "_member"), "duplicate-classes")
     # Only classes of several rows are looked into.
     several = classes.where("_member <> class_id").select("class_id").distinct()
@@ -50,16 +44,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         keyed.select("_row", "doc_id"), F.col("_member") == F.col("_row")).select(
         "class_id", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("place")), "duplicates")
     first = members.groupBy("class_id").agg(F.min("place").alias("first"))
-    return _without(keyed, members.join(first, "class_id").where("place._row <> first._row").select(
-        F.col("place._row").alias("doc_id")))
+    further = stored(members.join(first, "class_id").where("place._row <> first._row").select(
+        F.col("place._row").alias("_dropped")), "further-copies")
+    return keyed.join(further, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of which a twentieth or more stands in benchmark items."""
-    keyed, rows = _with_keys(docs)
-    found = decontaminate.find_passages(rows, read_table(spark, sf_dir, "benchmark"))
+    found = decontaminate.find_passages(_whole_rows(docs), read_table(spark, sf_dir, "benchmark"), "row")
     contaminated = decontaminate.is_contaminated(decontaminate.count_hit_words(), F.col("n_words"))
-    return _without(keyed, found.where(contaminated))
+    return found.where(~contaminated).select("row.*")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,8 +80,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each result is written and read again."""
+    """All stages over the documents of a folder; each result is written and read again.
+
+    A stage's own tables, and its documents, are deleted once the next result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+        kept = stored_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
+    # The last stage has written its files when it returns.
+    written = STAGES[-1][1](spark, docs, sf_dir)
+    discard(docs)
+    return written
