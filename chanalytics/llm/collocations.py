@@ -33,12 +33,11 @@ FILTER_BITS = 1 << 26
 
 # Occurrences that a task works on at a time; a longer text is taken whole.
 SLICE_OCCURRENCES = 1 << 18
-# Documents that a task receives at a time.
-ARROW_ROWS = 500
 
 _MARK = b"."
 _PLAIN = bytes(ord(_MARK) if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
-_OCCURRENCES = "lang string, place array<int>, phrase array<string>"
+# The places of a document are int32 numbers in one value.
+_OCCURRENCES = "lang string, places binary, phrases array<string>"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -58,10 +57,11 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray):
 def _relation(lang: pa.Array, owner: np.ndarray, place: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
     """One row per document that has occurrences."""
     start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
-    ends = pa.array(np.append(start, len(owner)), pa.int32())
+    ends = np.append(start, len(owner)).astype(np.int32)
+    places = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(4 * ends), pa.py_buffer(place.astype(np.int32))])
     return pa.RecordBatch.from_arrays(
-        [lang.take(pa.array(owner[start])), pa.ListArray.from_arrays(ends, pa.array(place, pa.int32())),
-         pa.ListArray.from_arrays(ends, phrase)], ["lang", "place", "phrase"])
+        [lang.take(pa.array(owner[start])), places, pa.ListArray.from_arrays(pa.array(ends), phrase)],
+        ["lang", "places", "phrases"])
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
 
 def count_phrases(occurrences: DataFrame, min_count: int) -> DataFrame:
     """``(lang, phrase, n)`` of phrases that occur at least ``min_count`` times."""
-    return (occurrences.select("lang", F.explode("phrase").alias("phrase"))
+    return (occurrences.select("lang", F.explode("phrases").alias("phrase"))
             .groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
 
 
@@ -112,11 +112,12 @@ def longer_phrases(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     bits = occurrences.sparkSession.sparkContext.broadcast(_bit_table(frequent))
 
     def extend(part):
-        places, phrases = part.column(1), part.column(2).flatten().dictionary_encode()
+        phrases = part.column(2).flatten().dictionary_encode()
         distinct, which = phrases.dictionary, np.asarray(phrases.indices)
-        owner = np.repeat(np.arange(len(part)), np.asarray(places.value_lengths()))
+        owner = np.repeat(np.arange(len(part)), np.asarray(part.column(2).value_lengths()))
+        place = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int32)
         kept = _may_be_frequent(distinct, bits.value)[which]
-        owner, place, which = owner[kept], np.asarray(places.flatten())[kept], which[kept]
+        owner, place, which = owner[kept], place[kept], which[kept]
         # Both sides are sorted, so the occurrence at the next place can only be the next row.
         meets = np.flatnonzero((owner[1:] == owner[:-1]) & (place[1:] == place[:-1] + 1))
         last_words = pc.replace_substring_regex(distinct, r"(?s)^.* ", "")
@@ -126,7 +127,7 @@ def longer_phrases(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in _slices(batch, np.asarray(batch.column(1).value_lengths())):
+            for part in _slices(batch, np.asarray(batch.column(2).value_lengths())):
                 yield extend(part)
 
     return occurrences.mapInArrow(run, _OCCURRENCES)
@@ -141,12 +142,12 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     ``covered_percent`` of their occurrences contains are left out. ``n`` counts the language's
     words. Null texts count as empty, and a text counts as often as it stands in ``docs``.
     """
-    occurrences = stored(word_occurrences(docs), "word-occurrences", ARROW_ROWS)
-    totals = stored(occurrences.groupBy("lang").agg(F.sum(F.size("place")).alias("total")), "word-totals")
+    occurrences = stored(word_occurrences(docs), "word-occurrences")
+    totals = stored(occurrences.groupBy("lang").agg(F.sum(F.octet_length("places") / 4).cast("bigint").alias("total")), "word-totals")
     counts = stored(count_phrases(occurrences, min_count), "phrase-counts")
     by_length = [counts]
     for _ in range(2, max_words + 1):
-        longer = stored(longer_phrases(occurrences, counts), "phrase-occurrences", ARROW_ROWS)
+        longer = stored(longer_phrases(occurrences, counts), "phrase-occurrences")
         discard(occurrences)
         occurrences, counts = longer, stored(count_phrases(longer, min_count), "phrase-counts")
         by_length.append(counts)

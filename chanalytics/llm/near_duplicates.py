@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanalytics.llm.components import components
-from chanalytics.llm.storage import stored
+from chanalytics.llm.storage import frugal, stored
 from chanalytics.llm.text_arrays import SLICE_BYTES, Words, mix, slices
 
 RUN_WORDS = 5
@@ -68,8 +68,9 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
         place = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts[place])], ["place", "n"])
 
-    rows = (docs.select(F.col("text").cast("binary")).mapInArrow(run, "place bigint, n bigint")
-            .groupBy("place").agg(F.sum("n").alias("n")).collect())
+    with frugal(docs.sparkSession):
+        rows = (docs.select(F.col("text").cast("binary")).mapInArrow(run, "place bigint, n bigint")
+                .groupBy("place").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(FREQUENCY_PLACES + 1, np.int64)
     for row in rows:
         counts[row["place"]] = row["n"]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanalytics.llm.storage import frugal
 from chanalytics.llm.text_arrays import Words, per_text, slices
 from chanalytics.llm.weak_votes import fit_votes
 
@@ -115,7 +116,8 @@ def _votes() -> Column:
 
 def learn_votes(measured: DataFrame) -> DataFrame:
     """``(votes, p_good)``: for each pattern of votes the probability that such a text is good."""
-    counted = measured.groupBy(_votes().alias("votes")).count().collect()
+    with frugal(measured.sparkSession):
+        counted = measured.groupBy(_votes().alias("votes")).count().collect()
     rows = []
     if counted:
         votes = np.array([[int(v) for v in row["votes"].split(",")] for row in counted])

@@ -24,10 +24,16 @@ _waiting: list[list[DataFrame]] = []
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings for the queries inside, as they were afterwards."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+def frugal(spark: SparkSession):
+    """Run the queries inside with less memory and disk; the session's settings are as before afterwards."""
+    settings = {
+        # Whole texts are wide rows, so fewer than usual go to a Python worker at a time.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        # Nobody reads a query's shuffle files once its result is there.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -39,18 +45,11 @@ def _settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, name: str, arrow_rows: int | None = None) -> DataFrame:
-    """Write ``df`` to the shared folder once and read it back, which cuts its lineage.
-
-    ``arrow_rows`` is for wide rows: so many at a time go to Python, which bounds the memory of a task.
-    """
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it back, which cuts its lineage."""
     spark = df.sparkSession
     path = f"{scratch_path(spark, name)}-{uuid.uuid4().hex[:8]}"
-    # Nobody reads the shuffle files of the query again once its table is written.
-    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    if arrow_rows:
-        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(arrow_rows)
-    with _settings(spark, settings):
+    with frugal(spark):
         df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
