@@ -55,6 +55,13 @@ def committed_versions(spark: SparkSession, table_dir: str, prefix: str = "v") -
     return sorted((folder.getName(), folder.toString()) for folder in folders)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of the folders in ``path`` whose names begin with ``prefix``, sorted by name."""
+    fs, p, jvm = _fs(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, f"{prefix}*"))
+    return sorted((status.getPath().getName(), status.getPath().toString()) for status in found or [])
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed version, or None."""
     versions = committed_versions(spark, table_dir)

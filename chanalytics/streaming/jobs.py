@@ -25,6 +25,7 @@ from chanalytics.sources.lake import (
     flatten_messages,
     read_lake_drops,
 )
+from chanalytics.sources.partitions import PartitionedTable
 from chanalytics.sources.tables import committed_versions
 
 
@@ -62,28 +63,52 @@ def appended_rows(spark: SparkSession, target: str, schema, exclude_batch: int |
     return spark.read.schema(schema).parquet(*paths)
 
 
+def known_keys(spark: SparkSession, stored: DataFrame, target: str) -> PartitionedTable:
+    """The keys of all stored and appended posts, kept beside ``target`` in hash partitions."""
+    return PartitionedTable(spark, f"{target.rstrip('/')}-keys", MESSAGE_KEY, stored.select(*MESSAGE_KEY).schema)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.select(*MESSAGE_KEY).dropna()
+
+
+def load_batch(stored: DataFrame, records: DataFrame, target: str, batch_id: int) -> None:
+    """Append the posts of a micro-batch of lake records whose keys are new.
+
+    Only those partitions of the known keys are read that the batch's keys fall in. The
+    keys of the appended rows are added last, taken from what was written: a batch that
+    stopped in between finds its rows committed and adds their keys.
+    """
+    spark, version = records.sparkSession, _batch_prefix(batch_id)
+    schema = stored.select(*RAW_MESSAGE_COLUMNS).schema
+    keys = known_keys(spark, stored, target)
+    if keys.has_version(version):
+        return
+    if not keys.has_version():
+        earlier = appended_rows(spark, target, schema, exclude_batch=batch_id)
+        keys.append(_keyed(stored).unionByName(_keyed(earlier)), _batch_prefix(-1))
+    if batch_id not in committed_batches(spark, target):
+        flat = flatten_messages(records)
+        known = keys.read(keys.touched_by(_keyed(flat)))
+        fresh = insert_new(known, flat, MESSAGE_KEY, LAKE_ORDER)
+        stamp = dt.datetime.now(dt.timezone.utc)
+        write_batch_once(fresh.withColumn("loaded_at", F.lit(stamp)).select(*RAW_MESSAGE_COLUMNS), target, batch_id)
+    written = spark.read.schema(schema).parquet(committed_batches(spark, target)[batch_id])
+    keys.append(_keyed(written), version)
+
+
 def ingest_messages_stream(spark: SparkSession, lake_stream: DataFrame, stored: DataFrame,
                            target: str, checkpoint: str, once: bool = True):
     """Start the incremental message load over a stream of lake record files.
 
     Each micro-batch is flattened, reduced to its first row per key (file,
-    then position), anti-joined with the stored table and with the rows
+    then position), anti-joined with the stored keys and those that
     earlier batches appended, and written once as its own folder: a retried
     batch either finds its output committed or writes a fresh attempt, so no
     key is inserted twice. The stored table itself is never rewritten.
     """
-    schema = stored.select(*RAW_MESSAGE_COLUMNS).schema
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        earlier = appended_rows(session, target, schema, exclude_batch=batch_id)
-        known = stored.select(*MESSAGE_KEY).unionByName(earlier.select(*MESSAGE_KEY))
-        stamp = dt.datetime.now(dt.timezone.utc)
-        fresh = insert_new(known, flatten_messages(batch), MESSAGE_KEY, LAKE_ORDER)
-        out = fresh.withColumn("loaded_at", F.lit(stamp)).select(*RAW_MESSAGE_COLUMNS)
-        write_batch_once(out, target, batch_id)
-
-    writer = lake_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = lake_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: load_batch(stored, batch, target, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
@@ -96,21 +121,14 @@ def ingest_landed_files_stream(spark: SparkSession, landed: DataFrame, stored: D
     reason) in ``rejected_target`` and otherwise left untouched; the records of
     accepted ones are loaded as in ``ingest_messages_stream``.
     """
-    schema = stored.select(*RAW_MESSAGE_COLUMNS).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         checked = classify_lake_files(batch).persist()
         try:
             write_batch_once(checked.filter(F.col("reason").isNotNull()).select("source_file", "reason"),
                              rejected_target, batch_id)
             records = drops_as_lake_rows(read_lake_drops(checked.drop("reason")))
-            earlier = appended_rows(session, target, schema, exclude_batch=batch_id)
-            known = stored.select(*MESSAGE_KEY).unionByName(earlier.select(*MESSAGE_KEY))
-            stamp = dt.datetime.now(dt.timezone.utc)
-            fresh = insert_new(known, flatten_messages(records), MESSAGE_KEY, LAKE_ORDER)
-            write_batch_once(fresh.withColumn("loaded_at", F.lit(stamp)).select(*RAW_MESSAGE_COLUMNS),
-                             target, batch_id)
+            load_batch(stored, records, target, batch_id)
         finally:
             checked.unpersist()
 
@@ -192,29 +210,36 @@ def upsert_detections_stream(spark: SparkSession, csv_stream: DataFrame, stored:
                              table: str, checkpoint: str, once: bool = True):
     """Apply detector output files to the detections table as they arrive.
 
-    Every micro-batch merges its files into the current version and writes a
-    new version for its batch id; readers switch to it once Spark has
-    committed it. A retried batch finds its version committed, or writes a
-    fresh attempt.
+    Every micro-batch merges its files into the hash partitions that their keys fall in and
+    commits a version for its batch id, which shares all other partitions with the one
+    before. A retried batch finds its version committed, or writes a fresh attempt.
     """
-    columns = list(DETECTION_COLUMNS) + ["detected_at"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        latest = current_result(session, table, before=batch_id)
-        base = session.read.parquet(latest) if latest else stored.select(*columns)
+        session, version = batch.sparkSession, _batch_prefix(batch_id)
+        detections = _detections(session, stored, table)
+        if detections.has_version(version):
+            return
+        changes = collapse_detection_files(batch)
+        # The first version takes in the stored rows, so it writes every partition.
+        first = not detections.has_version()
+        touched = None if first else detections.touched_by(changes)
+        base = stored.select(*detections.schema.names) if first else detections.read(touched)
         stamp = dt.datetime.now(dt.timezone.utc)
-        merged = upsert(base.select(*columns), collapse_detection_files(batch), DETECTION_KEY,
-                        ("confidence", "image_category"), "detected_at", stamp)
-        write_batch_once(merged, table, batch_id)
+        merged = upsert(base, changes, DETECTION_KEY, ("confidence", "image_category"), "detected_at", stamp)
+        detections.replace(merged, touched, version)
 
     writer = csv_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
+def _detections(spark: SparkSession, stored: DataFrame, table: str) -> PartitionedTable:
+    schema = stored.select(*DETECTION_COLUMNS, "detected_at").schema
+    return PartitionedTable(spark, table, DETECTION_KEY, schema)
+
+
 def detections_table(spark: SparkSession, stored: DataFrame, table: str) -> DataFrame:
     """The current detections table: the newest committed version, else the stored rows."""
-    latest = current_result(spark, table)
-    columns = list(DETECTION_COLUMNS) + ["detected_at"]
-    return spark.read.parquet(latest).select(*columns) if latest else stored.select(*columns)
+    detections = _detections(spark, stored, table)
+    return detections.read() if detections.has_version() else stored.select(*detections.schema.names)
