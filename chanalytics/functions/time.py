@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?)?$"
 _OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 _NO_SECONDS = r"([T ]\d{2}:\d{2})(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
 
@@ -40,9 +41,9 @@ def as_of_value(as_of=None) -> dt.datetime:
 def parse_instant(text) -> Column:
     """ISO 8601 text to a timestamp; a time without offset is UTC; bad text is null.
 
-    Seconds may be missing.
+    Seconds may be missing, and so may the time of day, but not the date.
     """
-    t = F.regexp_replace(_col(text), _NO_SECONDS, "$1:00$2")
+    t = F.when(_col(text).rlike(_ISO_TIME), F.regexp_replace(_col(text), _NO_SECONDS, "$1:00$2"))
     with_zone = F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
     return with_zone.try_cast("timestamp")
 

@@ -89,9 +89,12 @@ def monthly_top_terms(spark, tables_dir, k=10, as_of=None):
 
 
 def channel_daily_activity(spark, tables_dir, channel="dailypharma", days=30, as_of=None):
-    """Posts, views and image posts per day for one channel over a recent window."""
-    return reports.channel_daily_activity(
-        staged_messages(spark, tables_dir, as_of), channel, days, as_of)
+    """Posts, views and image posts per day for one channel over a recent window.
+
+    By default the window ends with the latest staged post of any channel.
+    """
+    staged = staged_messages(spark, tables_dir, as_of)
+    return reports.channel_daily_activity(staged, channel, days, as_of or reports.latest_post_time(staged))
 
 
 def all_channels_daily_activity(spark, tables_dir, as_of=None):
@@ -141,8 +144,9 @@ def search_total(spark, tables_dir, query="discount", channel=None, as_of=None):
 
 def visual_content(spark, tables_dir, as_of=None):
     """Per channel image use, counted per detected-class row, with the image view lift."""
-    return reports.visual_content(
-        staged_messages(spark, tables_dir, as_of), detection_fact(spark, tables_dir, as_of))
+    staged = staged_messages(spark, tables_dir, as_of)
+    return reports.visual_content(staged, marts.located_detections(
+        read_table(spark, tables_dir, "stored_detections"), marts.dim_channels(staged)), per_post=False)
 
 
 def visual_content_by_image(spark, tables_dir, as_of=None):
@@ -502,6 +506,13 @@ def refresh_detection_fact(spark, tables_dir, warehouse_dir=None, as_of=None, se
         spark, read_table(spark, tables_dir, "stored_detections"), warehouse_dir, severity)
 
 
+def daily_update(spark, tables_dir, warehouse_dir=None, severity=None):
+    """The daily run: load the landing folder, refresh view counts, rebuild the marts; returns the changed days."""
+    return warehouse.daily_update(
+        spark, raw_messages(spark, tables_dir), _landing_files(spark, tables_dir),
+        read_table(spark, tables_dir, "stored_detections"), warehouse_dir or scratch_path(spark, "warehouse"), severity)
+
+
 # ----------------------------------------------------------------- sketches
 
 def approx_top_terms(spark, tables_dir, epsilon=0.001, as_of=None):

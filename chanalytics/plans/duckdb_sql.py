@@ -188,7 +188,8 @@ SELECT CAST(fct.message_date AT TIME ZONE 'UTC' AS DATE) AS activity_date, count
        sum(fct.view_count) AS total_views, count(*) FILTER (WHERE fct.has_image) AS image_count
 FROM fct JOIN dc ON fct.channel_key = dc.channel_key
 WHERE dc.channel_name = 'dailypharma'
-  AND fct.message_date >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+  AND CAST(fct.message_date AT TIME ZONE 'UTC' AS DATE)
+      >= (SELECT CAST(max(message_date) AT TIME ZONE 'UTC' AS DATE) - 30 FROM fct)
 GROUP BY 1 ORDER BY 1 DESC"""
 
 ALL_CHANNELS_DAILY_ACTIVITY_SQL = f"""WITH {DIMS_CTE}

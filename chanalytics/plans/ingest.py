@@ -184,27 +184,34 @@ def load_landing_folder(stored: DataFrame, files: DataFrame, load_time: dt.datet
     return ingest_messages(stored, landed_batch(files), load_time)
 
 
-def landing_load_report(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """Outcome per landed file: loaded, empty or failed, with records read, inserted and skipped."""
-    inserted = new_messages(stored, landed_batch(files)).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("_inserted"))
+def landed_file_outcomes(files: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Outcome per landed file: loaded, empty or failed, with records read, inserted and skipped.
+
+    ``inserted`` are the rows that the load of these files inserts, with their ``source_file``.
+    """
+    per_file = inserted.groupBy("source_file").agg(F.count(F.lit(1)).alias("_inserted"))
     checked = classify_lake_files(files, check_times=True).select(
         "source_file", F.col("reason").isNotNull().alias("_failed"),
         F.when(F.col("reason").isNull(), F.size(F.from_json("body", "array<string>"))).otherwise(0)
         .cast("bigint").alias("records"))
     n_inserted = F.coalesce(F.col("_inserted"), F.lit(0)).cast("bigint")
-    return checked.join(inserted, "source_file", "left").select(
+    return checked.join(per_file, "source_file", "left").select(
         "source_file",
         F.when(F.col("_failed"), "failed").when(F.col("records") == 0, "empty").otherwise("loaded").alias("status"),
         "records", n_inserted.alias("inserted"), (F.col("records") - n_inserted).alias("skipped"))
 
 
-def refresh_view_counts(stored: DataFrame, lake: DataFrame) -> DataFrame:
+def landing_load_report(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Outcome per landed file of a load into the stored table."""
+    return landed_file_outcomes(files, new_messages(stored, landed_batch(files)))
+
+
+def refresh_view_counts(stored: DataFrame, lake: DataFrame, keep=()) -> DataFrame:
     """The raw message table with views and forwards of each post brought up to its latest fetch.
 
     A counter comes from the latest fetch that holds a non-negative value, if that fetch
     is later than the stored row's own; otherwise the stored value stays. Fetches are
-    reduced to one row per post first.
+    reduced to one row per post first. ``keep`` names further columns to return.
     """
     def name(column):
         return F.lower(F.trim(column))
@@ -225,4 +232,4 @@ def refresh_view_counts(stored: DataFrame, lake: DataFrame) -> DataFrame:
 
     joined = stored.join(fetches, (F.col("message_id") == F.col("_id"))
                          & (name("channel_name") == F.col("_channel")), "left")
-    return joined.select(*(current(c) if c in ("views", "forwards") else c for c in RAW_MESSAGE_COLUMNS))
+    return joined.select(*(current(c) if c in ("views", "forwards") else c for c in (*RAW_MESSAGE_COLUMNS, *keep)))

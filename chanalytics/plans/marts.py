@@ -70,16 +70,9 @@ def calendar_end(as_of=None) -> dt.date:
         return day.replace(year=day.year + 1, day=28)
 
 
-def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from ``start`` up to but excluding ``end``; empty if end <= start."""
-    return spark.range(1).select(
-        F.explode(
-            F.when(
-                F.lit(start) < F.lit(end),
-                F.sequence(F.lit(start), F.date_sub(F.lit(end), 1)),
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("full_date")
-    )
+def date_spine(bounds: DataFrame) -> DataFrame:
+    """One row per day from ``_start`` to ``_stop`` of each row; none if a bound is null or they are reversed."""
+    return bounds.filter("_start <= _stop").select(F.explode(F.sequence("_start", "_stop")).alias("full_date"))
 
 
 def _date_attributes(days: DataFrame, as_of=None) -> DataFrame:
@@ -114,12 +107,7 @@ def calendar_from_bounds(bounds: DataFrame, as_of=None, floor: dt.date = CALENDA
     end_exclusive = calendar_end(as_of)
     start = F.greatest(F.date_sub("_first", DAYS_BEFORE_FIRST_POST), F.lit(floor))
     stop = F.least(F.date_add("_last", DAYS_AFTER_LAST_POST), F.date_sub(F.lit(end_exclusive), 1))
-    days = (
-        bounds.filter(F.col("_first").isNotNull())
-        .select(start.alias("_start"), stop.alias("_stop"))
-        .filter(F.col("_start") <= F.col("_stop"))
-        .select(F.explode(F.sequence("_start", "_stop")).alias("full_date"))
-    )
+    days = date_spine(bounds.filter(F.col("_first").isNotNull()).select(start.alias("_start"), stop.alias("_stop")))
     return _date_attributes(days, as_of)
 
 

@@ -24,9 +24,10 @@ from chanalytics.functions.rounding import (
 )
 from chanalytics.functions.text import STOP_WORDS, TERM_PATTERN
 from chanalytics.functions.time import as_of_value, utc_date
+from chanalytics.operators.key_filter import may_match
 from chanalytics.operators.sketches import approx_distinct, heavy_hitters
 from chanalytics.operators.threads import thread_roots
-from chanalytics.plans.marts import CALENDAR_FLOOR, date_key_of, dim_channels, fct_messages
+from chanalytics.plans.marts import CALENDAR_FLOOR, NO_DETECTION, date_key_of, dim_channels, fct_messages
 
 DEFAULT_MODEL_NAME = "yolov8n.pt"
 IMAGE_CATEGORIES = ("promotional", "product_display", "lifestyle", "other")
@@ -179,6 +180,12 @@ def _window_start(days: int, as_of=None) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
+def latest_post_time(staged: DataFrame) -> dt.datetime | None:
+    """The time of the latest staged post, or None without posts."""
+    micros = staged.agg(F.max(F.unix_micros("message_date"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def channel_daily_activity(staged: DataFrame, channel: str, days: int = 30,
                            as_of=None) -> DataFrame:
     """Posts, views and image posts per day for one channel, newest day first."""
@@ -440,7 +447,8 @@ def search_total(staged: DataFrame, query: str, channel: str | None = None) -> D
 
 def _per_message_detections(detections: DataFrame) -> DataFrame:
     """Real detections per post key: row count and rows per image category."""
-    real = detections.filter(F.col("has_detection"))
+    real = detections.filter((F.col("detected_class") != NO_DETECTION)
+                             & F.col("channel_key").isNotNull() & F.col("message_id").isNotNull())
     return real.groupBy("channel_key", "message_id").agg(
         F.count(F.lit(1)).alias("_det_rows"),
         *[F.count_if(F.col("image_category") == c).alias(f"_{c}") for c in IMAGE_CATEGORIES],
@@ -474,27 +482,36 @@ def _visual_select(df: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_messages"), F.asc("channel_name"))
 
 
-def visual_content(staged: DataFrame, detections: DataFrame) -> DataFrame:
+def _view_sums(weight=1) -> list:
+    """Rows and views of posts with and without an image, each post counted ``weight`` times."""
+    image, views = F.col("has_image"), F.col("view_count").cast("bigint")
+    return [F.sum(F.when(image, weight)).alias("_with_rows"), F.sum(F.when(image, views * weight)).alias("_with_views"),
+            F.sum(F.when(~image, weight)).alias("_without_rows"), F.sum(F.when(~image, views * weight)).alias("_without_views")]
+
+
+def visual_content(staged: DataFrame, detections: DataFrame, per_post: bool = True) -> DataFrame:
     """Per channel image use, counted per detected-class row.
 
-    A post joined to its detections fans out once per real detection row.
-    Instead of materialising that fan-out, detections are first reduced to one
-    row per post key (rows and rows per category); a left join on the unique
-    key then weights each post by ``max(rows, 1)``, which gives exactly the
-    fan-out's counts and view means.
+    A post joined to its detections fans out once per real detection row. That fan-out is
+    never made: every post is counted once in its channel's totals, and only posts with real
+    detections are joined, to add what they count beyond that. The others leave in the scan.
+
+    ``detections`` is the detection fact, which holds a detection once for each post of its key,
+    or with ``per_post`` false the located detections, which hold it once.
     """
-    msgs = fct_messages(staged).select(
-        "channel_key", "message_id", "view_count", "has_image"
-    )
-    joined = msgs.join(_per_message_detections(detections), ["channel_key", "message_id"], "left")
-    weight = F.greatest(F.coalesce(F.col("_det_rows"), F.lit(0)), F.lit(1))
-    per_channel = joined.groupBy("channel_key").agg(
-        F.sum(F.when(F.col("has_image"), weight)).alias("_with_rows"),
-        F.sum(F.when(F.col("has_image"), weight * F.col("view_count"))).alias("_with_views"),
-        F.sum(F.when(~F.col("has_image"), weight)).alias("_without_rows"),
-        F.sum(F.when(~F.col("has_image"), weight * F.col("view_count"))).alias("_without_views"),
-        *[F.sum(F.col(f"_{c}")).alias(f"_{c}") for c in IMAGE_CATEGORIES],
-    )
+    msgs = fct_messages(staged).select("channel_key", "message_id", "view_count", "has_image")
+    key = ["channel_key", "message_id"]
+    found = _per_message_detections(detections)
+    posts = may_match(msgs, found, key).groupBy(*key).agg(F.count(F.lit(1)).alias("_posts"), *_view_sums())
+    fans = F.lit(1) if per_post else F.col("_posts")
+    further = posts.join(found, key).select(
+        "channel_key",
+        *[(F.col(c) * (F.col("_det_rows") * fans - 1)).alias(c)
+          for c in ("_with_rows", "_with_views", "_without_rows", "_without_views")],
+        *[(F.col("_posts") * F.col(f"_{c}") * fans).alias(f"_{c}") for c in IMAGE_CATEGORIES])
+    once = msgs.groupBy("channel_key").agg(*_view_sums())
+    sums = once.unionByName(further, allowMissingColumns=True)
+    per_channel = sums.groupBy("channel_key").agg(*[F.sum(c).alias(c) for c in sums.columns if c != "channel_key"])
     return _visual_select(_channel_frame(staged).join(per_channel, "channel_key", "left"))
 
 
@@ -653,3 +670,16 @@ def reply_threads(staged: DataFrame) -> DataFrame:
         ratio_half_up("_t_views", "_t_posts", 1).alias("avg_views_thread_posts"),
         ratio_half_up("_s_views", "_s_posts", 1).alias("avg_views_single_posts"),
     )
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days of channels whose posts or views differ between two staged sets; a day without posts counts 0."""
+    def days(staged, name):
+        return all_channels_daily_activity(staged).select(
+            "channel_name", "activity_date", F.col("message_count").alias(f"posts_{name}"),
+            F.col("total_views").alias(f"views_{name}"))
+
+    measures = ["posts_before", "posts_after", "views_before", "views_after"]
+    both = days(before, "before").join(days(after, "after"), ["channel_name", "activity_date"], "full_outer")
+    return both.select("channel_name", "activity_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in measures]
+                       ).filter("posts_before <> posts_after OR views_before <> views_after")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from chanalytics.functions.time import utc_date
 from chanalytics.operators import vision
+from chanalytics.operators.key_filter import may_match
 from chanalytics.plans import checks, ingest, marts, reports, staging
 from chanalytics.session import scratch_path
 from chanalytics.sources import lake as lake_io
@@ -28,7 +29,9 @@ from chanalytics.sources.detections_csv import (
     write_detections_csv,
 )
 from chanalytics.sources.tables import (
+    committed_versions,
     current_version,
+    new_version_name,
     read_current,
     table_exists,
     write_table,
@@ -174,6 +177,80 @@ def load_messages(spark: SparkSession, stored: DataFrame, lake_batch: DataFrame,
     return spark.createDataFrame(stats)
 
 
+def load_landed_files(spark: SparkSession, stored: DataFrame, files: DataFrame, load_dir: str) -> DataFrame:
+    """Load a landing folder: insert new posts, set rejected files aside unchanged, report every file.
+
+    The three tables of a load (``rows``, ``rejected``, ``report``) count from the moment that one
+    small table lists their folder, so a load that stops has no effect and a rerun does all of it.
+    Files with a place in an earlier report are left out, rejected ones too; posts of earlier loads
+    count as stored. Returns the report: ``source_file``, ``status``, ``records``, ``inserted``, ``skipped``.
+    """
+    files = files.withColumn("body_sha256", F.sha2("body", 256))
+    settled = landed_table(spark, load_dir, "report")
+    if settled is not None:
+        files = files.join(settled, ["source_file", "body_sha256"], "left_anti")
+        stored = stored.select(*ingest.RAW_MESSAGE_COLUMNS).unionByName(landed_table(spark, load_dir, "rows"))
+    folder = os.path.join(load_dir, "data", new_version_name())
+    rejected = lake_io.classify_lake_files(files, check_times=True).filter(F.col("reason").isNotNull())
+    write_table(rejected, os.path.join(folder, "rejected"))
+    inserted = ingest.new_messages(stored, ingest.landed_batch(files)).withColumn("loaded_at", F.lit(ingest.now_utc()))
+    write_table(inserted.select("source_file", *ingest.RAW_MESSAGE_COLUMNS), os.path.join(folder, "rows"))
+    # The report counts the rows as they were written.
+    report = ingest.landed_file_outcomes(files, spark.read.parquet(os.path.join(folder, "rows")))
+    write_table(report.join(files.select("source_file", "body_sha256"), "source_file"), os.path.join(folder, "report"))
+    write_version(spark.createDataFrame([(folder,)], "folder string"), load_dir)
+    return spark.read.parquet(os.path.join(folder, "report")).drop("body_sha256")
+
+
+def landed_table(spark: SparkSession, load_dir: str, name: str) -> DataFrame | None:
+    """``rows``, ``rejected`` or ``report`` of all committed loads of a landing folder; None before the first."""
+    loads = [path for _, path in committed_versions(spark, load_dir)]
+    if not loads:
+        return None
+    folders = sorted(row["folder"] for row in spark.read.parquet(*loads).collect())
+    table = spark.read.parquet(*(os.path.join(folder, name) for folder in folders))
+    return table.select(*ingest.RAW_MESSAGE_COLUMNS) if name == "rows" else table
+
+
+def apply_view_counts(spark: SparkSession, stored: DataFrame, fetches: DataFrame, table_dir: str) -> int:
+    """Bring view and forward counts up to the latest fetches and switch to the new table; returns the changed rows.
+
+    The counters as stored are carried along, so that changed rows are counted in the written table.
+    """
+    old = [F.col(c).alias(f"stored_{c}") for c in ("views", "forwards")]
+    updated = ingest.refresh_view_counts(stored.select("*", *old), fetches, keep=("stored_views", "stored_forwards"))
+    path = write_version(updated, table_dir)
+    changed = ~F.col("views").eqNullSafe(F.col("stored_views")) | ~F.col("forwards").eqNullSafe(F.col("stored_forwards"))
+    return spark.read.parquet(path).filter(changed).count()
+
+
+def daily_update(spark: SparkSession, raw: DataFrame, files: DataFrame, detections: DataFrame | None,
+                 warehouse_dir: str, severity: dict | None = None) -> DataFrame:
+    """The daily run as one job; returns the days whose posts or views it changed.
+
+    Loads a landing folder, refreshes the counters of all posts from its records, writes the raw
+    table (``raw_messages``), rebuilds the marts and runs their checks; a failed one of severity
+    error raises ``DataCheckError``. A later run starts from the raw table that the last one
+    wrote (``raw`` before the first) and takes only files it has not seen, so a second run over
+    the same folder changes nothing. ``daily_updates`` gets a row per run: files loaded and
+    failed, rows inserted and updated.
+    """
+    table_dir, load_dir = mart_path(warehouse_dir, "raw_messages"), os.path.join(warehouse_dir, "landed_files")
+    before = (read_current(spark, table_dir) if current_version(spark, table_dir) else raw).select(*ingest.RAW_MESSAGE_COLUMNS)
+    report = load_landed_files(spark, raw, files, load_dir)
+    # Posts of a load whose run stopped before the raw table was written are still missing there.
+    loaded = landed_table(spark, load_dir, "rows")
+    missing = loaded.join(before.select("loaded_at").distinct(), "loaded_at", "left_anti").select(*before.columns)
+    updated = apply_view_counts(spark, before.unionByName(missing), ingest.landed_batch(files), table_dir)
+    after = read_current(spark, table_dir).select(*ingest.RAW_MESSAGE_COLUMNS)
+    refresh_marts(spark, after, detections, warehouse_dir, severity=severity)
+    outcome = report.agg(
+        F.count_if(F.col("status") != "failed").alias("files_loaded"), F.count_if(F.col("status") == "failed").alias("files_failed"),
+        F.coalesce(F.sum("inserted"), F.lit(0)).alias("rows_inserted"), F.lit(updated).cast("bigint").alias("rows_updated"))
+    write_version(outcome, mart_path(warehouse_dir, "daily_updates"))
+    return reports.changed_days(staging.stage_messages(before), staging.stage_messages(after))
+
+
 def reload_detections_table(spark: SparkSession, csv_rows: DataFrame, table_dir: str,
                             order=ingest.CSV_ORDER) -> DataFrame:
     """Replace the raw detections table (a new version) from the detector's CSV rows.
@@ -246,7 +323,10 @@ def pending_images(spark: SparkSession, images: DataFrame, done: DataFrame | Non
         return images.filter(vision.is_processed_path("path"))
     path = scratch_path(spark, "pending-images")
     write_table(wanted.select("path").join(done.select("path"), "path", "left_anti"), path)
-    return images.filter(vision.is_processed_path("path")).join(spark.read.parquet(path), "path", "left_semi")
+    pending = spark.read.parquet(path)
+    # However long the list, images that are done leave before their bytes are moved.
+    named = may_match(images.filter(vision.is_processed_path("path")), pending, ["path"])
+    return named.join(pending, "path", "left_semi")
 
 
 def run_all(spark: SparkSession, raw: DataFrame, lake_batch: DataFrame, images: DataFrame,

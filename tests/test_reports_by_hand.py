@@ -105,3 +105,32 @@ def test_fetch_log_summaries(spark):
     assert [(r[0], r[1], r[2], r[4]) for r in failures] == [("a", 2, 3, ["closed", "late"])]
     summary = {r["channel"]: tuple(r)[1:] for r in lake_reports.ingest_summary(_lake(spark), log).collect()}
     assert summary == {"a": ("success", None, 3, 3, 2, ["2024-01-01", "2024-01-02"]), "gone": ("success", None, 0, 0, 0, [])}
+
+
+def test_visual_content_equals_the_fan_out_it_never_makes(spark):
+    import random
+
+    from chanalytics.plans import marts, reports, staging
+    from tests.builders import detections, raw, ts
+
+    rng = random.Random(4)
+    posts = [{"message_id": rng.randint(1, 12), "channel_name": rng.choice("ab"), "message_date": ts("2024-03-01 10:00:00"),
+              "has_photo": rng.random() < 0.5, "message_text": "x", "views": rng.randint(0, 50)} for _ in range(40)]
+    found = [{"image_path": f"{k}.jpg", "channel_name": rng.choice("abz"), "message_id": rng.randint(1, 14), "confidence": 0.5,
+              "detected_class": rng.choice(["cup", "no_detection"]), "image_category": rng.choice(["lifestyle", "other"])}
+             for k in range(40)]
+    staged, raw_detections = staging.stage_messages(raw(spark, posts)), detections(spark, found)
+    channels = marts.dim_channels(staged)
+    fact = marts.fct_image_detections(raw_detections, channels, marts.fct_messages(staged))
+    located = marts.located_detections(raw_detections, channels)
+    for rows in (reports.visual_content(staged, fact), reports.visual_content(staged, located, per_post=False)):
+        for row in rows.collect():
+            own = [p for p in posts if p["channel_name"] == row["channel_name"]]
+            real = [d for d in found if d["channel_name"] == row["channel_name"] and d["detected_class"] == "cup"]
+            # The fact holds a detection once for each post of its key, and every post meets all of these rows.
+            facts = [d for d in real for p in own if p["message_id"] == d["message_id"]]
+            fan = [(p, d) for p in own for d in [d for d in facts if d["message_id"] == p["message_id"]] or [None]]
+            assert row["lifestyle_count"] == sum(d is not None and d["image_category"] == "lifestyle" for _, d in fan)
+            for name, image in (("avg_views_with_image", True), ("avg_views_without_image", False)):
+                views = [p["views"] for p, _ in fan if p["has_photo"] == image]
+                assert row[name] == int(10 * sum(views) / len(views) + 0.5) / 10
