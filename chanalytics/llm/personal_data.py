@@ -67,7 +67,8 @@ def certain_spans(text: str) -> list[tuple[int, int, str]]:
             spans.append((start, 0, m.end()))
             last = m.end()
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Zeros go first: a part may have more digits than Python turns into a number.
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
@@ -158,10 +159,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 def train_span_classifier(patterns: np.ndarray, counts: np.ndarray, steps: int = 25) -> np.ndarray:
     """Probability that spans of each pattern (kind, then votes) are personal data.
 
-    The labelers' votes give soft labels; a logistic regression on kind and votes,
-    fitted by Newton steps with a small ridge, smooths them.
+    The labelers' votes, whose reliabilities are estimated for each kind, give soft labels; a
+    logistic regression on kind and votes, fitted by Newton steps with a small ridge, smooths them.
     """
-    labels = fit_votes(patterns[:, 1:], counts)
+    labels = np.zeros(len(patterns))
+    for kind in np.unique(patterns[:, 0]):
+        own = patterns[:, 0] == kind
+        labels[own] = fit_votes(patterns[own, 1:], counts[own])
     kinds = patterns[:, :1] == np.arange(len(KINDS))
     x = np.hstack([kinds, patterns[:, 1:] == 1, patterns[:, 1:] == -1]).astype(float)
     w = np.zeros(x.shape[1])

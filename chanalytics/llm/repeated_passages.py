@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanalytics.llm.storage import stored
+from chanalytics.llm.storage import discard, stored
 from chanalytics.llm.text_arrays import PrefixHashes, slices
 
 LENGTH = 400
@@ -172,7 +172,7 @@ def _cut_texts(found: DataFrame, with_text: bool) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return found.select("doc_id", "text", "repeated", "repeated_pieces", "starts").mapInArrow(
+    return found.select("name", "text", "repeated", "repeated_pieces", "starts").mapInArrow(
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 
@@ -182,18 +182,21 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     Texts are taken as UTF-8, null as empty; passages never reach over documents. What
     is repeated is judged on the input, overlapping occurrences included, so every
     occurrence goes. ``kept`` is what is left, or null for a text that shares nothing
-    with others (or always, without ``with_text``). Document ids must be unique; rows
-    without one are left out.
+    with others (or always, without ``with_text``). There is a row for every row of
+    ``docs``, whether ids repeat or are missing.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    settled = _runs_to_settle(stored(find_runs(docs), "window-runs"))
+    # Each row gets a key of its own, here called doc_id; it is stored, since numbers given anew might differ.
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").cast("bigint").alias("name"),
+                              F.coalesce("text", F.lit("")).cast("binary").alias("text")), "keyed-texts")
+    runs = stored(find_runs(docs.select("doc_id", "text")), "window-runs")
+    settled = _runs_to_settle(runs)
     alone = F.col("repeated").isNull()
     # Only texts with runs to settle are carried on; the others are done here.
     texts = stored(docs.join(settled, "doc_id", "left").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"),
+        "doc_id", "name", F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.when(alone, F.sha2("text", 256)).alias("kept_sha256"), F.when(~alone, F.col("text")).alias("text"),
         "repeated", "open"), "texts-with-runs")
+    discard(docs, runs)
     touched = texts.where("text IS NOT NULL")
     pieces = _in_texts(touched, "open", "first bigint, last bigint, anchor bigint, anchor_rank bigint, "
                        "run_rank bigint", _pieces)
@@ -205,6 +208,6 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     starts = windows.join(again, "rank").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     zero = F.lit(0).cast("bigint")
     return texts.where("text IS NULL").select(
-        "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), "kept_sha256",
+        F.col("name").alias("doc_id"), "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), "kept_sha256",
         F.lit(None).cast("binary").alias("kept")).union(
         _cut_texts(touched.join(pieces, "doc_id", "left").join(starts, "doc_id", "left"), with_text))

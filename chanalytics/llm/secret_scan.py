@@ -25,9 +25,15 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r":=|=>|[=:]")
 _NAME_CHARACTERS = string.ascii_letters + string.digits + "_.-"
-# Possessive quantifiers read a literal of any length in one pass.
-_LITERAL = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)'"""
-                      r"""|([^\s"'`,;(){}\[\]<>]++))""")
+# Possessive quantifiers read a literal of any length in one pass. A quoted one may have a
+# prefix, three quotes, or a bracket and line ends before it.
+_LITERAL = re.compile(
+    r"""[ \t]*+(?:(?:[(\[{]\s*+)?+[bBfFrRuU]{0,2}+(?:\"{3}((?:[^"\\]++|\\(?s:.)|"(?!""))++)\"{3}"""
+    r"""|'{3}((?:[^'\\]++|\\(?s:.)|'(?!''))++)'{3}|"((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)')"""
+    r"""|([^\s"'`,;(){}\[\]<>]++))""")
+_UNQUOTED = _LITERAL.groups
+# What may follow the first name of a type before the value.
+_REST_OF_TYPE = re.compile(r"[ \t]*+(?:[\[<][^\n=\]>]*+[\]>]++)?+[ \t]*+(?:\|[^\n=]*+)?+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*", re.ASCII)
 
 # Parts of names that hold secrets, with their weight.
@@ -64,20 +70,38 @@ def _name_at_end(text: str) -> str:
 
 def assigned_secrets(text: str, threshold: float = 0.4) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    values: dict[str, tuple[int, int]] = {}
-    found, at = set(), 0
+    # Each assigned name, where its value stands, and the value itself if it may be another name.
+    assigned: list[tuple[str, tuple[int, int], str | None]] = []
+    at, typed = 0, False
     for op in _OPERATOR.finditer(text):
         if op.start() < at:
             continue
         # No name holds an operator, so each stretch of text is searched for a name only once.
-        name, at = _name_at_end(text[at:op.start()]), op.end()
+        before, at = text[at:op.start()], op.end()
+        if typed and op[0] == "=" and _REST_OF_TYPE.fullmatch(before):
+            # ``name: type = value``: what was taken for the value is a type.
+            name = assigned.pop()[0]
+        else:
+            name = _name_at_end(before)
         right = name and _LITERAL.match(text, op.end())
-        if not right:
-            continue
-        span, at = right.span(right.lastindex), right.end()
-        value = text[span[0]:span[1]]
-        if right.lastindex == 3 and _IDENTIFIER.fullmatch(value) and value in values:
-            span = values[value]
+        typed = bool(right) and op[0] == ":" and right.lastindex == _UNQUOTED
+        if right:
+            span, at = right.span(right.lastindex), right.end()
+            value = text[span[0]:span[1]]
+            refers = right.lastindex == _UNQUOTED and _IDENTIFIER.fullmatch(value)
+            assigned.append((name, span, value if refers else None))
+    last = {name: (span, refers) for name, span, refers in assigned}
+    values: dict[str, tuple[int, int]] = {}
+    found = set()
+    for name, span, refers in assigned:
+        if refers in values:
+            span = values[refers]
+        else:
+            # A constant may be defined further down, and by way of others.
+            seen = {name}
+            while refers in last and refers not in seen:
+                seen.add(refers)
+                span, refers = last[refers]
         values[name] = span
         if name_weight(name) * literal_weight(text[span[0]:span[1]]) >= threshold:
             found.add(span)

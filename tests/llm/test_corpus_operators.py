@@ -101,6 +101,15 @@ def test_repeated_passages_match_a_search_of_every_window(spark):
         assert row["kept"] is None and not removed or bytes(row["kept"]) == kept
 
 
+def test_rows_with_repeated_or_missing_ids_keep_their_passages(spark):
+    rng = random.Random(9)
+    shared = prose(rng, 150)
+    rows = [(7, shared + " one"), (7, "two " + shared), (None, shared), (None, prose(rng, 90)), (7, None), (8, "z " * 60_000)]
+    got = Counter((r["doc_id"], r["n_bytes"], r["kept_sha256"]) for r in repeated_passages.remove_repeated(documents(spark, rows)).collect())
+    texts = [(t or "").encode() for _, t in rows]
+    assert got == Counter((i, n, digest) for (i, _), (n, _, _, digest, _) in zip(rows, _expected_cut(texts)))
+
+
 def test_no_documents_repeat_nothing(spark):
     assert repeated_passages.remove_repeated(documents(spark, [])).count() == 0
 
