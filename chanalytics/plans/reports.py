@@ -172,6 +172,25 @@ def approx_distinct_terms_per_channel(staged: DataFrame, rsd: float = 0.01) -> D
     return est.select("channel_name", F.col("distinct_count").alias("distinct_terms"))
 
 
+def term_sketches(staged: DataFrame, log_size: int = 14) -> DataFrame:
+    """A mergeable sketch of the distinct terms of each channel and day.
+
+    Written once per day, the sketches answer for any range of days without reading a text
+    again. ``log_size`` 14 estimates within about 0.8 % (one standard error), in 16 KB at most.
+    """
+    return term_occurrences(staged).groupBy("channel_name", "message_date_day").agg(
+        F.hll_sketch_agg("term", F.lit(log_size)).alias("terms"))
+
+
+def distinct_terms_from_sketches(sketches: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Estimated number of distinct terms per channel from day ``first`` to ``last``, both included."""
+    if first is not None:
+        sketches = sketches.filter(F.col("message_date_day") >= F.lit(first))
+    if last is not None:
+        sketches = sketches.filter(F.col("message_date_day") <= F.lit(last))
+    return sketches.groupBy("channel_name").agg(F.hll_sketch_estimate(F.hll_union_agg("terms")).alias("distinct_terms"))
+
+
 # --------------------------------------------------------------------------- activity
 
 def _window_start(days: int, as_of=None) -> dt.datetime:

@@ -10,6 +10,7 @@ the staged set stays a view over the raw table, as it is cheap to recompute
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -299,6 +300,19 @@ def build_term_counts(spark: SparkSession, raw: DataFrame, warehouse_dir: str, a
     return write_mart(counts, warehouse_dir, "term_counts")
 
 
+def build_term_sketches(staged: DataFrame, warehouse_dir: str, day: dt.date | None = None) -> str:
+    """Write the distinct-term sketches of all days, or add those of one new ``day`` (a new version).
+
+    Adding reads only that day's posts; the sketches of the other days are copied.
+    """
+    spark = staged.sparkSession
+    if day is None:
+        return write_mart(reports.term_sketches(staged), warehouse_dir, "term_sketches")
+    others = read_mart(spark, warehouse_dir, "term_sketches").filter(F.col("message_date_day") != F.lit(day))
+    fresh = reports.term_sketches(staged.filter(F.col("message_date_day") == F.lit(day)))
+    return write_mart(others.unionByName(fresh), warehouse_dir, "term_sketches")
+
+
 def staged_from_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Staged-shaped rows rebuilt from the written marts, for running reports on the warehouse.
 
