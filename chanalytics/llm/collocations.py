@@ -31,6 +31,8 @@ NO_LANGUAGE = "und"
 # Places of the semi-join's bit table (8 MB); a larger table lets fewer infrequent phrases through.
 FILTER_BITS = 1 << 26
 
+# Parts in which the phrases of a language are ranked before its best ones meet.
+RANKING_PARTS = 32
 # Occurrences that a task works on at a time; a longer text is taken whole.
 SLICE_OCCURRENCES = 1 << 18
 
@@ -155,8 +157,13 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     every = by_length[0]
     for counts in by_length[1:]:
         every = every.union(counts)
-    ranked = _score(every, covered_percent).join(totals, "lang").withColumn("rank", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")))
+    scored = _score(every, covered_percent)
+    # A language's phrases are dealt into parts first, so that no task ranks all of them.
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    leading = scored.withColumn("part", part).withColumn("place", F.row_number().over(
+        Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("place") <= top)
+    ranked = leading.join(totals, "lang").withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 

@@ -23,12 +23,23 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _waiting: list[list[DataFrame]] = []
 
 
+# Whole texts are wide rows, so fewer than usual go to a Python worker at a time.
+TEXTS_PER_BATCH = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most ``TEXTS_PER_BATCH`` rows at a time to Python from now on in this session."""
+    rows = int(spark.conf.get(_BATCH_ROWS))
+    if not 0 < rows <= TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_ROWS, str(TEXTS_PER_BATCH))
+
+
 @contextmanager
 def frugal(spark: SparkSession):
     """Run the queries inside with less memory and disk; the session's settings are as before afterwards."""
     settings = {
-        # Whole texts are wide rows, so fewer than usual go to a Python worker at a time.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        _BATCH_ROWS: str(TEXTS_PER_BATCH),
         # Nobody reads a query's shuffle files once its result is there.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
