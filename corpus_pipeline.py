@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from chanalytics.llm import decontaminate, mixing, quality_rules, token_shards
 from chanalytics.llm.jobs import LANGUAGE_SHARES, tokenizer_file
 from chanalytics.llm.near_duplicates import duplicate_classes
-from chanalytics.llm.storage import discard, new_folder, stored, stored_alone
+from chanalytics.llm.storage import discard, new_folder, stored, stored_alone, use_small_batches
 from chanalytics.sources.tables import read_table
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """The texts of ``docs``, each with its row, so that rows are judged and dropped in place."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
