@@ -5,7 +5,9 @@ text length per tag; smoothed over neighbouring lines, it separates running text
 menus and captions. The article or main element with most of the dense lines is the content
 region, or else the innermost container with nearly all of them, and all its lines
 belong to the text, short ones included. Elements that
-never hold an article's own text are left out from the start.
+never hold an article's own text are left out from the start. Forms, and elements whose
+names speak of notices or adverts, are left out too, unless they hold most of the dense
+text themselves: some sites wrap every page in a form.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame
 
 # Elements whose text is never shown or never part of an article.
 SILENT = frozenset("script style noscript template head iframe object svg canvas".split())
-FURNITURE = frozenset("nav footer aside form button select textarea menu dialog".split())
+FURNITURE = frozenset("nav footer aside button select textarea menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT = frozenset("article main".split())
 CONTAINERS = frozenset("div section article main header body table td ul ol dl figure blockquote".split())
 # Parts of a text that never stand for all of it, however long they are.
@@ -31,7 +34,7 @@ HEAD = frozenset("html head base link meta title style script noscript template"
 # End tags that may be left out: which open elements a start tag ends, and the elements it doesn't look beyond.
 _ENDS_P = ("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
            "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul").split()
-_ITEM_LIMITS = (CONTAINERS | FURNITURE | SILENT) - {"div"}
+_ITEM_LIMITS = (CONTAINERS | FURNITURE | SILENT | {"form"}) - {"div"}
 _GROUPS = frozenset("thead tbody tfoot".split())
 _CELLS = frozenset("td th".split())
 IMPLIED_ENDS = [
@@ -44,35 +47,58 @@ IMPLIED_ENDS = [
     (frozenset(_ENDS_P), frozenset(["p"]), frozenset("button object template table td th caption".split())),
 ]
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in class names or ids that mark notices, adverts, side bars and reader comments. They
-# begin or end a name: "side-bar", "site-footer", but not "has-sidebar" or "content-sidebar-wrap".
-_MARKS = ("(?:ad|ads|advert|advertisement|adverts|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal"
-          "|newsletter|subscribe|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|footer"
-          "|comment|comments|disqus|reply|replies|related|share|sharing|social|widget)")
-MARKED = re.compile(rf"(?:^|\s)(?:{_MARKS}(?:$|[\s_-])|(?!(?:has|with|no|is)[_-])[\w-]*[_-]{_MARKS}(?:$|\s))", re.IGNORECASE)
+# Words in class names, ids or roles that mark notices, adverts, side bars and reader comments. A name
+# counts if it consists of such words and of words for parts of a page: "cookie-notice" and "share-buttons"
+# do, but not "notice-periods", "related-work" or "has-sidebar".
+COMMENTS = frozenset("comment comments disqus reply replies respond".split())
+MARKS = COMMENTS | frozenset(
+    "ad ads advert adverts advertisement sponsored promo promotion banner cookie cookies consent notice popup modal "
+    "newsletter subscribe subscription signup sidebar menu navbar nav navigation breadcrumb breadcrumbs footer "
+    "related share sharing social widget search".split())
+PAGE_PARTS = frozenset(
+    "area articles bar block body bottom box button buttons container content count form global group header icons "
+    "inner item items left links list main mobile outer overlay page panel posts primary reader right row secondary "
+    "section side site slot stories thread top unit user widgets wrap wrapper".split())
+_PIECES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+VISIBLE, DOUBTFUL, HIDDEN = 0, 1, 2
 SMOOTHING = 1.5
 
 
+def marks(names: str) -> int:
+    """Whether a class, id or role attribute marks something other than the article: reader comments surely, the rest likely."""
+    found = VISIBLE
+    for name in names.split():
+        pieces = {piece.lower() for piece in _PIECES.findall(name)}
+        if pieces & MARKS or name.lower() in ("side-bar", "side_bar"):
+            if pieces <= MARKS | PAGE_PARTS:
+                found = max(found, HIDDEN if pieces & COMMENTS else DOUBTFUL)
+    return found
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, path of enclosing containers) per block of a page."""
+    """Collects (text, tags, innermost enclosing element) per block of a page.
+
+    Enclosing elements are numbered in page order; ``parents``, ``names`` and ``doubtful`` describe them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        # Open elements: name, whether it hides its text, and the path around it.
-        self._open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        # Element 0 stands for the page.
+        self.names, self.parents, self.doubtful = [""], [0], [False]
+        # Open elements: name, whether it hides its text, and the element around it.
+        self._open: list[tuple[str, bool, int]] = []
         self._n_open: Counter[str] = Counter()
-        self._path: tuple[int, ...] = ()
+        self._inside = 0
         self._hidden = 0
         self._text: list[str] = []
         self._tags = 0
-        self.names: list[str] = []
 
     def _end_line(self):
         if self._text:
             text = " ".join("".join(self._text).split())
             if text:
-                self.lines.append((text, self._tags, self._path))
+                self.lines.append((text, self._tags, self._inside))
             self._text = []
         self._tags = 0
 
@@ -80,7 +106,7 @@ class _Lines(HTMLParser):
         self._end_line()
         self._hidden -= sum(hides for _, hides, _ in self._open[depth:])
         self._n_open.subtract(name for name, _, _ in self._open[depth:])
-        self._path = self._open[depth][2]
+        self._inside = self._open[depth][2]
         del self._open[depth:]
 
     def _close_implied(self, tag: str):
@@ -105,19 +131,23 @@ class _Lines(HTMLParser):
             self.handle_data(" ")
         if tag in VOID and tag != "hr":
             return
-        is_container = tag in CONTAINERS
-        hides = tag in SILENT or tag in FURNITURE or (tag == "header" and not self._inside_content()) or (
-            tag not in ("main", "body", "html") and any(
-                value and name in ("class", "id", "role") and MARKED.search(value) for name, value in attrs))
-        if is_container or hides or tag in BLOCKS:
+        doubt = DOUBTFUL if tag == "form" else VISIBLE
+        if tag in SILENT or tag in FURNITURE or (tag == "header" and not self._inside_content()):
+            doubt = HIDDEN
+        elif tag not in HEADINGS and tag not in ("main", "body", "html"):
+            doubt = max([doubt, *(marks(value) for name, value in attrs if value and name in ("class", "id", "role"))])
+        encloses = tag in CONTAINERS or doubt != VISIBLE
+        if encloses or tag in BLOCKS:
             self._end_line()
-        if tag != "hr" and (is_container or hides or tag in BLOCKS):
-            self._open.append((tag, hides, self._path))
-            self._n_open[tag] += 1
-            self._hidden += hides
-        if is_container or hides:
-            self._path += (len(self.names),)
+            if tag != "hr":
+                self._open.append((tag, doubt == HIDDEN, self._inside))
+                self._n_open[tag] += 1
+                self._hidden += doubt == HIDDEN
+        if encloses and tag != "hr":
+            self.parents.append(self._inside)
+            self._inside = len(self.names)
             self.names.append(tag)
+            self.doubtful.append(doubt == DOUBTFUL)
 
     def _inside_content(self) -> bool:
         return any(self._n_open[tag] for tag in CONTENT)
@@ -129,8 +159,10 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         self._tags += 1
-        if tag in BLOCKS or tag in CONTAINERS or tag in FURNITURE or tag in SILENT:
+        if tag in BLOCKS or tag in CONTAINERS or tag in FURNITURE or tag in SILENT or tag == "form":
             self._end_line()
+        if not self._n_open[tag]:
+            return
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
                 self._close_from(depth)
@@ -147,7 +179,7 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def dense_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def dense_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
     """Which lines belong to clusters of much text per tag."""
     density = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     reach = np.arange(-4, 5)
@@ -158,32 +190,57 @@ def dense_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= density.mean() / 2
 
 
+def dense_text(lines: list[tuple[str, int, int]], parents: list[int]) -> list[int]:
+    """The length of the dense text within each element; that of element 0 is the whole page's."""
+    length = [0] * len(parents)
+    for (text, _, inside), dense in zip(lines, dense_lines(lines)):
+        length[inside] += len(text) * bool(dense)
+    for element in range(len(parents) - 1, 0, -1):
+        length[parents[element]] += length[element]
+    return length
+
+
+def _without_furniture(page: _Lines) -> list[tuple[str, int, int]]:
+    """The lines outside doubtful elements, but for those that hold most of the dense text.
+
+    Next to an article or main element with dense text, every doubtful element is furniture.
+    """
+    length = dense_text(page.lines, page.parents)
+    in_content = [0] * len(length)
+    for element in range(len(length) - 1, 0, -1):
+        if page.names[element] in CONTENT:
+            in_content[element] = length[element]
+        in_content[page.parents[element]] += in_content[element]
+    shown = [True] * len(length)
+    for element in range(1, len(length)):
+        holds_most = 2 * length[element] > length[0] and in_content[element] == in_content[0]
+        shown[element] = shown[page.parents[element]] and (not page.doubtful[element] or holds_most)
+    return [line for line in page.lines if shown[line[2]]]
+
+
 def page_text(html: str | None) -> str:
     """The page's main text, one block per line; empty if it has none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    lines = parser.lines
+    page = _Lines()
+    page.feed(html or "")
+    page.close()
+    lines = _without_furniture(page) if page.lines and any(page.doubtful) else page.lines
     if not lines:
         return ""
-    weight: dict[int, int] = {}
-    total = 0
-    for (text, _, path), dense in zip(lines, dense_lines(lines)):
-        if dense:
-            total += len(text)
-            for element in path:
-                weight[element] = weight.get(element, 0) + len(text)
+    length = dense_text(lines, page.parents)
     # An article or main element is never split. Containers with nearly all dense text lie in each other.
-    region, whole = None, True
-    for element in sorted(weight):
-        name = parser.names[element]
-        if name in CONTENT and 2 * weight[element] > total:
+    region, whole = 0, True
+    for element in range(1, len(length)):
+        name = page.names[element]
+        if name in CONTENT and 2 * length[element] > length[0]:
             region = element
             break
-        if 10 * weight[element] >= 9 * total:
+        if 10 * length[element] >= 9 * length[0]:
             whole = whole and name not in PARTS
             region = element if whole else region
-    return "\n".join(text for text, _, path in lines if region is None or region in path)
+    within = [region == 0] * len(length)
+    for element in range(1, len(length)):
+        within[element] = element == region or within[page.parents[element]]
+    return "\n".join(text for text, _, inside in lines if within[inside])
 
 
 def extract(pages: DataFrame) -> DataFrame:
