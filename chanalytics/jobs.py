@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanalytics import warehouse
 from chanalytics.operators import vision
-from chanalytics.plans import checks, ingest, lake_reports, marts, reports, staging
+from chanalytics.plans import checks, ingest, insights, lake_reports, marts, reports, staging
 from chanalytics.session import scratch_path, use_utc
 from chanalytics.sources import lake
 from chanalytics.sources.tables import read_table
@@ -447,6 +447,12 @@ def detection_model_comparison(spark, tables_dir, model_a="yolov8n.pt", model_b=
     return vision.compare_models(read_table(spark, tables_dir, "detector_runs"), model_a, model_b, threshold)
 
 
+def detector_drift(spark, tables_dir, model_a="yolov8n.pt", model_b="yolov8s.pt", threshold=vision.DEFAULT_THRESHOLD):
+    """Per image and month how far two models' scores lie apart, and how that shifts over time."""
+    use_utc(spark)
+    return vision.detector_drift(read_table(spark, tables_dir, "detector_history"), model_a, model_b, threshold)
+
+
 def _run_folder(spark, name, run_dir):
     return run_dir or scratch_path(spark, name)
 
@@ -513,6 +519,34 @@ def daily_update(spark, tables_dir, warehouse_dir=None, severity=None):
         read_table(spark, tables_dir, "stored_detections"), warehouse_dir or scratch_path(spark, "warehouse"), severity)
 
 
+# ----------------------------------------------------------------- comparisons of posts
+
+def rising_terms(spark, tables_dir, k=10, as_of=None):
+    """Per week the k terms whose share of posts rose most against the week before."""
+    return insights.rising_terms(staged_messages(spark, tables_dir, as_of), k)
+
+
+def standout_posts(spark, tables_dir, factor=5, days=30, as_of=None):
+    """Posts with many times the views that their channel's posts usually had in the days before."""
+    return insights.standout_posts(staged_messages(spark, tables_dir, as_of), factor, days)
+
+
+def copied_posts(spark, tables_dir, as_of=None):
+    """Which channels repeat texts that another channel posted first, how many and how fast."""
+    return insights.copied_posts(staged_messages(spark, tables_dir, as_of))
+
+
+def product_prices(spark, tables_dir, as_of=None):
+    """Least, median and greatest asked price per product term and channel."""
+    return insights.product_prices(staged_messages(spark, tables_dir, as_of))
+
+
+def reconcile_raw_messages(spark, tables_dir):
+    """Posts on which the raw message table and the lake disagree."""
+    return lake_reports.reconcile_raw_messages(
+        raw_messages(spark, tables_dir), read_table(spark, tables_dir, "lake_posts"))
+
+
 # ----------------------------------------------------------------- sketches
 
 def approx_top_terms(spark, tables_dir, epsilon=0.001, as_of=None):

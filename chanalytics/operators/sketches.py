@@ -1,101 +1,33 @@
-"""Bounded-memory summaries of term streams.
-
-``frequent_items`` is a mergeable Misra-Gries summary (Agarwal et al.,
-"Mergeable Summaries", 2012): every task folds its rows, batch by batch, into
-at most ``k`` counters; the per-task summaries are merged by a distributed
-``groupBy(...).sum`` and pruned back to ``k`` counters. A counter under-counts
-its item by at most ``(N - M) / (k + 1)``, where ``N`` is the number of items
-and ``M`` the sum of the final counters, so adding that bound gives an
-estimate that never under-counts and over-counts by at most ``N / (k + 1)``.
-"""
+"""Bounded-memory summaries of term streams, from Spark's mergeable sketches."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from chanalytics.session import checkpoint_dir
-
-# Tasks receive this module's code, so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
 
-def prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
 
+def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001, weight: str | None = None) -> DataFrame:
+    """``(item, est_count)`` of every item with a count above ``2 epsilon N``, and none at or below ``epsilon N``.
 
-def _summarize(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            batch = batch.dropna(subset=["item"])
-            # Exact counts of a batch are a summary with no error; merging them
-            # into the counters and pruning keeps the Misra-Gries guarantee.
-            weights = batch.groupby("item")["weight"].sum()
-            total += int(weights.sum())
-            counters = counters.add(weights, fill_value=0).astype("int64")
-            counters = prune(counters, k)
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        # One row without an item carries the number of items this task saw.
-        marker = pd.DataFrame({"item": [None], "count": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
-    return run
-
-
-def frequent_items(items: DataFrame, column: str, epsilon: float = 0.001,
-                   weight: str | None = None) -> DataFrame:
-    """Items whose count may exceed ``epsilon * N``, with over-estimates of their counts.
-
-    Returns ``(item, est_count, n_items, error_bound)`` where
-    ``count <= est_count <= count + error_bound`` and ``error_bound <= epsilon * N``.
-    With ``weight``, each row counts that many times (pre-aggregated input).
-    Only a few scalars (the item total and the pruning threshold) reach the
-    driver; the summaries are checkpointed so the plan is not recomputed.
+    ``N`` is the number of rows. One pass of the frequent-items sketch over-counts an item by
+    at most ``epsilon N``. With ``weight`` each row counts that many times; such
+    rows are summed exactly, since they are aggregates already.
     """
-    checkpoint_dir(items.sparkSession)
-    k = max(1, math.ceil(1.0 / epsilon))
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    summaries = items.select(F.col(column).cast("string").alias("item"), w.alias("weight")).mapInPandas(
-        _summarize(k), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    n_items = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.desc("count")).limit(k + 1).agg(F.min("count"), F.count(F.lit(1))).first()
-    cut = top[0] if top[1] == k + 1 else 0
-    pruned = merged.select("item", (F.col("count") - F.lit(cut)).alias("count")).filter(F.col("count") > 0)
-    kept_total = pruned.agg(F.sum("count")).first()[0] or 0
-    bound = (n_items - kept_total) / (k + 1)
-    return pruned.select(
-        "item",
-        (F.col("count") + F.lit(float(bound))).alias("est_count"),
-        F.lit(int(n_items)).alias("n_items"),
-        F.lit(float(bound)).alias("error_bound"),
-    )
-
-
-def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001,
-                  weight: str | None = None) -> DataFrame:
-    """Every item with count above ``2 epsilon N``, and possibly some above ``epsilon N``; no others."""
-    est = frequent_items(items, column, epsilon, weight)
-    return est.filter(F.col("est_count") > F.lit(2 * epsilon) * F.col("n_items")).select(
-        F.col("item"), "est_count")
+    item = F.col(column).cast("string").alias("item")
+    if weight:
+        counts = items.select(item, F.col(weight).alias("n")).groupBy("item").agg(F.sum("n").cast("double").alias("est_count"))
+        n_items = items.filter(F.col(column).isNotNull()).agg(F.sum(weight)).first()[0] or 0
+        found = counts.filter("item IS NOT NULL").withColumn("n_items", F.lit(n_items))
+    else:
+        # A sketch of s slots errs by at most 3.5 N / s and fills three quarters of them.
+        tracked = math.ceil(0.75 * 3.5 / epsilon)
+        found = items.select(item).filter("item IS NOT NULL").agg(
+            F.expr(f"approx_top_k(item, {math.ceil(1 / epsilon)}, {tracked})").alias("top"),
+            F.count(F.lit(1)).alias("n_items")).select("n_items", F.inline("top")).select(
+            "item", F.col("count").cast("double").alias("est_count"), "n_items")
+    return found.filter(F.col("est_count") > F.lit(2 * epsilon) * F.col("n_items")).select("item", "est_count")
 
 
 def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:

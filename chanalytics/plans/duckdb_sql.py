@@ -10,6 +10,8 @@ as-of time 2024-07-01 00:00 UTC.
 
 from __future__ import annotations
 
+from chanalytics.functions.text import STOP_WORDS
+
 
 def half_up_units(num: str, den: str, places: int) -> str:
     """SQL for round(num / den, places) half away from zero, in 10^-places units."""
@@ -757,3 +759,99 @@ SELECT v.channel AS channel_name, CAST(COALESCE(shape.threads, 0) AS BIGINT) AS
        {half_up_double('v.t_views', 'v.t_posts', 1)} AS avg_views_thread_posts,
        {half_up_double('v.s_views', 'v.s_posts', 1)} AS avg_views_single_posts
 FROM views v LEFT JOIN shape ON v.channel = shape.channel"""
+
+_DISTINCT_TERMS = (
+    "list_distinct(list_filter(list_transform(regexp_extract_all(message_text, '[A-Za-z0-9]{4,}'), lambda t: lower(t)),"
+    f" lambda t: t NOT IN ({', '.join(repr(word) for word in STOP_WORDS)})))")
+
+RISING_TERMS_SQL = f"""WITH {STAGED_CTE},
+p AS (SELECT CAST(date_trunc('week', message_date_day) AS DATE) AS w, {_DISTINCT_TERMS} AS terms FROM stg WHERE has_text),
+tot AS (SELECT w, count(*) AS n FROM p GROUP BY w),
+per AS (SELECT w, term, count(*) AS posts FROM (SELECT w, unnest(terms) AS term FROM p) GROUP BY w, term),
+r AS (
+  SELECT per.w, per.term, per.posts, COALESCE(old.posts, 0) AS before,
+         CAST(per.posts AS HUGEINT) * b.n - CAST(COALESCE(old.posts, 0) AS HUGEINT) * a.n AS rise, a.n * b.n AS den
+  FROM per JOIN tot a ON a.w = per.w JOIN tot b ON b.w = per.w - 7
+  LEFT JOIN per old ON old.w = per.w - 7 AND old.term = per.term),
+k AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY rise DESC, term) AS rk FROM r WHERE rise > 0)
+SELECT w AS week_start_date, CAST(rk AS INTEGER) AS rank, term, posts, before AS posts_before,
+       {half_up_decimal('(rise * 100)', 'den', 2, 5)} AS rise_points
+FROM k WHERE rk <= 10"""
+
+STANDOUT_POSTS_SQL = f"""WITH {STAGED_CTE},
+days AS (SELECT DISTINCT channel_name, message_date_day AS d FROM stg),
+usual AS (
+  SELECT days.channel_name, days.d, median(stg.view_count) AS usual_views
+  FROM days JOIN stg ON stg.channel_name = days.channel_name AND stg.message_date_day BETWEEN days.d - 30 AND days.d - 1
+  GROUP BY 1, 2)
+SELECT message_id, channel_name, message_date, view_count, usual_views,
+       {half_up_double('(2 * view_count)', 'CAST(2 * usual_views AS BIGINT)', 1)} AS ratio
+FROM stg JOIN usual USING (channel_name)
+WHERE usual.d = stg.message_date_day AND usual_views > 0 AND view_count >= 5 * usual_views"""
+
+COPIED_POSTS_SQL = f"""WITH {STAGED_CTE},
+f AS (
+  SELECT regexp_replace(lower(message_text), '[ \\t\\r\\n]', '', 'g') AS txt, channel_name, min(message_date) AS first_at
+  FROM stg WHERE has_text GROUP BY 1, 2 HAVING txt <> ''),
+s AS (SELECT txt, arg_min(channel_name, (first_at, channel_name)) AS source, min(first_at) AS source_at FROM f GROUP BY txt),
+n AS (SELECT channel_name, count(*) AS texts FROM f GROUP BY 1)
+SELECT source AS source_channel, channel_name AS copying_channel, count(*) AS copied_texts,
+       {pct('count(*)', 'any_value(texts)')} AS copied_pct,
+       avg((epoch_us(first_at) - epoch_us(source_at)) / 3600000000.0) AS mean_delay_hours
+FROM f JOIN s USING (txt) JOIN n USING (channel_name) WHERE channel_name <> source GROUP BY 1, 2"""
+
+# The pattern has no look-around, so characters that may stand between two prices are doubled first.
+PRODUCT_PRICES_SQL = f"""WITH {STAGED_CTE},
+p AS (
+  SELECT channel_name, {_DISTINCT_TERMS} AS terms, list_distinct(list_transform(regexp_extract_all(
+    regexp_replace(message_text, '([^A-Za-z0-9,.])', '\\1\\1', 'g'),
+    '(?:^|[^A-Za-z0-9,.])([0-9]+(?:,[0-9]+)*(?:\\.[0-9]+)?)[ \\t\\n\\v\\f\\r]*(?i:birr|etb)(?:$|[^A-Za-z0-9])', 1),
+    lambda x: CAST(replace(x, ',', '') AS DOUBLE))) AS prices
+  FROM stg WHERE has_text),
+o AS (SELECT channel_name, prices[1] AS price, unnest(terms) AS term FROM p WHERE len(prices) = 1)
+SELECT term, channel_name, count(*) AS posts, min(price) AS min_price, median(price) AS median_price, max(price) AS max_price
+FROM o WHERE term <> 'birr' AND NOT regexp_matches(term, '[0-9]') GROUP BY 1, 2"""
+
+_COPIED_FIELDS = "from_id has_photo image_local_path media_type message_date message_text reply_to_msg_id".split()
+
+
+def _field_values(table: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT channel_name, message_id, '{name}' AS field, CAST({name} AS VARCHAR) AS value FROM {table}"
+        for name in _COPIED_FIELDS)
+
+
+RECONCILE_RAW_MESSAGES_SQL = f"""WITH flat AS ({FLATTEN_MESSAGES_SQL}),
+r AS (SELECT * REPLACE ({_CLEAN_NAME} AS channel_name) FROM raw_messages
+      WHERE message_id IS NOT NULL AND trim(channel_name, ' ') <> ''),
+l AS (SELECT * REPLACE ({_CLEAN_NAME} AS channel_name) FROM flat
+      WHERE message_id IS NOT NULL AND trim(channel_name, ' ') <> ''),
+d AS (({_field_values('r')}) EXCEPT ({_field_values('l')})),
+df AS (SELECT channel_name, message_id, list_sort(list(DISTINCT field)) AS fields FROM d GROUP BY 1, 2),
+rn AS (SELECT channel_name, message_id, count(*) AS n FROM r GROUP BY 1, 2),
+ln AS (SELECT channel_name, message_id, count(*) AS n FROM l GROUP BY 1, 2),
+a AS (SELECT channel_name, message_id, COALESCE(rn.n, 0) AS raw_rows, COALESCE(ln.n, 0) AS lake_records
+      FROM rn FULL JOIN ln USING (channel_name, message_id))
+SELECT channel_name, message_id,
+       CASE WHEN raw_rows = 0 THEN 'not_loaded' WHEN lake_records = 0 THEN 'not_in_lake' ELSE 'differs' END AS status,
+       CASE WHEN raw_rows > 0 AND lake_records > 0 THEN fields ELSE [] END AS fields, raw_rows, lake_records
+FROM a LEFT JOIN df USING (channel_name, message_id)
+WHERE raw_rows = 0 OR lake_records = 0 OR fields IS NOT NULL"""
+
+DETECTOR_DRIFT_SQL = """WITH h AS (
+  SELECT image_path, CAST(date_trunc('month', run_at AT TIME ZONE 'UTC') AS DATE) AS month, run_id,
+         model_name = 'yolov8n.pt' AS a, lower(trim(detected_class, ' ')) AS c, confidence
+  FROM detector_history WHERE model_name IN ('yolov8n.pt', 'yolov8s.pt') AND threshold = 0.25),
+ran AS (SELECT image_path, month FROM h GROUP BY 1, 2 HAVING count(DISTINCT a) = 2),
+best AS (SELECT image_path, month, a, c, run_id, max(confidence) AS s FROM h WHERE c <> 'no_detection' GROUP BY ALL),
+sa AS (SELECT image_path, month, c, avg(s) AS s FROM best WHERE a GROUP BY ALL),
+sb AS (SELECT image_path, month, c, avg(s) AS s FROM best WHERE NOT a GROUP BY ALL),
+pairs AS (SELECT image_path, month, sa.s AS x, sb.s AS y FROM sa FULL JOIN sb USING (image_path, month, c)),
+m AS (
+  SELECT image_path, month, count(x + y) AS common_classes, count(x) - count(x + y) AS only_a,
+         count(y) - count(x + y) AS only_b, avg(y - x) AS shift
+  FROM ran LEFT JOIN pairs USING (image_path, month) GROUP BY 1, 2)
+SELECT image_path, month, common_classes, only_a, only_b, round(shift, 6) AS mean_shift,
+       round(shift - (SELECT arg_max(o.shift, o.month) FROM m o
+                      WHERE o.image_path = m.image_path AND o.month < m.month AND o.shift IS NOT NULL), 6) AS drift
+FROM m"""

@@ -9,6 +9,7 @@ from chanalytics.functions.text import day_folder, file_stem, normalize_handle
 from chanalytics.functions.time import parse_instant
 from chanalytics.operators.loads import latest_per_group, rows_with_keys
 from chanalytics.session import checkpoint_dir
+from chanalytics.sources.lake import flatten_messages
 
 
 def _floor_div(a, b):
@@ -151,3 +152,43 @@ def missing_post_ranges(raw: DataFrame, lake: DataFrame) -> DataFrame:
         (F.max("kept") - 1).alias("last_id"), F.count_if(~F.col("stored")).alias("in_lake")
     ).filter("last_id >= first_id").select(
         "channel_name", "first_id", "last_id", (F.col("last_id") - F.col("first_id") + 1).alias("missing"), "in_lake")
+
+
+# Fields that a load copies and later fetches don't change.
+COPIED_FIELDS = ("from_id", "has_photo", "image_local_path", "media_type", "message_date", "message_text", "reply_to_msg_id")
+
+
+def reconcile_raw_messages(raw: DataFrame, lake: DataFrame) -> DataFrame:
+    """Posts that only the raw table or only the lake holds, or that are stored with other content.
+
+    Equal copies of a post are counted first, with a digest in place of the text. Fields are
+    compared one by one only for posts with a raw row that no lake record equals.
+    """
+    key = ["channel_name", "message_id"]
+
+    def versions(rows: DataFrame, in_raw: int) -> DataFrame:
+        values = [(F.md5(name) if name == "message_text" else F.col(name).cast("string")).alias(name) for name in COPIED_FIELDS]
+        return rows.select(
+            F.lower(F.trim("channel_name")).alias("channel_name"), F.col("message_id").cast("bigint").alias("message_id"),
+            *values, F.lit(in_raw).alias("in_raw")).filter("message_id IS NOT NULL AND channel_name <> ''")
+
+    post = Window.partitionBy(*key)
+    counted = (versions(raw, 1).unionByName(versions(flatten_messages(lake), 0))
+               .groupBy(*key, *COPIED_FIELDS).agg(F.sum("in_raw").alias("raw"), F.sum(1 - F.col("in_raw")).alias("lake")))
+    unmatched = F.max((F.col("raw") > 0) & (F.col("lake") == 0)).over(post)
+    counted = counted.select(
+        "*", F.sum("raw").over(post).alias("raw_rows"), F.sum("lake").over(post).alias("lake_records"),
+        unmatched.alias("unmatched")).filter("raw_rows = 0 OR unmatched")
+    both = (F.col("raw_rows") > 0) & (F.col("lake_records") > 0)
+    values = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in COPIED_FIELDS))
+    # A post on one side only needs no comparison, but one row to report it.
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")))
+    fields = (counted.select(*key, "raw_rows", "lake_records", "raw", "lake",
+                             F.inline(F.when(both, values).otherwise(nothing)))
+              .groupBy(*key, "raw_rows", "lake_records", "field", "value")
+              .agg((F.sum("raw").alias("raw")), F.sum("lake").alias("lake"))
+              .groupBy(*key, "raw_rows", "lake_records")
+              .agg(F.sort_array(F.collect_set(F.when((F.col("raw") > 0) & (F.col("lake") == 0), F.col("field")))).alias("fields")))
+    status = F.when(F.col("raw_rows") == 0, "not_loaded").when(F.col("lake_records") == 0, "not_in_lake").otherwise("differs")
+    return fields.select(*key, status.alias("status"), "fields", "raw_rows", "lake_records").filter(
+        "status <> 'differs' OR size(fields) > 0")

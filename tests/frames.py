@@ -10,7 +10,7 @@ import duckdb
 
 WAREHOUSE_TABLES = (
     "lake_posts", "lake_drops", "raw_messages", "scrape_log", "image_files",
-    "box_outputs", "detection_csv", "stored_detections",
+    "box_outputs", "detection_csv", "stored_detections", "detector_history",
 )
 
 

@@ -71,6 +71,12 @@ PAIRS = [
     ("daily_activity_stream", duckdb_sql.DAILY_ACTIVITY_STREAM_SQL),
     ("image_category_drift", duckdb_sql.IMAGE_CATEGORY_DRIFT_SQL),
     ("reply_threads", duckdb_sql.REPLY_THREADS_SQL),
+    ("rising_terms", duckdb_sql.RISING_TERMS_SQL),
+    ("standout_posts", duckdb_sql.STANDOUT_POSTS_SQL),
+    ("copied_posts", duckdb_sql.COPIED_POSTS_SQL),
+    ("product_prices", duckdb_sql.PRODUCT_PRICES_SQL),
+    ("reconcile_raw_messages", duckdb_sql.RECONCILE_RAW_MESSAGES_SQL),
+    ("detector_drift", duckdb_sql.DETECTOR_DRIFT_SQL),
 ]
 
 
