@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -64,6 +65,7 @@ VISIBLE, DOUBTFUL, HIDDEN = 0, 1, 2
 SMOOTHING = 1.5
 
 
+@lru_cache(4096)
 def marks(names: str) -> int:
     """Whether a class, id or role attribute marks something other than the article: reader comments surely, the rest likely."""
     found = VISIBLE
