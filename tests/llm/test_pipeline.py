@@ -45,6 +45,12 @@ def test_rows_with_repeated_or_missing_ids_are_filtered(spark, sf_small):
     assert kept.where(kept["text"] == item).count() == 0 and kept.count() == 5
 
 
+def test_each_text_is_measured_once_to_judge_it(spark, sf_small, capsys):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    corpus_pipeline.keep_good_texts(spark, docs, sf_small).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_only_the_token_files_are_left(spark, sf_small):
     folder = checkpoint_dir(spark).removeprefix("file:")
     before = set(os.listdir(folder))
