@@ -1,6 +1,7 @@
 """Operators that compare texts across a corpus, against brute force on small rows."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -9,6 +10,8 @@ import pytest
 from chanalytics.llm import mixing, near_duplicates, repeated_passages
 from chanalytics.llm.components import components
 from chanalytics.llm.near_duplicates import duplicate_classes
+from chanalytics.llm.storage import stored
+from chanalytics.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, bands string, copies string"
 
@@ -110,6 +113,22 @@ def test_rows_with_repeated_or_missing_ids_keep_their_passages(spark):
     assert got == Counter((i, n, digest) for (i, _), (n, _, _, digest, _) in zip(rows, _expected_cut(texts)))
 
 
+def test_runs_are_deleted_before_texts_are_joined(spark, monkeypatch):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before, there = set(os.listdir(folder)), {}
+
+    def spy(df, name):
+        there[name] = {"-".join(made.split("-")[:2]) for made in set(os.listdir(folder)) - before}
+        return stored(df, name)
+
+    monkeypatch.setattr(repeated_passages, "stored", spy)
+    shared = prose(random.Random(5), 150)
+    docs = documents(spark, [(1, shared + " one"), (2, "two " + shared), (3, "three")])
+    assert repeated_passages.remove_repeated(docs).where("n_removed > 0").count() == 2
+    assert there["texts-with-runs"] == {"keyed-texts", "settled-runs"}
+    assert there["window-ranks"] == {"texts-with", "settled-pieces"}
+
+
 def test_no_documents_repeat_nothing(spark):
     assert repeated_passages.remove_repeated(documents(spark, [])).count() == 0
 
